@@ -107,8 +107,9 @@ def assign_surrogate_ids(df: DataFrame, order: Sequence[str], out_col: str = "id
     the same partitions even if a task is retried.
     """
     spark = df.sparkSession
-    from macrotrade.session import checkpoint_root
+    from macrotrade.session import checkpoint_root, ship_package
     checkpoint_root(spark)
+    ship_package(spark)
     n = max(1, spark.sparkContext.defaultParallelism)
     sorted_df = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                  .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True))

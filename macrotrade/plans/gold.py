@@ -49,6 +49,14 @@ def trade_summary_build(spark: SparkSession, root: str) -> DataFrame:
         silver.fx_monthly_build(spark, root))
 
 
+def trade_summary_build_unsorted(spark: SparkSession, root: str) -> DataFrame:
+    """The trade summary without its final ordering, as input to further aggregation."""
+    return trade_summary_from(
+        silver.trade_country_monthly_build(spark, root),
+        landed(spark, root, "country_spellings"), landed(spark, root, "country_list"),
+        silver.fx_monthly_build(spark, root), sort=False)
+
+
 def trade_product_location_from(product_monthly: DataFrame, subgroups: DataFrame,
                                 groups: DataFrame, spellings: DataFrame,
                                 countries: DataFrame) -> DataFrame:

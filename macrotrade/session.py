@@ -63,3 +63,32 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (like ``--py-files``).
+
+    Operators that run Python on executors call this once per application;
+    when the package is already installed on the workers it is harmless.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import importlib.util
+    import zipfile
+    spec = importlib.util.find_spec("macrotrade")
+    pkg_dir = os.path.dirname(spec.origin)
+    out_dir = tempfile.mkdtemp(prefix="macrotrade-pyfiles-")
+    archive = os.path.join(out_dir, "macrotrade.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)

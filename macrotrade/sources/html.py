@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from macrotrade.session import ship_package
+
 TABLE_CELLS_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()),
     T.StructField("row_idx", T.LongType()),
@@ -144,6 +146,7 @@ def extract_html_table(pages: DataFrame, table_idx: int = 0, key: str = "page_id
                                 "row_idx": pd.Series(out_idx, dtype="int64"),
                                 "cells": pd.Series(out_cells, dtype="object")})
 
+    ship_package(pages.sparkSession)
     return pages.select(F.col(key).cast("long").alias(key), html_col).mapInPandas(
         rows, TABLE_CELLS_SCHEMA)
 
@@ -170,5 +173,6 @@ def extract_file_links(pages: DataFrame, suffixes=(".xls", ".xlsx"), key: str =
                                 "href": pd.Series(hrefs, dtype="object"),
                                 "link": pd.Series(resolved, dtype="object")})
 
+    ship_package(pages.sparkSession)
     return (pages.select(F.col(key).cast("long").alias(key), url_col, html_col)
             .mapInPandas(links, LINKS_SCHEMA))
