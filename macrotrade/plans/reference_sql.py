@@ -1,0 +1,289 @@
+"""Reference SQL for the builds, written independently for DuckDB.
+
+Each constant states what one query returns, over the landed tables
+registered as views under their own names. The test suite runs them on DuckDB
+and compares the results with the Spark plans; they are a second, plain-SQL
+statement of the same rules, not the implementation.
+"""
+
+from __future__ import annotations
+
+# A plain dot-decimal number (RE2 syntax, matched against the whole text).
+_NUM = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _num(expr: str) -> str:
+    return (f"CASE WHEN regexp_full_match(trim({expr}), '{_NUM}') "
+            f"THEN TRY_CAST(trim({expr}) AS DOUBLE) END")
+
+
+def _strip(expr: str) -> str:
+    return f"regexp_replace({expr}, '^\\s+|\\s+$', '', 'g')"
+
+
+def _normalize(expr: str) -> str:
+    squashed = f"trim(regexp_replace({expr}, '[\\t\\r\\n ]+', ' ', 'g'))"
+    return (f"translate(translate(lower({squashed}), '’‘´`\"«»', ''''''''''''''''), "
+            f"'ieoaIEOA', 'іеоаІЕОА')")
+
+
+def _code(expr: str) -> str:
+    return f"lpad(regexp_replace(substring({expr}, 1, 2), '\\s', '', 'g'), 2, '0')"
+
+
+_PERIOD = """CASE
+      WHEN regexp_matches(base, '[0-9]{2}_[0-9]{4}')
+        THEN regexp_extract(base, '([0-9]{2})_([0-9]{4})', 2) || '-' || regexp_extract(base, '([0-9]{2})_([0-9]{4})', 1)
+      WHEN regexp_matches(base, '[0-9]{2}_[0-9]{2}')
+        THEN '20' || regexp_extract(base, '([0-9]{2})_([0-9]{2})', 2) || '-' || regexp_extract(base, '([0-9]{2})_([0-9]{2})', 1)
+      ELSE 'unknown' END"""
+
+# Latest landing of each workbook, each row once, with verdict columns.
+TRADE_SHEETS_CTE = f"""
+sheet_rows AS (
+  SELECT DISTINCT s.source_file, s.landed_at, s.row_idx, s.cells
+  FROM trade_sheet_rows s
+  JOIN (SELECT source_file, max(landed_at) AS landed_at FROM trade_sheet_rows GROUP BY 1) m
+    USING (source_file, landed_at)
+),
+sheet_tagged AS (
+  SELECT *, {_PERIOD} AS period,
+         len(list_filter(cells, lambda x: contains(x, ' ВСЬОГО:'))) > 0 AS has_marker
+  FROM (SELECT *, regexp_replace(source_file, '^.*/', '') AS base FROM sheet_rows)
+),
+sheet_verdict AS (
+  SELECT *,
+         bool_or(len(cells) <> 7) OVER (PARTITION BY source_file) AS bad_width,
+         min(CASE WHEN has_marker THEN row_idx END) OVER (PARTITION BY source_file) AS first_marker,
+         CASE WHEN period = 'unknown' THEN 'no_period'
+              WHEN bool_or(len(cells) <> 7) OVER (PARTITION BY source_file) THEN 'bad_width'
+              WHEN min(CASE WHEN has_marker THEN row_idx END) OVER (PARTITION BY source_file) IS NULL
+                THEN 'no_marker' END AS reason
+  FROM sheet_tagged
+),
+trade_kept AS (
+  SELECT *,
+         CASE WHEN regexp_matches(cells[1], '^\\s*$') THEN NULL ELSE cells[1] END AS name_complex
+  FROM sheet_verdict
+  WHERE reason IS NULL AND row_idx >= first_marker
+),
+trade_labelled AS (
+  SELECT *, coalesce(regexp_matches(name_complex, '^\\s*[0-9]'), false) AS is_detail
+  FROM trade_kept
+),
+trade_filled AS (
+  SELECT *,
+         CASE WHEN is_detail THEN last_value(
+           CASE WHEN name_complex IS NOT NULL AND NOT is_detail THEN {_strip('name_complex')} END
+           IGNORE NULLS) OVER (PARTITION BY source_file ORDER BY row_idx
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS group_label,
+         {_num('cells[2]')} AS export_value_th_dol_usa,
+         {_num('cells[3]')} AS export_percent_to_period_of_prev_year,
+         {_num('cells[4]')} AS export_percent_of_total_volume,
+         {_num('cells[5]')} AS import_value_th_dol_usa,
+         {_num('cells[6]')} AS import_percent_to_period_of_prev_year,
+         {_num('cells[7]')} AS import_percent_of_total_volume
+  FROM trade_labelled
+)"""
+
+TRADE_RAW_CTE = TRADE_SHEETS_CTE + """,
+trade_raw AS (
+  SELECT CASE WHEN contains(source_file, '/') THEN regexp_extract(source_file, '^(.*)/[^/]*$', 1) END
+           AS series,
+         source_file, row_idx, name_complex,
+         export_value_th_dol_usa, export_percent_to_period_of_prev_year,
+         export_percent_of_total_volume, import_value_th_dol_usa,
+         import_percent_to_period_of_prev_year, import_percent_of_total_volume,
+         period, CAST(substr(period, 1, 4) AS INTEGER) AS year,
+         CAST(period || '-01' AS DATE) AS date, group_label,
+         CASE WHEN is_detail THEN name_complex END AS product_name
+  FROM trade_filled
+  WHERE export_value_th_dol_usa IS NOT NULL
+)"""
+
+TRADE_RAW_SQL = "WITH " + TRADE_RAW_CTE + "\nSELECT * FROM trade_raw"
+
+SHEET_FILE_QUARANTINE_SQL = "WITH " + TRADE_SHEETS_CTE + """
+SELECT source_file, landed_at, count(*) AS rows, any_value(reason) AS reason
+FROM sheet_verdict WHERE reason IS NOT NULL GROUP BY source_file, landed_at"""
+
+TRADE_VALUE_REJECTS_SQL = "WITH " + TRADE_SHEETS_CTE + """
+SELECT source_file, row_idx, cells[1] AS name_complex, cells[2] AS export_cell,
+       cells[5] AS import_cell
+FROM trade_filled WHERE export_value_th_dol_usa IS NULL"""
+
+TRADE_COUNTRY_MONTHLY_CTE = TRADE_RAW_CTE + """,
+trade_country_monthly AS (
+  SELECT series, name_complex AS country,
+         export_value_th_dol_usa AS export_value_th_dol_usa_runtotal,
+         import_value_th_dol_usa AS import_value_th_dol_usa_runtotal,
+         year, period, date,
+         export_value_th_dol_usa - coalesce(lag(export_value_th_dol_usa) OVER w, 0) AS export_value_month,
+         import_value_th_dol_usa - coalesce(lag(import_value_th_dol_usa) OVER w, 0) AS import_value_month
+  FROM trade_raw
+  WHERE group_label IS NULL AND product_name IS NULL
+    AND """ + _strip("name_complex") + """ <> 'Різне'
+  WINDOW w AS (PARTITION BY series, name_complex, year ORDER BY period, row_idx)
+)"""
+
+TRADE_COUNTRY_MONTHLY_SQL = ("WITH " + TRADE_COUNTRY_MONTHLY_CTE +
+                             "\nSELECT * FROM trade_country_monthly")
+
+TRADE_PRODUCT_MONTHLY_CTE = TRADE_RAW_CTE + f""",
+trade_product_monthly AS (
+  SELECT series, group_label, {_normalize('product_name')} AS product_name,
+         {_code('product_name')} AS product_id,
+         export_value_th_dol_usa AS export_value_th_dol_usa_runtotal,
+         import_value_th_dol_usa AS import_value_th_dol_usa_runtotal,
+         year, period, date,
+         export_value_th_dol_usa - coalesce(lag(export_value_th_dol_usa) OVER w, 0) AS export_value_month,
+         import_value_th_dol_usa - coalesce(lag(import_value_th_dol_usa) OVER w, 0) AS import_value_month
+  FROM trade_raw
+  WHERE group_label IS NOT NULL AND product_name IS NOT NULL
+  WINDOW w AS (PARTITION BY series, group_label, product_name, year ORDER BY period, row_idx)
+)"""
+
+TRADE_PRODUCT_MONTHLY_SQL = ("WITH " + TRADE_PRODUCT_MONTHLY_CTE +
+                             "\nSELECT * FROM trade_product_monthly")
+
+FX_DAILY_CTE = """
+usable_feed AS (
+  SELECT feed_id, load_date, fetched_at, body
+  FROM rate_feed
+  WHERE json_valid(body) AND json_type(body::JSON) = 'ARRAY' AND json_array_length(body::JSON) > 0
+),
+chosen_feed AS (
+  SELECT * FROM usable_feed
+  QUALIFY row_number() OVER (PARTITION BY load_date ORDER BY fetched_at DESC, feed_id DESC) = 1
+),
+fx_daily AS (
+  SELECT e.cc AS currency_code, e.txt AS currency_name, CAST(e.rate AS DOUBLE) AS rate,
+         load_date AS date
+  FROM (SELECT load_date,
+               unnest(from_json(body, '[{"cc":"VARCHAR","txt":"VARCHAR","rate":"DOUBLE"}]')) AS e
+        FROM chosen_feed)
+)"""
+
+FX_DAILY_SQL = "WITH " + FX_DAILY_CTE + "\nSELECT * FROM fx_daily"
+
+FX_MONTHLY_CTE = FX_DAILY_CTE + """,
+fx_median AS (
+  SELECT currency_code, currency_name, CAST(date_trunc('month', date) AS DATE) AS month_date,
+         median(rate) AS median_rate_to_uah
+  FROM fx_daily WHERE rate IS NOT NULL GROUP BY ALL
+),
+fx_month_keys AS (
+  SELECT currency_code, month_date, count(*) AS n, max(median_rate_to_uah) AS m
+  FROM fx_median GROUP BY ALL
+),
+fx_prev AS (
+  SELECT currency_code, month_date,
+         lag(n) OVER (PARTITION BY currency_code ORDER BY month_date) AS prev_n,
+         lag(m) OVER (PARTITION BY currency_code ORDER BY month_date) AS prev_m
+  FROM fx_month_keys
+),
+fx_monthly AS (
+  SELECT f.currency_code, f.currency_name, f.month_date,
+         strftime(f.month_date, '%Y-%m-%d') AS mon_01date, strftime(f.month_date, '%Y-%m') AS period,
+         f.median_rate_to_uah,
+         CASE WHEN p.prev_n = 1 AND p.prev_m <> 0 THEN f.median_rate_to_uah / p.prev_m END
+           AS median_rate_change_ratio
+  FROM fx_median f JOIN fx_prev p USING (currency_code, month_date)
+)"""
+
+FX_MONTHLY_SQL = "WITH " + FX_MONTHLY_CTE + "\nSELECT * FROM fx_monthly"
+
+_EXCLUDED = "('ВСЬОГО:', 'ЕСВАТІНІ', 'НЕВИЗНАЧЕНІ КРАЇНИ')"
+
+TRADE_SUMMARY_CTE = TRADE_COUNTRY_MONTHLY_CTE + "," + FX_MONTHLY_CTE + """,
+trade_summary AS (
+  SELECT t.series, t.country, t.year, t.period, t.date, t.export_value_month, t.import_value_month,
+         c.name_en, s.country_id, u.median_rate_to_uah, u.median_rate_change_ratio
+  FROM trade_country_monthly t
+  LEFT JOIN country_spellings s ON s.name_for_stg = t.country
+  LEFT JOIN country_list c ON c.country_id = s.country_id
+  LEFT JOIN (SELECT * FROM fx_monthly WHERE currency_code = 'USD') u ON u.month_date = t.date
+  WHERE """ + _strip("t.country") + " NOT IN " + _EXCLUDED + """
+)"""
+
+TRADE_SUMMARY_SQL = "WITH " + TRADE_SUMMARY_CTE + """
+SELECT * FROM trade_summary ORDER BY country NULLS LAST, date NULLS LAST"""
+
+PRODUCT_DICT_RAW_CTE = """
+dict_rows AS (
+  SELECT DISTINCT d.source_file, d.row_idx, d.cells, d.year
+  FROM dict_sheet_rows d
+  JOIN (SELECT source_file, max(landed_at) AS landed_at FROM dict_sheet_rows GROUP BY 1) m
+    USING (source_file, landed_at)
+  WHERE d.row_idx <> 0
+),
+dict_labelled AS (
+  SELECT *, CASE WHEN regexp_matches(cells[1], '^\\s*$') THEN NULL ELSE cells[1] END AS name_complex
+  FROM dict_rows
+),
+product_dict_raw AS (
+  SELECT source_file, row_idx, name_complex, cells[8] AS name_complex_eng, year,
+         CASE WHEN name_complex IS NOT NULL AND regexp_matches(name_complex, '^\\s*[0-9]') THEN
+           last_value(CASE WHEN name_complex IS NOT NULL AND NOT regexp_matches(name_complex, '^\\s*[0-9]')
+                           THEN """ + _strip("name_complex") + """ END IGNORE NULLS)
+             OVER (PARTITION BY source_file ORDER BY row_idx
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS group_name
+  FROM dict_labelled
+)"""
+
+PRODUCT_DICT_RAW_SQL = "WITH " + PRODUCT_DICT_RAW_CTE + "\nSELECT * FROM product_dict_raw"
+
+PRODUCT_GROUPS_CTE = PRODUCT_DICT_RAW_CTE + """,
+product_groups AS (
+  SELECT group_name, year,
+         row_number() OVER (ORDER BY group_name COLLATE "binary", year) AS id_group
+  FROM (SELECT DISTINCT group_name, year FROM product_dict_raw
+        WHERE group_name IS NOT NULL AND name_complex_eng IS NOT NULL)
+)"""
+
+PRODUCT_GROUPS_SQL = "WITH " + PRODUCT_GROUPS_CTE + "\nSELECT * FROM product_groups"
+
+PRODUCT_SUBGROUPS_CTE = PRODUCT_GROUPS_CTE + f""",
+product_subgroups AS (
+  SELECT s.subgroup, s.subgroup_eng, s.product_id, g.id_group, s.year
+  FROM (SELECT DISTINCT group_name, {_normalize('name_complex')} AS subgroup,
+               trim(name_complex_eng) AS subgroup_eng, {_code('name_complex')} AS product_id, year
+        FROM product_dict_raw
+        WHERE group_name IS NOT NULL AND name_complex_eng IS NOT NULL) s
+  JOIN product_groups g USING (group_name, year)
+)"""
+
+PRODUCT_SUBGROUPS_SQL = "WITH " + PRODUCT_SUBGROUPS_CTE + "\nSELECT * FROM product_subgroups"
+
+TRADE_PRODUCT_LOCATION_CTE = (TRADE_PRODUCT_MONTHLY_CTE + "," + PRODUCT_SUBGROUPS_CTE + """,
+trade_product_location AS (
+  SELECT t.series, t.group_label, t.product_name, sg.subgroup_eng, t.product_id, g.group_name,
+         sg.id_group, t.export_value_th_dol_usa_runtotal, t.import_value_th_dol_usa_runtotal,
+         t.year, t.period, t.date, t.export_value_month, t.import_value_month,
+         c.name_en, s.country_id
+  FROM trade_product_monthly t
+  LEFT JOIN product_subgroups sg ON sg.product_id = t.product_id AND sg.year = t.year
+  LEFT JOIN product_groups g ON g.id_group = sg.id_group AND g.year = t.year
+  LEFT JOIN country_spellings s ON s.name_for_stg = t.group_label
+  LEFT JOIN country_list c ON c.country_id = s.country_id
+  WHERE """ + _strip("t.group_label") + " NOT IN " + _EXCLUDED + """
+)""")
+
+TRADE_PRODUCT_LOCATION_SQL = ("WITH " + TRADE_PRODUCT_LOCATION_CTE +
+                              "\nSELECT * FROM trade_product_location")
+
+# name -> SQL for every query stated here.
+REFERENCE_SQL = {
+    "trade_raw_load": TRADE_RAW_SQL,
+    "sheet_file_quarantine": SHEET_FILE_QUARANTINE_SQL,
+    "trade_value_rejects": TRADE_VALUE_REJECTS_SQL,
+    "trade_country_monthly_build": TRADE_COUNTRY_MONTHLY_SQL,
+    "trade_product_monthly_build": TRADE_PRODUCT_MONTHLY_SQL,
+    "fx_daily_load": FX_DAILY_SQL,
+    "fx_monthly_build": FX_MONTHLY_SQL,
+    "trade_summary_build": TRADE_SUMMARY_SQL,
+    "product_dict_raw_load": PRODUCT_DICT_RAW_SQL,
+    "product_groups_build": PRODUCT_GROUPS_SQL,
+    "product_subgroups_build": PRODUCT_SUBGROUPS_SQL,
+    "trade_product_location_build": TRADE_PRODUCT_LOCATION_SQL,
+}
