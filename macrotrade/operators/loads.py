@@ -73,15 +73,20 @@ def stage(df: DataFrame, purpose: str = "stage") -> DataFrame:
 
 def overwrite_partitions(batch: DataFrame, location: str, partition_col: str,
                          allowed_values: Sequence | None = None,
-                         allow_empty: bool = False) -> int:
+                         allow_empty: bool = False, stage_batch: bool = True) -> int:
     """Replace every partition of ``location`` that the batch has rows for.
 
     Rows outside ``allowed_values`` are rejected (a batch may only touch the
     slices it was built for). An empty batch raises unless ``allow_empty``:
     it would otherwise silently leave the old slice in place. Returns the
     number of rows written, counted while writing.
+
+    The batch is staged first (``stage_batch``) so that a batch computed from
+    the target itself, or one whose sources may change, is fixed before any
+    partition is replaced; a batch derived only from immutable landed inputs
+    may skip it.
     """
-    staged = stage(batch, "batch")
+    staged = stage(batch, "batch") if stage_batch else batch
     if allowed_values is not None:
         outside = staged.filter(~F.col(partition_col).isin(list(allowed_values))
                                 | F.col(partition_col).isNull())

@@ -58,19 +58,26 @@ def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
 
 
 def join_dimension(facts: DataFrame, dim: DataFrame, on, how: str = "left",
-                   max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join a dimension, broadcasting it only after checking its size.
-
-    Dimensions at most ``max_rows`` rows are broadcast, so the fact side is
-    not shuffled; larger ones fall back to a shuffled join that AQE can still
-    re-plan or split for skew.
+                   max_rows: int | None = None) -> DataFrame:
+    """Join a dimension table onto facts.
+
+    By default no hint is given: the planner broadcasts a side whose scanned
+    size is below ``spark.sql.autoBroadcastJoinThreshold``, and adaptive
+    execution re-plans a shuffled join as a broadcast once it has *measured*
+    the dimension's shuffle output below the adaptive threshold. A dimension
+    that turns out large keeps the shuffled join (split for skew by AQE), so
+    the broadcast is always behind a size check and never costs a separate
+    pass. With ``max_rows`` the caller asks for an explicit row-count check
+    first, for dimensions that are cheap to count.
     """
-    side = F.broadcast(dim) if is_small(dim, max_rows) else dim
+    side = dim
+    if max_rows is not None and is_small(dim, max_rows):
+        side = F.broadcast(dim)
     return facts.join(side, on, how)
 
 
 def resolve_alias(facts: DataFrame, col: str, aliases: DataFrame, canonical: DataFrame,
-                  max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                  max_rows: int | None = None) -> DataFrame:
     """Exact spelling to ``country_id`` and then to the canonical ``name_en``.
 
     Unmatched rows stay with nulls; a spelling listed twice fans out.

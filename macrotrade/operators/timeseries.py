@@ -55,7 +55,8 @@ def change_ratio(df: DataFrame, series_key: str, period_col: str, value_col: str
                .rangeBetween(Window.unboundedPreceding, -1))
     prev = F.last(F.struct(F.col("_mo").alias("mo"), F.col("_n").alias("n"),
                            F.col(value_col).alias("v")), ignorenulls=True).over(earlier)
-    return (df.withColumn("_mo", ordinal)
+    # One exchange by series serves both windows (by series+period and by series).
+    return (df.repartition(series_key).withColumn("_mo", ordinal)
             .withColumn("_n", rows_in_period)
             .withColumn("_prev", prev)
             .withColumn(out_col, F.when((F.col("_prev.n") == 1) & (F.col("_prev.v") != 0),
