@@ -272,6 +272,369 @@ trade_product_location AS (
 TRADE_PRODUCT_LOCATION_SQL = ("WITH " + TRADE_PRODUCT_LOCATION_CTE +
                               "\nSELECT * FROM trade_product_location")
 
+TRADE_BALANCE_CTE = TRADE_SUMMARY_CTE + """,
+trade_balance AS (
+  SELECT country_id, date, sum(export_value_month) AS export_value,
+         sum(import_value_month) AS import_value,
+         sum(export_value_month) - sum(import_value_month) AS balance,
+         count(DISTINCT series) AS series_count
+  FROM trade_summary GROUP BY country_id, date
+)"""
+
+TRADE_BALANCE_MONTHLY_SQL = "WITH " + TRADE_BALANCE_CTE + "\nSELECT * FROM trade_balance"
+
+TRADE_IN_UAH_SQL = "WITH " + TRADE_SUMMARY_CTE + """
+SELECT series, country, country_id, date, export_value_month, import_value_month,
+       median_rate_to_uah, export_value_month * 1000 * median_rate_to_uah AS export_uah,
+       import_value_month * 1000 * median_rate_to_uah AS import_uah
+FROM trade_summary"""
+
+TOP_EXPORT_PARTNERS_SQL = "WITH " + TRADE_SUMMARY_CTE + """,
+per AS (
+  SELECT year, country_id, sum(export_value_month) AS export_value
+  FROM trade_summary WHERE country_id IS NOT NULL GROUP BY year, country_id
+  HAVING sum(export_value_month) IS NOT NULL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY year ORDER BY export_value DESC, country_id) AS rnk
+  FROM per
+)
+SELECT r.year, CAST(r.rnk AS INTEGER) AS rank, r.country_id, c.name_en, r.export_value
+FROM ranked r LEFT JOIN country_list c USING (country_id) WHERE r.rnk <= 10"""
+
+YOY_TRADE_GROWTH_SQL = "WITH " + TRADE_BALANCE_CTE + """,
+cur AS (SELECT * FROM trade_balance WHERE country_id IS NOT NULL)
+SELECT c.country_id, c.date, c.export_value, p.export_value AS prev_export,
+       CASE WHEN p.export_value <> 0 THEN c.export_value / p.export_value - 1 END AS export_growth,
+       c.import_value, p.import_value AS prev_import,
+       CASE WHEN p.import_value <> 0 THEN c.import_value / p.import_value - 1 END AS import_growth
+FROM cur c LEFT JOIN cur p
+  ON p.country_id = c.country_id AND p.date = CAST(c.date - INTERVAL 12 MONTH AS DATE)"""
+
+TRADE_CONCENTRATION_SQL = "WITH " + TRADE_BALANCE_CTE + """,
+rows AS (SELECT * FROM trade_balance WHERE country_id IS NOT NULL AND export_value > 0),
+tot AS (SELECT date, sum(export_value) AS total_export, count(*) AS countries FROM rows GROUP BY date)
+SELECT t.date, t.countries, t.total_export,
+       sum(power(r.export_value / t.total_export, 2)) * 10000 AS hhi,
+       max(r.export_value / t.total_export) AS top_share
+FROM rows r JOIN tot t USING (date) GROUP BY t.date, t.countries, t.total_export"""
+
+COUNTRY_RESOLUTION_COVERAGE_SQL = "WITH " + TRADE_SUMMARY_CTE + """
+SELECT date, count(*) AS rows, count(*) FILTER (WHERE country_id IS NOT NULL) AS resolved_rows,
+       sum(export_value_month) AS export_value,
+       sum(export_value_month) FILTER (WHERE country_id IS NOT NULL) AS resolved_export,
+       CASE WHEN sum(export_value_month) <> 0 THEN
+         sum(export_value_month) FILTER (WHERE country_id IS NOT NULL) / sum(export_value_month)
+       END AS resolved_share
+FROM trade_summary GROUP BY date"""
+
+COUNTRY_ANNUAL_TOTALS_SQL = "WITH " + TRADE_COUNTRY_MONTHLY_CTE + """,
+g AS (
+  SELECT series, country, year, sum(export_value_month) AS export_value,
+         sum(import_value_month) AS import_value, count(DISTINCT period) AS months,
+         max(period) AS last_period
+  FROM trade_country_monthly GROUP BY series, country, year
+)
+SELECT g.*, (SELECT max(t.export_value_th_dol_usa_runtotal) FROM trade_country_monthly t
+             WHERE t.series = g.series AND t.country = g.country AND t.year = g.year
+               AND t.period = g.last_period) AS last_export_runtotal
+FROM g"""
+
+PRODUCT_SHARE_OF_COUNTRY_SQL = ("WITH " + TRADE_PRODUCT_MONTHLY_CTE + """,
+trade_country_monthly AS (
+  SELECT series, name_complex AS country, year, period,
+         export_value_th_dol_usa - coalesce(lag(export_value_th_dol_usa) OVER w, 0) AS export_value_month
+  FROM trade_raw
+  WHERE group_label IS NULL AND product_name IS NULL
+    AND """ + _strip("name_complex") + """ <> 'Різне'
+  WINDOW w AS (PARTITION BY series, name_complex, year ORDER BY period, row_idx)
+),
+countries AS (
+  SELECT series, period, """ + _strip("country") + """ AS group_label,
+         sum(export_value_month) AS country_export
+  FROM trade_country_monthly GROUP BY ALL
+)
+SELECT p.series, p.group_label, p.product_name, p.product_id, p.period, p.export_value_month,
+       c.country_export,
+       CASE WHEN c.country_export <> 0 THEN p.export_value_month / c.country_export END AS share
+FROM trade_product_monthly p
+LEFT JOIN countries c USING (series, period, group_label)""")
+
+GROUP_TRADE_MONTHLY_SQL = "WITH " + TRADE_PRODUCT_LOCATION_CTE + """
+SELECT group_name, date, sum(export_value_month) AS export_value,
+       sum(import_value_month) AS import_value, count(DISTINCT product_id) AS products,
+       count(*) AS rows
+FROM trade_product_location GROUP BY group_name, date"""
+
+NEGATIVE_MONTH_VALUES_SQL = ("WITH " + TRADE_PRODUCT_MONTHLY_CTE + """,
+trade_country_monthly AS (
+  SELECT series, name_complex AS country, period,
+         export_value_th_dol_usa - coalesce(lag(export_value_th_dol_usa) OVER w, 0) AS export_value_month,
+         import_value_th_dol_usa - coalesce(lag(import_value_th_dol_usa) OVER w, 0) AS import_value_month
+  FROM trade_raw
+  WHERE group_label IS NULL AND product_name IS NULL
+    AND """ + _strip("name_complex") + """ <> 'Різне'
+  WINDOW w AS (PARTITION BY series, name_complex, year ORDER BY period, row_idx)
+)
+SELECT 'country' AS level, series, country AS label, CAST(NULL AS VARCHAR) AS product_name, period,
+       export_value_month, import_value_month
+FROM trade_country_monthly WHERE export_value_month < 0 OR import_value_month < 0
+UNION ALL
+SELECT 'product', series, group_label, product_name, period, export_value_month, import_value_month
+FROM trade_product_monthly WHERE export_value_month < 0 OR import_value_month < 0""")
+
+PRODUCT_LABEL_MAP_SQL = "WITH " + TRADE_RAW_CTE + f""",
+labels AS (
+  SELECT product_name AS raw_label, {_normalize('product_name')} AS normalized,
+         {_code('product_name')} AS product_id, count(*) AS rows
+  FROM trade_raw WHERE product_name IS NOT NULL GROUP BY product_name
+)
+SELECT raw_label, normalized, product_id, rows,
+       count(*) OVER (PARTITION BY normalized) AS variants
+FROM labels"""
+
+TOTAL_ROW_RECONCILIATION_SQL = "WITH " + TRADE_RAW_CTE + """,
+firsts AS (
+  SELECT source_file, min(row_idx) AS total_idx FROM trade_raw
+  WHERE """ + _strip("name_complex") + """ = 'ВСЬОГО:' GROUP BY source_file
+)
+SELECT t.source_file, any_value(t.period) AS period,
+       max(CASE WHEN t.row_idx = f.total_idx THEN t.export_value_th_dol_usa END) AS total_export,
+       coalesce(sum(CASE WHEN t.row_idx <> f.total_idx AND t.group_label IS NULL
+                          AND t.product_name IS NULL THEN t.export_value_th_dol_usa END), 0) AS sum_export,
+       max(CASE WHEN t.row_idx = f.total_idx THEN t.export_value_th_dol_usa END)
+         - coalesce(sum(CASE WHEN t.row_idx <> f.total_idx AND t.group_label IS NULL
+                              AND t.product_name IS NULL THEN t.export_value_th_dol_usa END), 0)
+         AS diff_export,
+       max(CASE WHEN t.row_idx = f.total_idx THEN t.import_value_th_dol_usa END) AS total_import,
+       coalesce(sum(CASE WHEN t.row_idx <> f.total_idx AND t.group_label IS NULL
+                          AND t.product_name IS NULL THEN t.import_value_th_dol_usa END), 0) AS sum_import,
+       max(CASE WHEN t.row_idx = f.total_idx THEN t.import_value_th_dol_usa END)
+         - coalesce(sum(CASE WHEN t.row_idx <> f.total_idx AND t.group_label IS NULL
+                              AND t.product_name IS NULL THEN t.import_value_th_dol_usa END), 0)
+         AS diff_import
+FROM trade_raw t JOIN firsts f USING (source_file)
+GROUP BY t.source_file"""
+
+COUNTRY_PRODUCT_RECONCILIATION_SQL = "WITH " + TRADE_RAW_CTE + """,
+sections AS (
+  SELECT source_file, """ + _strip("name_complex") + """ AS country,
+         arg_min(export_value_th_dol_usa, row_idx) AS country_export,
+         arg_min(import_value_th_dol_usa, row_idx) AS country_import
+  FROM trade_raw
+  WHERE group_label IS NULL AND product_name IS NULL AND """ + _strip("name_complex") + """ <> 'ВСЬОГО:'
+  GROUP BY ALL
+),
+products AS (
+  SELECT source_file, group_label AS country, sum(export_value_th_dol_usa) AS product_export,
+         sum(import_value_th_dol_usa) AS product_import
+  FROM trade_raw WHERE group_label IS NOT NULL AND product_name IS NOT NULL GROUP BY ALL
+)
+SELECT s.source_file, s.country, s.country_export, p.product_export,
+       CASE WHEN s.country_export <> 0 THEN p.product_export / s.country_export END AS share_export,
+       s.country_import, p.product_import,
+       CASE WHEN s.country_import <> 0 THEN p.product_import / s.country_import END AS share_import
+FROM sections s JOIN products p USING (source_file, country)"""
+
+UNRESOLVED_COUNTRY_LABELS_SQL = "WITH " + TRADE_PRODUCT_MONTHLY_CTE + """,
+country_rows AS (
+  SELECT name_complex AS label, period FROM trade_raw
+  WHERE group_label IS NULL AND product_name IS NULL AND """ + _strip("name_complex") + """ <> 'Різне'
+),
+labels AS (
+  SELECT label, period, 1 AS c, 0 AS p FROM country_rows
+  WHERE """ + _strip("label") + " NOT IN " + _EXCLUDED + """
+  UNION ALL
+  SELECT group_label, period, 0, 1 FROM trade_product_monthly
+  WHERE """ + _strip("group_label") + " NOT IN " + _EXCLUDED + """
+),
+resolvable AS (
+  SELECT DISTINCT s.name_for_stg FROM country_spellings s
+  JOIN country_list c USING (country_id) WHERE s.name_for_stg IS NOT NULL
+)
+SELECT label, CAST(sum(c) AS BIGINT) AS country_rows, CAST(sum(p) AS BIGINT) AS product_rows,
+       min(period) AS first_period, max(period) AS last_period
+FROM labels WHERE label NOT IN (SELECT name_for_stg FROM resolvable) GROUP BY label"""
+
+UNMATCHED_PRODUCT_CODES_SQL = "WITH " + TRADE_PRODUCT_MONTHLY_CTE + "," + \
+    PRODUCT_SUBGROUPS_CTE + """
+SELECT t.product_id, t.year, count(*) AS rows, sum(t.export_value_month) AS export_value
+FROM trade_product_monthly t
+WHERE NOT EXISTS (SELECT 1 FROM product_subgroups s
+                  WHERE s.product_id = t.product_id AND s.year = t.year)
+GROUP BY t.product_id, t.year"""
+
+SUBGROUP_KEY_CHECK_SQL = "WITH " + PRODUCT_SUBGROUPS_CTE + """
+SELECT product_id, year, count(*) AS rows, list_sort(list_distinct(list(subgroup))) AS subgroups
+FROM product_subgroups GROUP BY product_id, year HAVING count(*) > 1"""
+
+SUBGROUP_GROUP_RELATIONSHIP_SQL = "WITH " + PRODUCT_SUBGROUPS_CTE + """
+SELECT subgroup, product_id, year, id_group FROM product_subgroups
+WHERE id_group IS NOT NULL AND id_group NOT IN (SELECT id_group FROM product_groups
+                                                WHERE id_group IS NOT NULL)"""
+
+FX_MONTHLY_KEY_CHECK_SQL = "WITH " + FX_MONTHLY_CTE + """
+SELECT currency_code, month_date, count(*) AS rows,
+       list_sort(list_distinct(list(currency_name) FILTER (WHERE currency_name IS NOT NULL)))
+         AS names
+FROM fx_monthly GROUP BY currency_code, month_date HAVING count(*) > 1"""
+
+CURRENCY_RENAME_REPORT_SQL = "WITH " + FX_DAILY_CTE + """,
+spans AS (
+  SELECT currency_code, currency_name, min(date) AS first_date, max(date) AS last_date,
+         count(DISTINCT date) AS days
+  FROM fx_daily WHERE currency_name IS NOT NULL GROUP BY ALL
+)
+SELECT * FROM spans
+WHERE currency_code IN (SELECT currency_code FROM spans GROUP BY 1 HAVING count(*) > 1)"""
+
+FEED_GAP_DAYS_SQL = "WITH " + FX_DAILY_CTE + """,
+days AS (SELECT CAST(d AS DATE) AS date
+         FROM range(DATE '2023-01-01', DATE '2026-01-01', INTERVAL 1 DAY) t(d))
+SELECT d.date, CAST((SELECT count(*) FROM rate_feed f WHERE f.load_date = d.date) AS BIGINT)
+         AS payloads
+FROM days d
+WHERE NOT EXISTS (SELECT 1 FROM fx_daily x WHERE x.date = d.date AND x.currency_code = 'USD'
+                  AND x.rate IS NOT NULL)"""
+
+FX_DAILY_CALENDAR_SQL = "WITH " + FX_DAILY_CTE + """,
+per_day AS (SELECT currency_code, date AS rate_date, max(rate) AS rate FROM fx_daily GROUP BY 1, 2),
+days AS (
+  SELECT currency_code, CAST(unnest(range(min(rate_date), DATE '2026-01-01', INTERVAL 1 DAY)) AS DATE)
+           AS date
+  FROM per_day GROUP BY currency_code
+)
+SELECT d.currency_code, d.date, p.rate_date, p.rate
+FROM days d ASOF LEFT JOIN per_day p
+  ON d.currency_code = p.currency_code AND d.date >= p.rate_date"""
+
+COUNTRY_SPELLING_MAP_SQL = """
+SELECT s.id_cnt, s.country_id, s.name_for_stg, s.name_en AS spelling_name_en, c.name_en,
+       c.alpha2, c.alpha3, c.name_short,
+       coalesce(regexp_matches(s.name_for_stg, '[A-Za-z]'), false) AS latin_letters
+FROM country_spellings s LEFT JOIN country_list c USING (country_id)"""
+
+LOAD_HEALTH_SQL = """
+WITH rows AS (
+  SELECT DISTINCT etl_date, source_name, records_loaded, status, message, runtime_seconds,
+         executed_at, upper(trim(status)) AS st
+  FROM etl_log
+),
+days AS (
+  SELECT source_name, etl_date, bool_or(st = 'ERROR') AS failed, bool_or(st = 'SUCCESS') AS ok
+  FROM rows GROUP BY ALL
+)
+SELECT r.source_name, count(*) AS runs, count(*) FILTER (WHERE st = 'ERROR') AS failures,
+       count(*) FILTER (WHERE st = 'WARNING') AS warnings,
+       count(*) FILTER (WHERE st = 'SUCCESS' AND records_loaded = 0) AS empty_loads,
+       CAST(sum(records_loaded) AS BIGINT) AS records, avg(runtime_seconds) AS avg_runtime,
+       max(runtime_seconds) AS max_runtime,
+       max(etl_date) FILTER (WHERE st = 'SUCCESS') AS last_success_date,
+       (SELECT count(*) FROM days d WHERE d.source_name = r.source_name AND d.failed AND NOT d.ok)
+         AS failed_days
+FROM rows r GROUP BY r.source_name"""
+
+RUN_RESULTS_CTE = """
+reports AS (
+  SELECT report_id, run_date,
+         from_json(body, '{"results":[{"unique_id":"VARCHAR","status":"VARCHAR",
+           "execution_time":"DOUBLE","message":"VARCHAR",
+           "adapter_response":{"rows_affected":"BIGINT"}}]}').results AS results
+  FROM run_reports WHERE json_valid(body)
+),
+run_results AS (
+  SELECT report_id, CAST(i - 1 AS INTEGER) AS result_idx, run_date AS etl_date,
+         CASE WHEN r.unique_id IS NULL OR r.unique_id = '' THEN 'dbt_unknown_model'
+              ELSE 'dbt_' || regexp_extract(r.unique_id, '([^.]*)$', 1) END AS source_name,
+         CAST(coalesce(r.adapter_response.rows_affected, 0) AS BIGINT) AS records_loaded,
+         coalesce(upper(r.status), 'UNKNOWN') AS status,
+         coalesce(r.message, '') AS message,
+         CAST(coalesce(r.execution_time, 0.0) AS DOUBLE) AS runtime_seconds
+  FROM (SELECT report_id, run_date, results[i] AS r, i
+        FROM reports, range(1, len(results) + 1) t(i))
+)"""
+
+RUN_RESULTS_LOG_SQL = "WITH " + RUN_RESULTS_CTE + "\nSELECT * FROM run_results"
+
+MODEL_RUN_HEALTH_SQL = "WITH " + RUN_RESULTS_CTE + """,
+gaps AS (
+  SELECT count(*) AS n FROM range(DATE '2023-01-01', DATE '2026-01-01', INTERVAL 1 DAY) t(d)
+  WHERE CAST(d AS DATE) NOT IN (SELECT run_date FROM run_reports)
+)
+SELECT source_name, count(*) AS runs, count(*) FILTER (WHERE status = 'SUCCESS') AS successes,
+       count(*) FILTER (WHERE status = 'ERROR') AS errors,
+       count(*) FILTER (WHERE status = 'SKIPPED') AS skipped,
+       count(*) FILTER (WHERE status = 'UNKNOWN') AS unknown,
+       avg(runtime_seconds) AS avg_runtime, max(runtime_seconds) AS max_runtime,
+       CAST(sum(records_loaded) AS BIGINT) AS rows_affected,
+       max(etl_date) FILTER (WHERE status = 'SUCCESS') AS last_success_date,
+       (SELECT n FROM gaps) AS days_without_report
+FROM run_results GROUP BY source_name"""
+
+TRADE_FILE_FRESHNESS_SQL = """
+WITH landings AS (
+  SELECT DISTINCT source_file, landed_at,
+         regexp_replace(source_file, '^.*/', '') AS base FROM trade_sheet_rows
+),
+tagged AS (
+  SELECT *, """ + _PERIOD + """ AS period,
+         CASE WHEN contains(source_file, '/') THEN regexp_extract(source_file, '^(.*)/[^/]*$', 1) END
+           AS series
+  FROM landings
+)
+SELECT series, period, count(DISTINCT source_file) AS files, count(*) AS landings,
+       min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at,
+       CAST(datediff('day', CAST(CAST(period || '-01' AS DATE) + INTERVAL 1 MONTH AS DATE),
+                     CAST(min(landed_at) AS DATE)) AS INTEGER) AS lag_days
+FROM tagged WHERE period <> 'unknown' GROUP BY series, period"""
+
+TRADE_FILE_REVISIONS_SQL = """
+WITH rows AS (SELECT DISTINCT source_file, landed_at, row_idx, cells FROM trade_sheet_rows),
+landings AS (
+  SELECT source_file, landed_at,
+         lag(landed_at) OVER (PARTITION BY source_file ORDER BY landed_at) AS previous_landed_at
+  FROM (SELECT DISTINCT source_file, landed_at FROM rows)
+),
+pairs AS (SELECT * FROM landings WHERE previous_landed_at IS NOT NULL),
+cur AS (SELECT p.*, r.row_idx, r.cells FROM pairs p JOIN rows r USING (source_file, landed_at)),
+prev AS (SELECT p.*, r.row_idx, r.cells AS prev_cells FROM pairs p
+         JOIN rows r ON r.source_file = p.source_file AND r.landed_at = p.previous_landed_at),
+both_sides AS (
+  SELECT coalesce(c.source_file, v.source_file) AS source_file,
+         coalesce(c.landed_at, v.landed_at) AS landed_at,
+         coalesce(c.previous_landed_at, v.previous_landed_at) AS previous_landed_at,
+         c.cells, v.prev_cells
+  FROM cur c FULL OUTER JOIN prev v
+    ON c.source_file = v.source_file AND c.landed_at = v.landed_at AND c.row_idx = v.row_idx
+)
+SELECT source_file, landed_at, previous_landed_at,
+       count(*) FILTER (WHERE cells IS NOT NULL) AS rows,
+       count(*) FILTER (WHERE cells IS NULL OR prev_cells IS NULL
+                          OR cells IS DISTINCT FROM prev_cells) AS rows_changed
+FROM both_sides GROUP BY ALL"""
+
+DICT_FILE_QUARANTINE_SQL = """
+WITH latest AS (
+  SELECT DISTINCT d.source_file, d.row_idx, d.cells, d.year
+  FROM dict_sheet_rows d
+  JOIN (SELECT source_file, max(landed_at) AS landed_at FROM dict_sheet_rows GROUP BY 1) m
+    USING (source_file, landed_at)
+),
+agg AS (
+  SELECT source_file, max(year) AS year, count(*) FILTER (WHERE row_idx <> 0) AS rows,
+         count(*) FILTER (WHERE row_idx <> 0 AND len(cells) >= 8) AS wide,
+         count(*) FILTER (WHERE row_idx <> 0 AND cells[8] IS NOT NULL
+                            AND NOT regexp_matches(cells[8], '^\\s*$')) AS eng,
+         count(*) FILTER (WHERE row_idx <> 0 AND NOT regexp_matches(cells[1], '^\\s*$')
+                            AND NOT regexp_matches(cells[1], '^\\s*[0-9]')) AS groups
+  FROM latest GROUP BY source_file
+)
+SELECT source_file, year, rows,
+       CASE WHEN rows = 0 THEN 'no_rows' WHEN wide = 0 THEN 'narrow'
+            WHEN eng = 0 THEN 'no_english' WHEN groups = 0 THEN 'no_group' END AS reason
+FROM agg
+WHERE rows = 0 OR wide = 0 OR eng = 0 OR groups = 0"""
+
 # name -> SQL for every query stated here.
 REFERENCE_SQL = {
     "trade_raw_load": TRADE_RAW_SQL,
@@ -286,4 +649,32 @@ REFERENCE_SQL = {
     "product_groups_build": PRODUCT_GROUPS_SQL,
     "product_subgroups_build": PRODUCT_SUBGROUPS_SQL,
     "trade_product_location_build": TRADE_PRODUCT_LOCATION_SQL,
+    "trade_balance_monthly": TRADE_BALANCE_MONTHLY_SQL,
+    "trade_in_uah": TRADE_IN_UAH_SQL,
+    "top_export_partners": TOP_EXPORT_PARTNERS_SQL,
+    "yoy_trade_growth": YOY_TRADE_GROWTH_SQL,
+    "trade_concentration": TRADE_CONCENTRATION_SQL,
+    "country_resolution_coverage": COUNTRY_RESOLUTION_COVERAGE_SQL,
+    "country_annual_totals": COUNTRY_ANNUAL_TOTALS_SQL,
+    "product_share_of_country": PRODUCT_SHARE_OF_COUNTRY_SQL,
+    "group_trade_monthly": GROUP_TRADE_MONTHLY_SQL,
+    "negative_month_values": NEGATIVE_MONTH_VALUES_SQL,
+    "product_label_map": PRODUCT_LABEL_MAP_SQL,
+    "total_row_reconciliation": TOTAL_ROW_RECONCILIATION_SQL,
+    "country_product_reconciliation": COUNTRY_PRODUCT_RECONCILIATION_SQL,
+    "unresolved_country_labels": UNRESOLVED_COUNTRY_LABELS_SQL,
+    "unmatched_product_codes": UNMATCHED_PRODUCT_CODES_SQL,
+    "subgroup_key_check": SUBGROUP_KEY_CHECK_SQL,
+    "subgroup_group_relationship": SUBGROUP_GROUP_RELATIONSHIP_SQL,
+    "fx_monthly_key_check": FX_MONTHLY_KEY_CHECK_SQL,
+    "currency_rename_report": CURRENCY_RENAME_REPORT_SQL,
+    "feed_gap_days": FEED_GAP_DAYS_SQL,
+    "fx_daily_calendar": FX_DAILY_CALENDAR_SQL,
+    "country_spelling_map": COUNTRY_SPELLING_MAP_SQL,
+    "load_health": LOAD_HEALTH_SQL,
+    "run_results_log": RUN_RESULTS_LOG_SQL,
+    "model_run_health": MODEL_RUN_HEALTH_SQL,
+    "trade_file_freshness": TRADE_FILE_FRESHNESS_SQL,
+    "trade_file_revisions": TRADE_FILE_REVISIONS_SQL,
+    "dict_file_quarantine": DICT_FILE_QUARANTINE_SQL,
 }
