@@ -635,6 +635,219 @@ SELECT source_file, year, rows,
 FROM agg
 WHERE rows = 0 OR wide = 0 OR eng = 0 OR groups = 0"""
 
+def _comma_num(expr: str) -> str:
+    cleaned = f"replace(replace({expr}, ',', '.'), ' ', '')"
+    return (f"CASE WHEN regexp_full_match({cleaned}, '{_NUM}') "
+            f"THEN TRY_CAST({cleaned} AS DOUBLE) END")
+
+
+_MONTHS = "['січень', 'лютий', 'березень', 'квітень', 'травень', 'червень', 'липень', " \
+          "'серпень', 'вересень', 'жовтень', 'листопад', 'грудень']"
+
+# Rows of the first <table> of every page, cells trimmed.
+PAGE_TABLES_CTE = """
+page_tables AS (
+  SELECT page_id, url, fetched_at,
+         regexp_extract_all(regexp_extract(html, '(?s)<table[^>]*>(.*?)</table>', 1),
+                            '(?s)<tr[^>]*>(.*?)</tr>', 1) AS trs
+  FROM table_pages WHERE regexp_matches(html, '<table')
+),
+table_cells AS (
+  SELECT page_id, url, fetched_at, CAST(i - 1 AS BIGINT) AS row_idx,
+         list_transform(regexp_extract_all(trs[i], '(?s)<t[dh][^>]*>(.*?)</t[dh]>', 1),
+                        lambda c: trim(c)) AS cells
+  FROM page_tables, range(1, len(trs) + 1) q(i)
+)"""
+
+HTML_TABLE_CELLS_SQL = "WITH " + PAGE_TABLES_CTE + \
+    "\nSELECT page_id, row_idx, cells FROM table_cells"
+
+INFLATION_CELLS_BODY = f""",
+inflation_pages AS (
+  SELECT page_id, fetched_at FROM table_pages WHERE contains(url, '/inflation/')
+),
+inflation_all_cells AS (
+  SELECT d.page_id, d.row_idx, TRY_CAST(d.cells[1] AS INTEGER) AS year, h.cells[j] AS month_ua,
+         {_comma_num('d.cells[j]')} AS inflation
+  FROM table_cells d
+  JOIN table_cells h ON h.page_id = d.page_id AND h.row_idx = 0
+  JOIN inflation_pages p ON p.page_id = d.page_id,
+  range(2, greatest(len(h.cells), len(d.cells)) + 1) q(j)
+  WHERE d.row_idx > 0
+),
+latest_inflation AS (
+  SELECT * FROM inflation_all_cells
+  WHERE page_id = (SELECT arg_max(page_id, (fetched_at, page_id)) FROM inflation_pages)
+),
+inflation_monthly AS (
+  SELECT year, month_ua, inflation,
+         CAST(nullif(list_position({_MONTHS}, month_ua), 0) AS INTEGER) AS month,
+         make_date(year, CAST(nullif(list_position({_MONTHS}, month_ua), 0) AS INTEGER), 1) AS date,
+         strftime(make_date(year, CAST(nullif(list_position({_MONTHS}, month_ua), 0) AS INTEGER), 1),
+                  '%d.%m.%Y') AS date_s
+  FROM latest_inflation
+  WHERE month_ua <> 'За рік' AND inflation IS NOT NULL
+)"""
+
+INFLATION_CELLS_CTE = PAGE_TABLES_CTE + INFLATION_CELLS_BODY
+
+INFLATION_MONTHLY_SQL = "WITH " + INFLATION_CELLS_CTE + "\nSELECT * FROM inflation_monthly"
+
+INFLATION_ANNUAL_RECONCILIATION_SQL = "WITH " + INFLATION_CELLS_CTE + """
+SELECT year, max(inflation) FILTER (WHERE month_ua = 'За рік') AS annual,
+       CAST(count(inflation) FILTER (WHERE month_ua <> 'За рік') AS INTEGER) AS months,
+       CASE WHEN count(inflation) FILTER (WHERE month_ua <> 'За рік') >= 12 THEN
+         100 * product(inflation / 100) FILTER (WHERE month_ua <> 'За рік'
+                                                AND inflation IS NOT NULL) END AS chained,
+       max(inflation) FILTER (WHERE month_ua = 'За рік') -
+       CASE WHEN count(inflation) FILTER (WHERE month_ua <> 'За рік') >= 12 THEN
+         100 * product(inflation / 100) FILTER (WHERE month_ua <> 'За рік'
+                                                AND inflation IS NOT NULL) END AS diff
+FROM latest_inflation GROUP BY row_idx, year
+HAVING max(inflation) FILTER (WHERE month_ua = 'За рік') IS NOT NULL"""
+
+INFLATION_REVISIONS_SQL = "WITH " + INFLATION_CELLS_CTE + f""",
+snaps AS (
+  SELECT page_id, fetched_at,
+         lag(page_id) OVER (ORDER BY fetched_at, page_id) AS prev_page
+  FROM inflation_pages
+),
+vals AS (
+  SELECT page_id, year, CAST(nullif(list_position({_MONTHS}, month_ua), 0) AS INTEGER) AS month,
+         inflation
+  FROM inflation_all_cells WHERE month_ua <> 'За рік' AND inflation IS NOT NULL
+),
+cur AS (SELECT v.* FROM vals v JOIN snaps s USING (page_id) WHERE s.prev_page IS NOT NULL),
+prev AS (SELECT s.page_id, v.year, v.month, v.inflation AS previous_value
+         FROM snaps s JOIN vals v ON v.page_id = s.prev_page)
+SELECT coalesce(c.page_id, p.page_id) AS page_id, s.fetched_at,
+       coalesce(c.year, p.year) AS year, coalesce(c.month, p.month) AS month,
+       p.previous_value, c.inflation AS value
+FROM cur c FULL OUTER JOIN prev p
+  ON c.page_id = p.page_id AND c.year = p.year AND c.month = p.month
+JOIN snaps s ON s.page_id = coalesce(c.page_id, p.page_id)
+WHERE c.inflation IS DISTINCT FROM p.previous_value"""
+
+POLICY_CHANGES_BODY = f""",
+latest_policy AS (
+  SELECT * FROM table_cells WHERE page_id = (
+    SELECT arg_max(page_id, (fetched_at, page_id)) FROM table_pages
+    WHERE contains(url, '/policy-rate/'))
+),
+policy_changes AS (
+  SELECT row_idx,
+         CAST(try_strptime(regexp_extract(cells[1], '([0-9]{{2}}\\.[0-9]{{2}}\\.[0-9]{{4}})', 1),
+                           '%d.%m.%Y') AS DATE) AS start,
+         list_filter(list_transform(
+           regexp_extract_all(cells[1], '([0-9]{{2}}\\.[0-9]{{2}}\\.[0-9]{{4}})', 1),
+           lambda d: CAST(try_strptime(d, '%d.%m.%Y') AS DATE)), lambda d: d IS NOT NULL)[1]
+           AS first_valid,
+         {_comma_num('cells[2]')} AS rate_pct, {_comma_num('cells[3]')} AS change_pct
+  FROM latest_policy WHERE row_idx > 0
+),
+usable_changes AS (
+  SELECT start, arg_max(rate_pct, row_idx) AS rate_pct FROM policy_changes
+  WHERE start IS NOT NULL AND rate_pct IS NOT NULL GROUP BY start
+)"""
+
+POLICY_CHANGES_CTE = PAGE_TABLES_CTE + POLICY_CHANGES_BODY
+
+POLICY_RATE_DAILY_SQL = "WITH " + POLICY_CHANGES_CTE + """,
+days AS (SELECT CAST(d AS DATE) AS date
+         FROM range(DATE '2025-01-01', DATE '2026-01-01', INTERVAL 1 DAY) t(d)),
+kept AS (SELECT * FROM usable_changes WHERE year(start) >= 2024)
+SELECT d.date, k.rate_pct FROM days d ASOF JOIN kept k ON d.date >= k.start"""
+
+POLICY_RATE_CHANGES_SQL = "WITH " + POLICY_CHANGES_CTE + """,
+valid AS (SELECT * FROM policy_changes WHERE first_valid IS NOT NULL AND rate_pct IS NOT NULL)
+SELECT first_valid AS start_date,
+       (SELECT min(b.first_valid) FROM valid b WHERE b.first_valid > a.first_valid) - 1 AS end_date,
+       rate_pct, change_pct
+FROM valid a"""
+
+_INDICATORS = ["export_value", "import_value", "usd_median", "eur_median", "inflation",
+               "policy_rate_pct"]
+
+PANEL_CTE = TRADE_SUMMARY_CTE + "," + PAGE_TABLES_CTE + INFLATION_CELLS_BODY + \
+    POLICY_CHANGES_BODY + """,
+months AS (SELECT CAST(d AS DATE) AS month_date
+           FROM range(DATE '2023-01-01', DATE '2025-12-02', INTERVAL 1 MONTH) t(d)),
+month_rate AS (
+  SELECT m.month_date, u.rate_pct AS policy_rate_pct
+  FROM (SELECT month_date, last_day(month_date) AS day FROM months) m
+  ASOF LEFT JOIN usable_changes u ON m.day >= u.start
+),
+panel AS (
+  SELECT m.month_date,
+         (SELECT sum(export_value_month) FROM trade_summary t WHERE t.date = m.month_date)
+           AS export_value,
+         (SELECT sum(import_value_month) FROM trade_summary t WHERE t.date = m.month_date)
+           AS import_value,
+         (SELECT avg(median_rate_to_uah) FROM fx_monthly f
+          WHERE f.currency_code = 'USD' AND f.month_date = m.month_date) AS usd_median,
+         (SELECT avg(median_rate_to_uah) FROM fx_monthly f
+          WHERE f.currency_code = 'EUR' AND f.month_date = m.month_date) AS eur_median,
+         (SELECT max(inflation) FROM inflation_monthly i WHERE i.date = m.month_date) AS inflation,
+         r.policy_rate_pct
+  FROM months m LEFT JOIN month_rate r USING (month_date)
+)"""
+
+MACRO_PANEL_SQL = "WITH " + PANEL_CTE + "\nSELECT * FROM panel"
+
+
+def _pairs() -> list[tuple[str, str]]:
+    return [(a, b) for i, a in enumerate(_INDICATORS) for b in _INDICATORS[i + 1:]]
+
+
+INDICATOR_CORRELATIONS_SQL = "WITH " + PANEL_CTE + "\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{a}' AS indicator_a, '{b}' AS indicator_b,
+       count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS n,
+       CASE WHEN count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) >= 2
+             AND var_samp({a}) FILTER (WHERE {b} IS NOT NULL) > 0
+             AND var_samp({b}) FILTER (WHERE {a} IS NOT NULL) > 0
+            THEN corr({a}, {b}) END AS corr
+FROM panel""" for a, b in _pairs())
+
+REAL_POLICY_RATE_SQL = "WITH " + PANEL_CTE + """,
+idx AS (
+  SELECT CAST(d AS DATE) AS month_date,
+         (SELECT max(inflation) FROM inflation_monthly i WHERE i.date = CAST(d AS DATE)) / 100
+           AS factor
+  FROM range(DATE '2022-02-01', DATE '2025-12-02', INTERVAL 1 MONTH) t(d)
+),
+twelve AS (
+  SELECT month_date,
+         CASE WHEN count(factor) OVER w = 12 THEN (product(factor) OVER w - 1) * 100 END
+           AS inflation_12m_pct
+  FROM idx WINDOW w AS (ORDER BY month_date ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)
+)
+SELECT p.month_date, p.policy_rate_pct, t.inflation_12m_pct,
+       p.policy_rate_pct - t.inflation_12m_pct AS real_rate_pct
+FROM panel p LEFT JOIN twelve t USING (month_date)"""
+
+REAL_TRADE_VALUES_SQL = "WITH " + PANEL_CTE + """,
+uah AS (
+  SELECT date AS month_date, sum(export_value_month * 1000 * median_rate_to_uah) AS export_uah,
+         sum(import_value_month * 1000 * median_rate_to_uah) AS import_uah
+  FROM trade_summary GROUP BY date
+),
+factors AS (
+  SELECT month_date,
+         CASE WHEN month_date = DATE '2023-01-01' THEN 1.0
+              ELSE (SELECT max(inflation) FROM inflation_monthly i WHERE i.date = month_date) / 100
+         END AS factor
+  FROM months
+),
+levels AS (
+  SELECT month_date,
+         CASE WHEN count(*) FILTER (WHERE factor IS NULL) OVER w = 0 THEN product(factor) OVER w END
+           AS price_level
+  FROM factors WINDOW w AS (ORDER BY month_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT m.month_date, u.export_uah, u.import_uah, l.price_level,
+       u.export_uah / l.price_level AS real_export, u.import_uah / l.price_level AS real_import
+FROM months m LEFT JOIN uah u USING (month_date) LEFT JOIN levels l USING (month_date)"""
+
 # name -> SQL for every query stated here.
 REFERENCE_SQL = {
     "trade_raw_load": TRADE_RAW_SQL,
@@ -677,4 +890,14 @@ REFERENCE_SQL = {
     "trade_file_freshness": TRADE_FILE_FRESHNESS_SQL,
     "trade_file_revisions": TRADE_FILE_REVISIONS_SQL,
     "dict_file_quarantine": DICT_FILE_QUARANTINE_SQL,
+    "html_table_cells": HTML_TABLE_CELLS_SQL,
+    "inflation_monthly_load": INFLATION_MONTHLY_SQL,
+    "inflation_annual_reconciliation": INFLATION_ANNUAL_RECONCILIATION_SQL,
+    "inflation_revisions": INFLATION_REVISIONS_SQL,
+    "policy_rate_daily_load": POLICY_RATE_DAILY_SQL,
+    "policy_rate_changes": POLICY_RATE_CHANGES_SQL,
+    "macro_panel": MACRO_PANEL_SQL,
+    "indicator_correlations": INDICATOR_CORRELATIONS_SQL,
+    "real_policy_rate": REAL_POLICY_RATE_SQL,
+    "real_trade_values": REAL_TRADE_VALUES_SQL,
 }
