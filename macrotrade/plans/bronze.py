@@ -47,13 +47,17 @@ def trade_sheet_verdicts(sheet_rows: DataFrame) -> DataFrame:
 
 
 def trade_rows_kept(sheet_rows: DataFrame) -> DataFrame:
-    """Rows of accepted workbooks from the total-row marker on, with parsed values.
+    """Rows of accepted workbooks from the total-row marker on, with parsed values."""
+    return kept_from_verdicts(trade_sheet_verdicts(sheet_rows))
 
-    Shared by the trade load and its reject report. All steps are windows over
-    one file landing, so they reuse a single shuffle.
+
+def kept_from_verdicts(verdicts: DataFrame) -> DataFrame:
+    """Accepted rows from the marker on, labelled, with parsed value cells.
+
+    All steps are windows over one file landing, so they reuse the single
+    shuffle that produced the verdicts.
     """
-    rows = trade_sheet_verdicts(sheet_rows)
-    rows = rows.filter(F.col("reject_reason").isNull() & (F.col(ROW) >= F.col("_first_marker")))
+    rows = verdicts.filter(F.col("reject_reason").isNull() & (F.col(ROW) >= F.col("_first_marker")))
     rows = rows.withColumn("name_complex", blank_to_null(F.get(F.col(CELLS), 0)))
     rows = fill_section_header(rows, "name_complex", "group_label")
     values = {name: coerce_numeric(F.get(F.col(CELLS), i + 1))
@@ -61,6 +65,19 @@ def trade_rows_kept(sheet_rows: DataFrame) -> DataFrame:
     return rows.withColumns(values)
 
 
+def trade_raw_from_kept(rows: DataFrame, year: int | None = None) -> DataFrame:
+    """Kept rows with a numeric export value, in the trade_raw layout."""
+    rows = rows.filter(F.col("export_value_th_dol_usa").isNotNull())
+    out = rows.select(
+        folder_name(FILE).alias("series"), FILE, ROW, "name_complex", *TRADE_VALUE_COLUMNS,
+        "period", F.substring("period", 1, 4).cast("int").alias("year"),
+        month_start_from_period("period").alias("date"), "group_label",
+        mark_detail_rows("name_complex").alias("product_name"))
+    if year is not None:
+        out = out.filter(F.col("year") == year)
+    return out
+
+
 def trade_raw_from_rows(sheet_rows: DataFrame, year: int | None = None) -> DataFrame:
     """Landed trade workbook rows to typed, labelled trade rows.
 
@@ -72,16 +89,7 @@ def trade_raw_from_rows(sheet_rows: DataFrame, year: int | None = None) -> DataF
     become doubles when they are plain numbers. Rows without a numeric export
     value are dropped (see ``trade_value_rejects``).
     """
-    rows = trade_rows_kept(sheet_rows)
-    rows = rows.filter(F.col("export_value_th_dol_usa").isNotNull())
-    out = rows.select(
-        folder_name(FILE).alias("series"), FILE, ROW, "name_complex", *TRADE_VALUE_COLUMNS,
-        "period", F.substring("period", 1, 4).cast("int").alias("year"),
-        month_start_from_period("period").alias("date"), "group_label",
-        mark_detail_rows("name_complex").alias("product_name"))
-    if year is not None:
-        out = out.filter(F.col("year") == year)
-    return out
+    return trade_raw_from_kept(trade_rows_kept(sheet_rows), year)
 
 
 def trade_raw_load(spark: SparkSession, root: str) -> DataFrame:
@@ -89,28 +97,36 @@ def trade_raw_load(spark: SparkSession, root: str) -> DataFrame:
     return trade_raw_from_rows(landed(spark, root, "trade_sheet_rows"))
 
 
-def sheet_file_quarantine_from_rows(sheet_rows: DataFrame) -> DataFrame:
-    """Workbooks the trade load rejects whole, with the first reason that applies."""
-    v = trade_sheet_verdicts(sheet_rows)
-    return (v.groupBy(FILE, LANDED)
+def quarantine_from_verdicts(verdicts: DataFrame) -> DataFrame:
+    """One row per rejected workbook landing with its reason and row count."""
+    return (verdicts.groupBy(FILE, LANDED)
             .agg(F.count(F.lit(1)).alias("rows"), F.first("reject_reason").alias("reason"))
             .filter(F.col("reason").isNotNull())
             .select(FILE, LANDED, "rows", "reason"))
 
 
+def sheet_file_quarantine_from_rows(sheet_rows: DataFrame) -> DataFrame:
+    """Workbooks the trade load rejects whole, with the first reason that applies."""
+    return quarantine_from_verdicts(trade_sheet_verdicts(sheet_rows))
+
+
 def sheet_file_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return sheet_file_quarantine_from_rows(landed(spark, root, "trade_sheet_rows"))
 
 
-def trade_value_rejects_from_rows(sheet_rows: DataFrame) -> DataFrame:
-    """Kept trade rows whose export cell is not a plain number, with the raw cells."""
-    rows = trade_rows_kept(sheet_rows)
+def rejects_from_kept(rows: DataFrame) -> DataFrame:
+    """Kept rows whose export cell is not a plain number, with the raw cells."""
     return (rows.filter(F.col("export_value_th_dol_usa").isNull())
             .select(FILE, ROW, F.get(F.col(CELLS), 0).alias("name_complex"),
                     F.get(F.col(CELLS), 1).alias("export_cell"),
                     F.get(F.col(CELLS), 4).alias("import_cell")))
 
 
+def trade_value_rejects_from_rows(sheet_rows: DataFrame) -> DataFrame:
+    """Kept trade rows whose export cell is not a plain number, with the raw cells."""
+    return rejects_from_kept(trade_rows_kept(sheet_rows))
+
+
 def trade_value_rejects(spark: SparkSession, root: str) -> DataFrame:
     return trade_value_rejects_from_rows(landed(spark, root, "trade_sheet_rows"))
 
