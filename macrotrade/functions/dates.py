@@ -95,3 +95,24 @@ def month_spine(spark: SparkSession, start: dt.date | str, end: dt.date | str,
     return spark.range(1).select(F.explode(F.sequence(
         F.lit(start).cast("date"), F.lit(end).cast("date"),
         F.expr("INTERVAL 1 MONTH"))).alias(name))
+
+
+def truncate_date(c: Column | str, unit: str) -> Column:
+    """'month' gives the first of the month (a date), 'day' midnight's date, 'year' the year."""
+    c = col_(c)
+    if unit == "month":
+        return F.trunc(c, "month")
+    if unit == "day":
+        return F.to_date(c)
+    if unit == "year":
+        return F.year(c)
+    raise ValueError(f"unknown unit {unit!r}")
+
+
+# Label formats used by the tables: ISO day, year-month, and day.month.year.
+PERIOD_FORMATS = {"day": "yyyy-MM-dd", "month": "yyyy-MM", "dotted": "dd.MM.yyyy"}
+
+
+def format_period(c: Column | str, pattern: str = "month") -> Column:
+    """A date as a text label; ``pattern`` is a key of ``PERIOD_FORMATS`` or a format."""
+    return F.date_format(col_(c), PERIOD_FORMATS.get(pattern, pattern))

@@ -1,0 +1 @@
+"""DataFrame operators: sheet reshaping, time series, relational steps, loads, checks, audit."""

@@ -3,8 +3,9 @@
 A sheet arrives as ``(source_file, landed_at, row_idx, cells)`` rows. Row order
 inside a file carries meaning (a section header governs the rows below it), so
 every per-file step runs as a window partitioned by the file's landing and
-ordered by ``row_idx``. Those windows share one partitioning, so the whole
-sheet pipeline costs a single shuffle keyed by file landing.
+ordered by ``row_idx``. Those windows share one partitioning, so after the
+de-duplication of repeated deliveries the per-file steps cost a single
+shuffle keyed by file landing.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from macrotrade.functions.dates import ANNUAL_COLUMN_UA
 from macrotrade.functions.text import blank_to_null, starts_with_digit, strip_unicode
 
 FILE, LANDED, ROW, CELLS = "source_file", "landed_at", "row_idx", "cells"
@@ -30,8 +32,9 @@ def file_window(file_cols=(FILE, LANDED)) -> Window:
 def dedupe_copies(rows: DataFrame, keys=(FILE, LANDED, ROW)) -> DataFrame:
     """Collapse repeated deliveries of the same sheet row.
 
-    The de-duplication is a hash aggregate with a map-side pre-aggregation, so
-    a landing delivered many times collapses before it is shuffled.
+    The de-duplication is an aggregate keyed by (file, landing, row) with a
+    map-side partial step, so a landing delivered many times collapses before
+    it is shuffled and its rows spread over tasks by row.
     """
     return rows.dropDuplicates(list(keys))
 
@@ -85,6 +88,41 @@ def sheet_verdicts(rows: DataFrame, width: int, marker: str | None = TOTAL_MARKE
     return rows.withColumn("reject_reason", reason)
 
 
+def quarantine_bad_files(rows: DataFrame, reason_col: str = "reject_reason"
+                         ) -> tuple[DataFrame, DataFrame]:
+    """(rows of accepted files, one row per rejected file landing with its reason)."""
+    good = rows.filter(F.col(reason_col).isNull())
+    rejects = (rows.filter(F.col(reason_col).isNotNull())
+               .groupBy(FILE, LANDED).agg(F.count(F.lit(1)).alias("rows"),
+                                          F.first(reason_col).alias("reason")))
+    return good, rejects
+
+
+def tag_source(rows: DataFrame, file_col: str = FILE) -> DataFrame:
+    """Add the file's series folder, period, year and first-of-month date."""
+    from macrotrade.functions.dates import (
+        folder_name, month_start_from_period, period_from_filename,
+    )
+    period = period_from_filename(file_col)
+    return rows.withColumns({
+        "series": folder_name(file_col),
+        "period": period,
+        "year": F.when(period != "unknown", F.substring(period, 1, 4).cast("int")),
+        "date": month_start_from_period(period),
+    })
+
+
+def unpivot_months(wide: DataFrame, id_col: str, drop: tuple[str, ...] = (ANNUAL_COLUMN_UA,),
+                   name_col: str = "month_ua", value_col: str = "value") -> DataFrame:
+    """A wide table (one column per month) to one row per id and month; nulls are kept.
+
+    Columns named in ``drop`` (the annual total) are left out first.
+    """
+    kept = wide.drop(*[c for c in drop if c in wide.columns])
+    months = [c for c in kept.columns if c != id_col]
+    return kept.unpivot([id_col], months, name_col, value_col)
+
+
 def name_by_position(rows: DataFrame, names: list[str | None], cells_col: str = CELLS) -> DataFrame:
     """Name cells by position; ``None`` in ``names`` skips that cell."""
     picked = [F.get(F.col(cells_col), i).alias(n) for i, n in enumerate(names) if n]
@@ -98,7 +136,7 @@ def mark_detail_rows(label: Column | str) -> Column:
 
 
 def fill_section_header(rows: DataFrame, label_col: str, out_col: str,
-                        file_cols=(FILE, LANDED), header_gets_null: bool = True) -> DataFrame:
+                        file_cols=(FILE, LANDED)) -> DataFrame:
     """Carry the latest section header down onto the detail rows below it.
 
     A non-null label whose first non-space character is not a digit opens a

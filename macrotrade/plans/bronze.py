@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrotrade.functions.dates import (
@@ -18,7 +18,7 @@ from macrotrade.functions.dates import (
 from macrotrade.functions.text import blank_to_null, coerce_numeric, parse_decimal_comma
 from macrotrade.operators.sheets import (
     CELLS, FILE, LANDED, ROW, fill_section_header, latest_landing, mark_detail_rows,
-    promote_header, sheet_verdicts, unpivot_cells,
+    promote_header, quarantine_bad_files, sheet_verdicts, unpivot_cells,
 )
 from macrotrade.operators.timeseries import asof_join
 from macrotrade.sources.html import extract_html_table
@@ -99,10 +99,8 @@ def trade_raw_load(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_from_verdicts(verdicts: DataFrame) -> DataFrame:
     """One row per rejected workbook landing with its reason and row count."""
-    return (verdicts.groupBy(FILE, LANDED)
-            .agg(F.count(F.lit(1)).alias("rows"), F.first("reject_reason").alias("reason"))
-            .filter(F.col("reason").isNotNull())
-            .select(FILE, LANDED, "rows", "reason"))
+    _, rejects = quarantine_bad_files(verdicts)
+    return rejects.select(FILE, LANDED, "rows", "reason")
 
 
 def sheet_file_quarantine_from_rows(sheet_rows: DataFrame) -> DataFrame:
@@ -290,6 +288,3 @@ def dict_file_quarantine_from_rows(dict_rows: DataFrame) -> DataFrame:
 
 def dict_file_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return dict_file_quarantine_from_rows(landed(spark, root, "dict_sheet_rows"))
-
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("dt", "F", "Window")]

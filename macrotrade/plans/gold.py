@@ -22,6 +22,32 @@ TRADE_PRODUCT_LOCATION_COLUMNS = [
 ]
 
 
+def attach_monthly_rate(facts: DataFrame, fx_monthly: DataFrame, currency: str = "USD",
+                        date_col: str = "date") -> DataFrame:
+    """Left join of one currency's monthly median and ratio on the first of the month.
+
+    The currency is selected before the join, so months without a rate keep
+    their rows with nulls. Amounts are not converted.
+    """
+    rate = (select_series(fx_monthly, "currency_code", currency)
+            .select(F.col("month_date").alias(date_col), "median_rate_to_uah",
+                    "median_rate_change_ratio"))
+    return join_dimension(facts, rate, date_col, "left")
+
+
+def lookup_subgroup(facts: DataFrame, subgroups: DataFrame) -> DataFrame:
+    """Left join of subgroup English name and group id on (product_id, year); codes with
+    several subgroups fan out."""
+    sub = subgroups.select("product_id", "year", "subgroup_eng", "id_group")
+    return join_dimension(facts, sub, ["product_id", "year"], "left")
+
+
+def lookup_group(facts: DataFrame, groups: DataFrame) -> DataFrame:
+    """Left join of the group name on (id_group, year); null when the subgroup missed."""
+    return join_dimension(facts, groups.select("id_group", "year", "group_name"),
+                          ["id_group", "year"], "left")
+
+
 def trade_summary_from(country_monthly: DataFrame, spellings: DataFrame, countries: DataFrame,
                        fx_monthly: DataFrame, sort: bool = True) -> DataFrame:
     """Country-month trade with the canonical country and the monthly USD rate.
@@ -33,10 +59,7 @@ def trade_summary_from(country_monthly: DataFrame, spellings: DataFrame, countri
     """
     facts = exclude_labels(country_monthly, "country", MART_EXCLUDED_LABELS)
     facts = resolve_alias(facts, "country", spellings, countries)
-    usd = (select_series(fx_monthly, "currency_code", "USD")
-           .select(F.col("month_date").alias("date"), "median_rate_to_uah",
-                   "median_rate_change_ratio"))
-    facts = join_dimension(facts, usd, "date", "left")
+    facts = attach_monthly_rate(facts, fx_monthly, "USD")
     out = facts.select(*TRADE_SUMMARY_COLUMNS)
     return sort_rows(out, ["country", "date"]) if sort else out
 
@@ -67,10 +90,7 @@ def trade_product_location_from(product_monthly: DataFrame, subgroups: DataFrame
     Misses keep nulls.
     """
     facts = exclude_labels(product_monthly, "group_label", MART_EXCLUDED_LABELS)
-    sub = subgroups.select("product_id", "year", "subgroup_eng", "id_group")
-    facts = join_dimension(facts, sub, ["product_id", "year"], "left")
-    grp = groups.select("id_group", "year", "group_name")
-    facts = join_dimension(facts, grp, ["id_group", "year"], "left")
+    facts = lookup_group(lookup_subgroup(facts, subgroups), groups)
     facts = resolve_alias(facts, "group_label", spellings, countries)
     return facts.select(*TRADE_PRODUCT_LOCATION_COLUMNS)
 

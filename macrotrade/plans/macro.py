@@ -144,6 +144,29 @@ def month_end_policy_rate(pages: DataFrame, start=PANEL_START, end=PANEL_END) ->
     return rated.select("month_date", F.col("rate_pct").alias("policy_rate_pct"))
 
 
+def policy_rate_monthly_average_from(pages: DataFrame, start=CALENDAR_START,
+                                     end=CALENDAR_END) -> DataFrame:
+    """Day-weighted average policy rate per month, with the days it covers.
+
+    Every day of the calendar takes the change in force on it (all usable
+    changes of the latest page, ties to the row listed last); days before the
+    first change are left out, so ``days`` shows how much of the month is covered.
+    """
+    spark = pages.sparkSession
+    changes = bronze.policy_rate_changes_from_table(
+        extract_html_table(bronze.latest_page(pages, "/policy-rate/")))
+    changes = changes.filter(F.col("start").isNotNull() & F.col("rate_pct").isNotNull())
+    days = asof_join(date_spine(spark, start, end), changes.select("start", ROW, "rate_pct"),
+                     on="date", right_on="start", tiebreak=[ROW], how="inner")
+    return (days.groupBy(F.trunc("date", "month").alias("month_date"))
+            .agg(F.avg("rate_pct").alias("avg_rate_pct"), F.count(F.lit(1)).alias("days"),
+                 F.min("rate_pct").alias("min_rate_pct"), F.max("rate_pct").alias("max_rate_pct")))
+
+
+def policy_rate_monthly_average(spark: SparkSession, root: str) -> DataFrame:
+    return policy_rate_monthly_average_from(landed(spark, root, "table_pages"))
+
+
 # ------------------------------------------------------------------ price index
 
 def inflation_annual_from_pages(pages: DataFrame) -> DataFrame:
@@ -318,6 +341,3 @@ def indicator_correlations_from(panel: DataFrame, cols=PANEL_INDICATORS) -> Data
 
 def indicator_correlations(spark: SparkSession, root: str) -> DataFrame:
     return indicator_correlations_from(macro_panel(spark, root))
-
-
-__all__ = [n for n in dir() if not n.startswith("_")]

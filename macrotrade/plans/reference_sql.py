@@ -765,6 +765,14 @@ SELECT first_valid AS start_date,
        rate_pct, change_pct
 FROM valid a"""
 
+POLICY_RATE_MONTHLY_AVERAGE_SQL = "WITH " + POLICY_CHANGES_CTE + """,
+days AS (SELECT CAST(d AS DATE) AS date
+         FROM range(DATE '2023-01-01', DATE '2026-01-01', INTERVAL 1 DAY) t(d)),
+rated AS (SELECT d.date, u.rate_pct FROM days d ASOF JOIN usable_changes u ON d.date >= u.start)
+SELECT CAST(date_trunc('month', date) AS DATE) AS month_date, avg(rate_pct) AS avg_rate_pct,
+       count(*) AS days, min(rate_pct) AS min_rate_pct, max(rate_pct) AS max_rate_pct
+FROM rated GROUP BY 1"""
+
 _INDICATORS = ["export_value", "import_value", "usd_median", "eur_median", "inflation",
                "policy_rate_pct"]
 
@@ -900,4 +908,5 @@ REFERENCE_SQL = {
     "indicator_correlations": INDICATOR_CORRELATIONS_SQL,
     "real_policy_rate": REAL_POLICY_RATE_SQL,
     "real_trade_values": REAL_TRADE_VALUES_SQL,
+    "policy_rate_monthly_average": POLICY_RATE_MONTHLY_AVERAGE_SQL,
 }

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macrotrade.functions.dates import format_period
 from macrotrade.functions.text import normalize_label, product_code, strip_unicode
 from macrotrade.operators.relational import MISC_SECTION, assign_surrogate_ids, join_dimension
 from macrotrade.operators.sheets import split_hierarchy
 from macrotrade.operators.timeseries import change_ratio, decumulate, monthly_median
 from macrotrade.plans import bronze
-from macrotrade.sources.tables import landed
 
 RUNTOTALS = {
     "export_value_th_dol_usa": "export_value_th_dol_usa_runtotal",
@@ -40,8 +40,8 @@ def fx_monthly_from_daily(fx_daily: DataFrame) -> DataFrame:
                      out_col="median_rate_change_ratio")
     return m.select(
         "currency_code", "currency_name", "month_date",
-        F.date_format("month_date", "yyyy-MM-dd").alias("mon_01date"),
-        F.date_format("month_date", "yyyy-MM").alias("period"),
+        format_period("month_date", "day").alias("mon_01date"),
+        format_period("month_date", "month").alias("period"),
         "median_rate_to_uah", "median_rate_change_ratio")
 
 
@@ -132,9 +132,14 @@ def product_subgroups_from_raw(dict_raw: DataFrame, groups: DataFrame) -> DataFr
         "group_name", normalize_label("name_complex").alias("subgroup"),
         F.trim("name_complex_eng").alias("subgroup_eng"),
         product_code("name_complex").alias("product_id"), "year").distinct()
-    linked = join_dimension(rows, groups.select("group_name", "year", "id_group"),
-                            ["group_name", "year"], "inner")
-    return linked.select("subgroup", "subgroup_eng", "product_id", "id_group", "year")
+    return attach_group_id(rows, groups).select("subgroup", "subgroup_eng", "product_id",
+                                                "id_group", "year")
+
+
+def attach_group_id(subgroups: DataFrame, groups: DataFrame) -> DataFrame:
+    """Inner join of the group id on (group_name, year); unmatched subgroups drop."""
+    return join_dimension(subgroups, groups.select("group_name", "year", "id_group"),
+                          ["group_name", "year"], "inner")
 
 
 def product_subgroups_build(spark: SparkSession, root: str) -> DataFrame:

@@ -6,16 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macrotrade.functions.text import strip_unicode
-from macrotrade.operators.relational import MART_EXCLUDED_LABELS, join_dimension
+from macrotrade.operators.relational import join_dimension
 from macrotrade.plans import bronze, gold, silver
 from macrotrade.sources.tables import landed
 
 
-def _sum_or_null(c: str) -> F.Column:
-    """Sum ignoring nulls; null when every value is null (SQL ``SUM``)."""
-    return F.sum(c)
-
-
 # ------------------------------------------------------------------ per country and month
 
 def trade_balance_from_summary(summary: DataFrame) -> DataFrame:
@@ -26,8 +21,8 @@ def trade_balance_from_summary(summary: DataFrame) -> DataFrame:
     than any other key.
     """
     out = summary.groupBy("country_id", "date").agg(
-        _sum_or_null("export_value_month").alias("export_value"),
-        _sum_or_null("import_value_month").alias("import_value"),
+        F.sum("export_value_month").alias("export_value"),
+        F.sum("import_value_month").alias("import_value"),
         F.count_distinct("series").alias("series_count"))
     return out.select("country_id", "date", "export_value", "import_value",
                       (F.col("export_value") - F.col("import_value")).alias("balance"),
@@ -232,6 +227,3 @@ def approx_distinct_from_product_monthly(product_monthly: DataFrame,
 
 def approx_distinct_products(spark: SparkSession, root: str) -> DataFrame:
     return approx_distinct_from_product_monthly(silver.trade_product_monthly_build(spark, root))
-
-
-__all__ = [n for n in dir() if not n.startswith("_")]

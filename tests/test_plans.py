@@ -2,7 +2,6 @@
 
 import re
 
-import pytest
 from pyspark.sql import functions as F
 
 from macrotrade.plans import bronze, gold, macro, silver, trade_reports
