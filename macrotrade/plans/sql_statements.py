@@ -1,8 +1,8 @@
-"""Reference SQL for the builds, written independently for DuckDB.
+"""Plain-SQL statements of the queries, for DuckDB.
 
 Each constant states what one query returns, over the landed tables
 registered as views under their own names. The test suite runs them on DuckDB
-and compares the results with the Spark plans; they are a second, plain-SQL
+and compares the results with the Spark plans: a second, independent
 statement of the same rules, not the implementation.
 """
 
@@ -302,6 +302,23 @@ ranked AS (
 SELECT r.year, CAST(r.rnk AS INTEGER) AS rank, r.country_id, c.name_en, r.export_value
 FROM ranked r LEFT JOIN country_list c USING (country_id) WHERE r.rnk <= 10"""
 
+TRADE_PARTNER_RANK_CHANGES_SQL = "WITH " + TRADE_SUMMARY_CTE + """,
+per AS (
+  SELECT year, country_id, sum(export_value_month) AS export_value
+  FROM trade_summary WHERE country_id IS NOT NULL GROUP BY year, country_id
+  HAVING sum(export_value_month) IS NOT NULL
+),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY year ORDER BY export_value DESC, country_id)
+                 AS INTEGER) AS rank
+  FROM per
+)
+SELECT r.year, r.country_id, c.name_en, r.rank, p.rank AS prev_rank, p.rank - r.rank AS rank_change,
+       r.export_value, p.export_value AS prev_export
+FROM ranked r
+LEFT JOIN ranked p ON p.country_id = r.country_id AND p.year = r.year - 1
+LEFT JOIN country_list c ON c.country_id = r.country_id"""
+
 YOY_TRADE_GROWTH_SQL = "WITH " + TRADE_BALANCE_CTE + """,
 cur AS (SELECT * FROM trade_balance WHERE country_id IS NOT NULL)
 SELECT c.country_id, c.date, c.export_value, p.export_value AS prev_export,
@@ -857,7 +874,7 @@ SELECT m.month_date, u.export_uah, u.import_uah, l.price_level,
 FROM months m LEFT JOIN uah u USING (month_date) LEFT JOIN levels l USING (month_date)"""
 
 # name -> SQL for every query stated here.
-REFERENCE_SQL = {
+SQL_STATEMENTS = {
     "trade_raw_load": TRADE_RAW_SQL,
     "sheet_file_quarantine": SHEET_FILE_QUARANTINE_SQL,
     "trade_value_rejects": TRADE_VALUE_REJECTS_SQL,
@@ -909,4 +926,5 @@ REFERENCE_SQL = {
     "real_policy_rate": REAL_POLICY_RATE_SQL,
     "real_trade_values": REAL_TRADE_VALUES_SQL,
     "policy_rate_monthly_average": POLICY_RATE_MONTHLY_AVERAGE_SQL,
+    "trade_partner_rank_changes": TRADE_PARTNER_RANK_CHANGES_SQL,
 }

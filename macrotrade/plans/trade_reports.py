@@ -20,10 +20,13 @@ def trade_balance_from_summary(summary: DataFrame) -> DataFrame:
     aggregation runs before the shuffle, so a dominant partner costs no more
     than any other key.
     """
-    out = summary.groupBy("country_id", "date").agg(
-        F.sum("export_value_month").alias("export_value"),
-        F.sum("import_value_month").alias("import_value"),
-        F.count_distinct("series").alias("series_count"))
+    # Series first, then country-month: the distinct series count becomes a plain
+    # count of the first level's rows, with no row expansion for a distinct aggregate.
+    per_series = summary.groupBy("country_id", "date", "series").agg(
+        F.sum("export_value_month").alias("e"), F.sum("import_value_month").alias("i"))
+    out = per_series.groupBy("country_id", "date").agg(
+        F.sum("e").alias("export_value"), F.sum("i").alias("import_value"),
+        F.count("series").alias("series_count"))
     return out.select("country_id", "date", "export_value", "import_value",
                       (F.col("export_value") - F.col("import_value")).alias("balance"),
                       "series_count")
@@ -67,6 +70,32 @@ def top_export_partners(spark: SparkSession, root: str) -> DataFrame:
                                     landed(spark, root, "country_list"))
 
 
+def partner_rank_changes_from(summary: DataFrame, countries: DataFrame) -> DataFrame:
+    """Every partner's export rank per year and its move against the previous year.
+
+    Ranks follow ``top_export_partners`` (export value descending, ties by
+    country id). ``rank_change`` is previous rank minus rank, so a positive
+    value is a move up; null for a partner absent the year before.
+    """
+    per = (summary.filter(F.col("country_id").isNotNull())
+           .groupBy("year", "country_id").agg(F.sum("export_value_month").alias("export_value"))
+           .filter(F.col("export_value").isNotNull()))
+    w = Window.partitionBy("year").orderBy(F.col("export_value").desc(), F.col("country_id"))
+    ranked = per.withColumn("rank", F.row_number().over(w).cast("int"))
+    prev = ranked.select("country_id", (F.col("year") + 1).alias("year"),
+                         F.col("rank").alias("prev_rank"), F.col("export_value").alias("prev_export"))
+    out = ranked.join(prev, ["country_id", "year"], "left")
+    out = join_dimension(out, countries.select("country_id", "name_en"), "country_id", "left")
+    return out.select("year", "country_id", "name_en", "rank", "prev_rank",
+                      (F.col("prev_rank") - F.col("rank")).alias("rank_change"),
+                      "export_value", "prev_export")
+
+
+def trade_partner_rank_changes(spark: SparkSession, root: str) -> DataFrame:
+    return partner_rank_changes_from(gold.trade_summary_build_unsorted(spark, root),
+                                     landed(spark, root, "country_list"))
+
+
 def yoy_from_balance(balance: DataFrame) -> DataFrame:
     """Year-over-year growth of each country's monthly exports and imports."""
     cur = balance.filter(F.col("country_id").isNotNull())

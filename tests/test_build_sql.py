@@ -3,7 +3,7 @@
 import pytest
 
 from macrotrade.plans import bronze, gold, silver
-from macrotrade.plans.reference_sql import REFERENCE_SQL
+from macrotrade.plans.sql_statements import SQL_STATEMENTS
 from tests.helpers import assert_same_rows, duck, rows_of_spark
 
 PLANS = {
@@ -24,14 +24,14 @@ PLANS = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(PLANS))
-def test_plan_matches_reference_sql(spark, name, scale):
+def test_plan_matches_sql_statements(spark, name, scale):
     import os
     root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     if not os.path.exists(os.path.join(root, "trade_sheet_rows.parquet")):
         root = os.path.join(os.environ["TEST_DATA_DIR"], "..", scale)
     df = PLANS[name](spark, root)
     con = duck(root)
-    rel = con.sql(REFERENCE_SQL[name])
+    rel = con.sql(SQL_STATEMENTS[name])
     expected = rel.fetchall()
     assert list(rel.columns) == df.columns, name
     assert_same_rows(rows_of_spark(df), expected, label=name)

@@ -200,3 +200,46 @@ def test_audited_write_logs_failures(spark, tmp_path):
     rows = {r.etl_date: (r.status, r.records_loaded, r.message)
             for r in spark.read.parquet(log).collect()}
     assert rows[D(2025, 1, 2)] == ("ERROR", 0, "disk full")
+
+
+def test_workbook_links(spark):
+    from macrotrade.plans import operations
+    html = ("<a href='t_01_2025.xlsx'>a</a><a href=\"../s2/t_02_25.xls\">b</a>"
+            "<a href='https://files.example.net/x/t_03_2025.xlsx'>c</a>"
+            "<a href='T_04_2025.XLSX'>upper</a><a href='t_05_2025.xlsx?x=1'>query</a>"
+            "<a href='t_01_2025.xlsx'>again</a><a href='a&amp;b.xlsx'>entity</a>"
+            "<a href='metod.pdf'>pdf</a><a>no href</a>")
+    pages = spark.createDataFrame([(7, "https://stat.example.org/y/s1/arh.htm", TS, html)],
+                                  schemas.LINK_PAGES)
+    got = sorted((r.link, r.file_name) for r in operations.workbook_links_from(pages).collect())
+    assert got == sorted([
+        ("https://stat.example.org/y/s1/t_01_2025.xlsx", "t_01_2025.xlsx"),
+        ("https://stat.example.org/y/s2/t_02_25.xls", "t_02_25.xls"),
+        ("https://files.example.net/x/t_03_2025.xlsx", "t_03_2025.xlsx"),
+        ("https://stat.example.org/y/s1/a&b.xlsx", "a&b.xlsx"),
+    ])
+
+
+def test_html_table_cells_first_table_only(spark):
+    from macrotrade.sources.html import extract_html_table
+    html = ("<p>x</p><table><tr><th> A </th><th>B&amp;C</th></tr>"
+            "<tr><td><b>1</b>,5</td><td></td></tr></table><table><tr><td>2nd</td></tr></table>")
+    pages = spark.createDataFrame([(1, "u", TS, html), (2, "v", TS, "<p>none</p>")],
+                                  schemas.TABLE_PAGES)
+    got = [(r.page_id, r.row_idx, list(r.cells))
+           for r in extract_html_table(pages).orderBy("page_id", "row_idx").collect()]
+    assert got == [(1, 0, ["A", "B&C"]), (1, 1, ["1,5", ""])]
+
+
+def test_model_checks_counts(spark):
+    from macrotrade.operators.checks import TableChecks, run_checks
+    t = spark.createDataFrame([(1, None, "a"), (1, 2, None), (None, 3, "c")],
+                              "k int, x int, y string")
+    parent = spark.createDataFrame([(2,)], "x int")
+    got = {(r.table_name, r.check, r.columns): r.failures for r in run_checks(
+        spark, {"t": t, "p": parent},
+        [TableChecks("t", not_null=["k", "x", "y"], unique=[["k"]],
+                     relationships=[("x", "p", "x")])]).collect()}
+    assert got == {("t", "not_null", "k"): 1, ("t", "not_null", "x"): 1,
+                   ("t", "not_null", "y"): 1, ("t", "unique", "k"): 1,
+                   ("t", "relationship", "x"): 1}
