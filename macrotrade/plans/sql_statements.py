@@ -873,6 +873,22 @@ SELECT m.month_date, u.export_uah, u.import_uah, l.price_level,
        u.export_uah / l.price_level AS real_export, u.import_uah / l.price_level AS real_import
 FROM months m LEFT JOIN uah u USING (month_date) LEFT JOIN levels l USING (month_date)"""
 
+# Replays, restarts, incremental maintenance and streams end with the tables of
+# a single full build, so their statements are the full-build statements.
+_RAW_SUBSET = ("series, source_file, row_idx, name_complex, export_value_th_dol_usa, "
+               "import_value_th_dol_usa, period, year, group_label, product_name")
+TRADE_RAW_SUBSET_SQL = "WITH " + TRADE_RAW_CTE + f"\nSELECT {_RAW_SUBSET} FROM trade_raw"
+TRADE_PRODUCT_LOCATION_SUBSET_SQL = "WITH " + TRADE_PRODUCT_LOCATION_CTE + """
+SELECT series, group_label, product_name, product_id, year, period, export_value_month,
+       import_value_month, country_id, id_group
+FROM trade_product_location"""
+
+COUNTRY_SEED_LOAD_SQL = """
+SELECT country_id, nullif(alpha2, '') AS alpha2, nullif(alpha3, '') AS alpha3,
+       nullif(name_short, '') AS name_short, nullif(name_official, '') AS name_official,
+       nullif(name_en, '') AS name_en, nullif(name_for_stg, '') AS name_for_stg
+FROM country_list"""
+
 # name -> SQL for every query stated here.
 SQL_STATEMENTS = {
     "trade_raw_load": TRADE_RAW_SQL,
@@ -927,4 +943,13 @@ SQL_STATEMENTS = {
     "real_trade_values": REAL_TRADE_VALUES_SQL,
     "policy_rate_monthly_average": POLICY_RATE_MONTHLY_AVERAGE_SQL,
     "trade_partner_rank_changes": TRADE_PARTNER_RANK_CHANGES_SQL,
+    "fx_daily_replay": FX_DAILY_SQL,
+    "rate_feed_stream": FX_DAILY_SQL,
+    "fx_monthly_incremental": FX_MONTHLY_SQL,
+    "product_dict_year_rollover": PRODUCT_GROUPS_SQL,
+    "trade_raw_restart": TRADE_RAW_SUBSET_SQL,
+    "trade_sheet_stream": TRADE_RAW_SUBSET_SQL,
+    "trade_product_location_incremental": TRADE_PRODUCT_LOCATION_SUBSET_SQL,
+    "load_log_stream_health": LOAD_HEALTH_SQL,
+    "country_seed_load": COUNTRY_SEED_LOAD_SQL,
 }

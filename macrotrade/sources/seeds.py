@@ -27,7 +27,9 @@ def write_seed_csv(df: DataFrame, location: str) -> None:
     first = df.columns[0]
     out = df.withColumnRenamed(first, BOM + first)
     (out.write.mode("overwrite").options(**CSV_OPTIONS).option("lineSep", "\r\n")
-     .option("emptyValue", "").option("nullValue", "").csv(location))
+     .option("emptyValue", "").option("nullValue", "")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .csv(location))
 
 
 def read_seed_csv(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
@@ -38,7 +40,9 @@ def read_seed_csv(spark: SparkSession, location: str, schema: T.StructType) -> D
     fields read as null while a text such as 'NA' stays a value.
     """
     df = (spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true")
-          .option("nullValue", "").option("enforceSchema", "true").csv(location))
+          .option("nullValue", "").option("enforceSchema", "true")
+          .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+          .csv(location))
     strings = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
     return df.withColumns({c: F.when(F.col(c) != "", F.col(c)) for c in strings})
 
