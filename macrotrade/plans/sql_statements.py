@@ -889,6 +889,96 @@ SELECT country_id, nullif(alpha2, '') AS alpha2, nullif(alpha3, '') AS alpha3,
        nullif(name_en, '') AS name_en, nullif(name_for_stg, '') AS name_for_stg
 FROM country_list"""
 
+def _drop_dot_segments(expr: str, depth: int = 6) -> str:
+    """Remove './' and 'segment/../' pairs from a path, ``depth`` levels deep."""
+    out = f"regexp_replace({expr}, '/\\./', '/', 'g')"
+    for _ in range(depth):
+        out = f"regexp_replace({out}, '/[^/]+/\\.\\./', '/')"
+    return out
+
+
+_HREF_DQ = "regexp_extract(tag, '(?i)\\shref\\s*=\\s*\"([^\"]*)\"', 1)"
+_HREF_SQ = "regexp_extract(tag, '(?i)\\shref\\s*=\\s*''([^'']*)''', 1)"
+_HREF_BARE = "regexp_extract(tag, '(?i)\\shref\\s*=\\s*([^\\s\"''>]+)', 1)"
+_BASE_DIR = ("regexp_extract(regexp_extract(url, '^[^:]+://[^/]+(/.*)?$', 1), '^(.*/)', 1) "
+             "|| href")
+
+WORKBOOK_LINKS_SQL = f"""
+WITH anchors AS (
+  SELECT page_id, url, unnest(regexp_extract_all(html, '(?i)<a\\s[^>]*>', 0)) AS tag
+  FROM link_pages
+),
+hrefs AS (
+  SELECT page_id, url,
+         CASE WHEN regexp_matches(tag, '(?i)\\shref\\s*=\\s*"') THEN {_HREF_DQ}
+              WHEN regexp_matches(tag, '(?i)\\shref\\s*=\\s*''') THEN {_HREF_SQ}
+              WHEN regexp_matches(tag, '(?i)\\shref\\s*=') THEN {_HREF_BARE} END AS href
+  FROM anchors
+),
+kept AS (
+  SELECT page_id, url, href FROM hrefs
+  WHERE href IS NOT NULL AND (suffix(href, '.xls') OR suffix(href, '.xlsx'))
+),
+resolved AS (
+  SELECT page_id,
+         CASE WHEN regexp_matches(href, '^[A-Za-z][A-Za-z0-9+.-]*:') THEN href
+              WHEN starts_with(href, '//')
+                THEN regexp_extract(url, '^([A-Za-z][A-Za-z0-9+.-]*:)', 1) || href
+              WHEN starts_with(href, '/') THEN regexp_extract(url, '^([^:]+://[^/]+)', 1) || href
+              ELSE regexp_extract(url, '^([^:]+://[^/]+)', 1) || {_drop_dot_segments(_BASE_DIR)}
+         END AS link
+  FROM kept
+)
+SELECT DISTINCT page_id, link, regexp_extract(link, '([^/]*)$', 1) AS file_name FROM resolved"""
+
+# The declared checks, written out per table: not-null columns and unique keys,
+# plus the subgroup-to-group relationship below.
+_CHECKS = [
+    ("countries", "country_list", ["country_id", "alpha2", "alpha3"], [["country_id"]]),
+    ("country_aliases", "country_spellings", ["id_cnt", "country_id"], [["id_cnt"]]),
+    ("fx_monthly", FX_MONTHLY_SQL,
+     ["currency_code", "month_date", "period", "median_rate_to_uah"],
+     [["currency_code", "month_date"]]),
+    ("trade_country_monthly", TRADE_COUNTRY_MONTHLY_SQL, ["country", "year", "period", "date"],
+     []),
+    ("trade_product_monthly", TRADE_PRODUCT_MONTHLY_SQL,
+     ["group_label", "product_name", "product_id", "year", "period", "date"], []),
+    ("product_groups", PRODUCT_GROUPS_SQL, ["group_name", "year", "id_group"], [["id_group"]]),
+    ("product_subgroups", PRODUCT_SUBGROUPS_SQL,
+     ["subgroup", "subgroup_eng", "product_id", "id_group"], [["product_id", "year"]]),
+    ("trade_summary", TRADE_SUMMARY_SQL,
+     ["country", "year", "period", "date", "name_en", "country_id", "median_rate_to_uah"], []),
+    ("trade_product_location", TRADE_PRODUCT_LOCATION_SQL,
+     ["group_label", "product_name", "product_id", "group_name", "year", "period", "date",
+      "name_en", "country_id"], []),
+]
+
+
+def _model_checks_sql() -> str:
+    source = {t: (src if " " not in src else f"({src})") for t, src, _, _ in _CHECKS}
+    parts = []
+    for table, _, not_null, uniques in _CHECKS:
+        body = source[table]
+        counts = ", ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS {c}" for c in not_null)
+        stacked = " UNION ALL ".join(
+            f"SELECT '{table}' AS table_name, 'not_null' AS \"check\", '{c}' AS columns, "
+            f"{c} AS failures FROM n" for c in not_null)
+        parts.append(f"(WITH n AS (SELECT {counts} FROM {body} t) {stacked})")
+        for cols in uniques:
+            keys = ", ".join(cols)
+            present = " AND ".join(f"{c} IS NOT NULL" for c in cols)
+            parts.append(f"SELECT '{table}', 'unique', '{','.join(cols)}', count(*) FROM "
+                         f"(SELECT {keys} FROM {body} t WHERE {present} GROUP BY {keys} "
+                         f"HAVING count(*) > 1) u")
+    parts.append("SELECT 'product_subgroups', 'relationship', 'id_group', count(*) FROM "
+                 f"{source['product_subgroups']} c WHERE c.id_group IS NOT NULL AND c.id_group "
+                 f"NOT IN (SELECT id_group FROM {source['product_groups']} p "
+                 "WHERE id_group IS NOT NULL)")
+    return "\nUNION ALL\n".join(parts)
+
+
+MODEL_CHECKS_SUMMARY_SQL = _model_checks_sql()
+
 # name -> SQL for every query stated here.
 SQL_STATEMENTS = {
     "trade_raw_load": TRADE_RAW_SQL,
@@ -952,4 +1042,6 @@ SQL_STATEMENTS = {
     "trade_product_location_incremental": TRADE_PRODUCT_LOCATION_SUBSET_SQL,
     "load_log_stream_health": LOAD_HEALTH_SQL,
     "country_seed_load": COUNTRY_SEED_LOAD_SQL,
+    "workbook_links": WORKBOOK_LINKS_SQL,
+    "model_checks_summary": MODEL_CHECKS_SUMMARY_SQL,
 }
