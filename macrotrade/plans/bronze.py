@@ -31,10 +31,6 @@ TRADE_VALUE_COLUMNS = [
     "export_percent_of_total_volume", "import_value_th_dol_usa",
     "import_percent_to_period_of_prev_year", "import_percent_of_total_volume",
 ]
-TRADE_RAW_COLUMNS = [
-    "series", "source_file", "row_idx", "name_complex", *TRADE_VALUE_COLUMNS,
-    "period", "year", "date", "group_label", "product_name",
-]
 
 
 # ------------------------------------------------------------------ trade sheets

@@ -22,9 +22,6 @@ LAYERS = {
     "policy_rate_rejects": "rejects", "dict_file_rejects": "rejects",
 }
 
-# Partition column of the tables that are replaced slice by slice.
-PARTITIONS = {"trade_raw": "year", "product_dict_raw": "year", "fx_daily": "date"}
-
 
 @dataclass
 class Warehouse:

@@ -72,3 +72,10 @@ def test_nightly_build_equals_direct_builds(spark, root_smoke):
         _same(spark, wh, name, want)
     sources = {r.source_name for r in log.collect()}
     assert {"seed_countries", "seed_country_aliases", "model_trade_summary"} <= sources
+
+
+def test_year_filter_prunes_trade_partitions(spark, root_smoke, wh):
+    jobs.load_trade_raw(spark, bronze.landed(spark, root_smoke, "trade_sheet_rows"), wh, None, RUN)
+    df = silver.trade_country_monthly_from_raw(spark.read.parquet(wh.path("trade_raw")), 2024)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
