@@ -98,9 +98,22 @@ def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*cols).distinct()
 
 
-def sort_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Ascending with nulls last; a range-partitioned distributed sort."""
-    return df.orderBy(*[F.col(c).asc_nulls_last() for c in cols])
+def sort_rows(df: DataFrame, cols: Sequence[str], collation: str | None = None) -> DataFrame:
+    """Ascending with nulls last; a range-partitioned distributed sort.
+
+    Text sorts in binary (code point) order by default, which puts Є, І and Ї
+    before А. ``collation='uk'`` sorts text columns by the Ukrainian alphabet
+    (an ICU collation) instead.
+    """
+    types = dict(df.dtypes)
+
+    def key(c: str):
+        col = F.col(c)
+        if collation and types.get(c) == "string":
+            col = F.collate(col, collation)
+        return col.asc_nulls_last()
+
+    return df.orderBy(*[key(c) for c in cols])
 
 
 def assign_surrogate_ids(df: DataFrame, order: Sequence[str], out_col: str = "id",

@@ -49,19 +49,22 @@ def lookup_group(facts: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def trade_summary_from(country_monthly: DataFrame, spellings: DataFrame, countries: DataFrame,
-                       fx_monthly: DataFrame, sort: bool = True) -> DataFrame:
+                       fx_monthly: DataFrame, sort: bool = True,
+                       collation: str | None = None) -> DataFrame:
     """Country-month trade with the canonical country and the monthly USD rate.
 
     The total row and two unmapped labels are left out (compared trimmed).
     The country resolves through its exact spelling; the USD median and ratio
     attach on the first of the month. Unmatched rows keep nulls; a repeated
     spelling or a renamed currency fans rows out. Amounts are not converted.
+    Rows are ordered by country then date (nulls last), in binary text order
+    unless a ``collation`` such as 'uk' is given.
     """
     facts = exclude_labels(country_monthly, "country", MART_EXCLUDED_LABELS)
     facts = resolve_alias(facts, "country", spellings, countries)
     facts = attach_monthly_rate(facts, fx_monthly, "USD")
     out = facts.select(*TRADE_SUMMARY_COLUMNS)
-    return sort_rows(out, ["country", "date"]) if sort else out
+    return sort_rows(out, ["country", "date"], collation) if sort else out
 
 
 def trade_summary_build(spark: SparkSession, root: str) -> DataFrame:

@@ -79,3 +79,20 @@ def test_year_filter_prunes_trade_partitions(spark, root_smoke, wh):
     df = silver.trade_country_monthly_from_raw(spark.read.parquet(wh.path("trade_raw")), 2024)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
+
+
+def test_rediscovered_workbooks_select_the_rows(spark):
+    from macrotrade import schemas
+    ts = dt.datetime(2025, 3, 1)
+    html = ("<a href='t_01_2025.xlsx'>a</a><a href='T_02_2025.XLSX'>upper</a>"
+            "<a href='../s2/t_03_2025.xls'>other series</a>")
+    pages = spark.createDataFrame(
+        [(1, "https://stat.example.org/operativ2025/s1/arh_2025.htm", ts, html),
+         (2, "https://stat.example.org/operativ2024/s1/arh_2024.htm", ts,
+          "<a href='t_04_2024.xlsx'>old</a>")], schemas.LINK_PAGES)
+    rows = spark.createDataFrame(
+        [(f, ts, 0, ["x"]) for f in ["s1/t_01_2025.xlsx", "s1/T_02_2025.XLSX", "s2/t_03_2025.xls",
+                                     "s1/t_04_2024.xlsx", "s1/t_05_2025.xlsx"]],
+        schemas.TRADE_SHEET_ROWS)
+    got = {r.source_file for r in jobs.linked_sheet_rows(rows, pages, 2025).collect()}
+    assert got == {"s1/t_01_2025.xlsx", "s2/t_03_2025.xls"}

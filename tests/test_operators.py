@@ -117,3 +117,12 @@ def test_read_sheet_rows_from_files(spark):
                     (2, ["ЛИТВА", None, "3"])]
     assert sorted(os.path.basename(r.source_file) for r in bad.collect()) == \
         ["broken.xlsx", "t_02_25.xls"]
+
+
+def test_sort_rows_binary_and_ukrainian(spark):
+    df = spark.createDataFrame([("ЄГИПЕТ",), ("АВСТРІЯ",), (None,), ("ІТАЛІЯ",), ("БЕЛЬГІЯ",)],
+                               "country string")
+    assert [r.country for r in relational.sort_rows(df, ["country"]).collect()] == \
+        ["ЄГИПЕТ", "ІТАЛІЯ", "АВСТРІЯ", "БЕЛЬГІЯ", None]
+    assert [r.country for r in relational.sort_rows(df, ["country"], "uk").collect()] == \
+        ["АВСТРІЯ", "БЕЛЬГІЯ", "ЄГИПЕТ", "ІТАЛІЯ", None]
