@@ -4,10 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from macrotrade.functions.text import strip_unicode
 
@@ -120,38 +118,29 @@ def assign_surrogate_ids(df: DataFrame, order: Sequence[str], out_col: str = "id
                          start: int = 1) -> DataFrame:
     """1-based position of each row in the global order of ``order`` (a total order).
 
-    The rows are range-partitioned and sorted in parallel; one small job counts
-    each partition, and each partition then numbers its rows from its offset in
-    a vectorised pass. No step gathers the rows into a single task. The
-    checkpoint pins the range partitioning, so the count and the numbering see
-    the same partitions even if a task is retried.
+    The rows are range-partitioned and sorted in parallel and checkpointed,
+    which pins both the partitions and the row order inside each. A row's
+    ``monotonically_increasing_id`` then carries its partition index (upper
+    bits) and its position within the partition (lower 33 bits); one small job
+    counts each partition, and the id is the partition's offset plus the
+    position. No step gathers rows into a single task, and everything stays in
+    the JVM.
     """
+    from macrotrade.session import checkpoint_root
     spark = df.sparkSession
-    from macrotrade.session import checkpoint_root, ship_package
     checkpoint_root(spark)
-    ship_package(spark)
     n = max(1, spark.sparkContext.defaultParallelism)
-    sorted_df = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-                 .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True))
-    counts = {r["_pid"]: r["n"] for r in
-              sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()}
-    offsets, running = {}, start
-    for pid in sorted(counts):
-        offsets[pid] = running
-        running += counts[pid]
-    offsets_bc = spark.sparkContext.broadcast(offsets)
-    schema = T.StructType(sorted_df.schema.fields + [T.StructField(out_col, T.LongType(), False)])
-
-    def number(batches):
-        position = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pid = int(pdf["_pid"].iloc[0])
-            if position is None:
-                position = offsets_bc.value[pid]
-            pdf[out_col] = pd.RangeIndex(position, position + len(pdf)).astype("int64")
-            position += len(pdf)
-            yield pdf
-
-    return sorted_df.mapInPandas(number, schema).drop("_pid")
+    pinned = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    located = (pinned.withColumn("_mid", F.monotonically_increasing_id())
+               .withColumns({"_pid": F.shiftright("_mid", 33),
+                             "_pos": F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))})
+               .drop("_mid"))
+    counts = sorted((r["_pid"], r["n"]) for r in
+                    located.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, running = [], start
+    for pid, cnt in counts:
+        offsets += [F.lit(pid), F.lit(running)]
+        running += cnt
+    offset = F.element_at(F.create_map(*offsets), F.col("_pid")) if offsets else F.lit(start)
+    return (located.withColumn(out_col, (offset + F.col("_pos")).cast("long"))
+            .drop("_pid", "_pos"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from macrotrade.functions.dates import format_period
 from macrotrade.functions.text import normalize_label, product_code, strip_unicode
+from macrotrade.operators.loads import stage
 from macrotrade.operators.relational import MISC_SECTION, assign_surrogate_ids, join_dimension
 from macrotrade.operators.sheets import split_hierarchy
 from macrotrade.operators.timeseries import change_ratio, decumulate, monthly_median
@@ -115,8 +116,11 @@ def product_groups_from_raw(dict_raw: DataFrame) -> DataFrame:
     Names compare as binary text (code point order), as do the ids.
     """
     groups = _dictionary_rows(dict_raw).select("group_name", "year").distinct()
-    return assign_surrogate_ids(groups, ["group_name", "year"], "id_group") \
+    numbered = assign_surrogate_ids(groups, ["group_name", "year"], "id_group") \
         .select("group_name", "year", "id_group")
+    # Written once and read back: the numbering is fixed, and the planner sees
+    # the table's real size when it chooses how to join it.
+    return stage(numbered, "product-groups")
 
 
 def product_groups_build(spark: SparkSession, root: str) -> DataFrame:
@@ -132,8 +136,11 @@ def product_subgroups_from_raw(dict_raw: DataFrame, groups: DataFrame) -> DataFr
         "group_name", normalize_label("name_complex").alias("subgroup"),
         F.trim("name_complex_eng").alias("subgroup_eng"),
         product_code("name_complex").alias("product_id"), "year").distinct()
-    return attach_group_id(rows, groups).select("subgroup", "subgroup_eng", "product_id",
-                                                "id_group", "year")
+    linked = attach_group_id(rows, groups).select("subgroup", "subgroup_eng", "product_id",
+                                                  "id_group", "year")
+    # Written once and read back so joins onto the facts see its real (small)
+    # size; estimated through the join above it would look far larger.
+    return stage(linked, "product-subgroups")
 
 
 def attach_group_id(subgroups: DataFrame, groups: DataFrame) -> DataFrame:

@@ -66,3 +66,9 @@ def test_approx_distinct_within_five_percent(spark, root_small):
              pm.groupBy("series", "year").agg(F.count_distinct("product_name").alias("c")).collect()}
     for r in trade_reports.approx_distinct_from_product_monthly(pm).collect():
         assert abs(r.distinct_products - exact[(r.series, r.year)]) <= 0.05 * exact[(r.series, r.year)]
+
+
+def test_product_star_broadcasts_every_dimension(spark, root_small):
+    plan = _plan(gold.trade_product_location_build(spark, root_small))
+    assert plan.count("BroadcastHashJoin") >= 4
+    assert "SortMergeJoin" not in plan
