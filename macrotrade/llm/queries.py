@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrotrade.llm import benchmark_leaks, mixture, quality_rules, simhash, token_files
+from macrotrade.llm import (
+    benchmark_leaks, language_id, mixture, quality_rules, simhash, token_files,
+)
 from macrotrade.llm.corpus import read_table
 from macrotrade.llm.token_counts import token_count
 
@@ -59,3 +61,13 @@ def token_file_index(spark: SparkSession, root: str) -> DataFrame:
     return token_files.read_documents(files).select(
         F.col("key").alias("doc_id"), "start", F.col("n_ids").alias("n_tokens"),
         F.col("crc").alias("ids_crc32"))
+
+
+def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, by a model that has not seen the held-out third."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = language_id.train(docs.filter(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language_id.detect(docs, model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"),
+                        F.col("found.score").alias("score"))
