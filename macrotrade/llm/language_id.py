@@ -31,8 +31,8 @@ FAMILIES = {
 FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
 
 FEATURES = 1 << 13
-SAMPLE_PER_LANGUAGE = 600
-ROUNDS = 120
+SAMPLE_PER_LANGUAGE = 400
+ROUNDS = 60
 ROWS = 256
 SPACES = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrotrade.llm import (
-    benchmark_leaks, language_id, mixture, quality_rules, simhash, token_files,
+    benchmark_leaks, language_id, mixture, pseudo_likelihood, quality_rules, simhash, surrogates,
+    token_files,
 )
 from macrotrade.llm.corpus import read_table
 from macrotrade.llm.token_counts import token_count
@@ -71,3 +72,17 @@ def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
     found = docs.select("doc_id", held_out.alias("held_out"), language_id.detect(docs, model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"),
                         F.col("found.score").alias("score"))
+
+
+def surrogate_texts(spark: SparkSession, root: str, key: str = "corpus") -> DataFrame:
+    """Every document with its personal data replaced by surrogates."""
+    return surrogates.replace_entities(read_table(spark, root, "documents").select("doc_id", "text"), key)
+
+
+def likelihood_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Masked pseudo-likelihood of every document under a network trained on all of them."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    network = pseudo_likelihood.train(docs)
+    scored = docs.select("doc_id", pseudo_likelihood.score(docs, network).alias("found"))
+    return scored.select("doc_id", "found.n_tokens", "found.log_likelihood", F.expr(
+        "found.log_likelihood / nullif(found.n_tokens, 0)").alias("mean_log_likelihood"))
