@@ -18,6 +18,8 @@ from macrotrade.llm.corpus import words_of, written
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
+#: Up to so many hosts, documents need not move to meet their host's verdict.
+MOST_BROADCAST_HOSTS = 100_000
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -136,8 +138,9 @@ def apply_rules(docs: DataFrame, host: str = "source", text: str = "text",
         kept.alias("row"), *COUNTS, F.coalesce(F.col(f"row.{host}").cast("string"), F.lit("")).alias("host"),
         short.alias("too_short"), repetitive.alias("repetitive"),
         (short | repetitive).alias("base_failed")), "quality")
-    hosts = judge_hosts(measured, limits)
-    return (measured.join(hosts.select("host", "host_rate", "host_failed"), "host", "left")
+    hosts = written(judge_hosts(measured, limits).select("host", "host_rate", "host_failed"), "hosts")
+    few = hosts.count() <= MOST_BROADCAST_HOSTS
+    return (measured.join(F.broadcast(hosts) if few else hosts, "host", "left")
             .withColumn("kept", ~F.col("base_failed") & ~F.col("host_failed")))
 
 
