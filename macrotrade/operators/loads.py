@@ -74,11 +74,11 @@ def stage(df: DataFrame, purpose: str = "stage") -> DataFrame:
 def overwrite_partitions(batch: DataFrame, location: str, partition_col: str,
                          allowed_values: Sequence | None = None,
                          allow_empty: bool = False, stage_batch: bool = True) -> int:
-    """Replace every partition of ``location`` that the batch has rows for.
+    """Replace every partition of ``location`` that the batch is for.
 
-    Rows outside ``allowed_values`` are rejected (a batch may only touch the
-    slices it was built for). An empty batch raises unless ``allow_empty``:
-    it would otherwise silently leave the old slice in place. Returns the
+    These are ``allowed_values``, or the values in the batch when None. A slice
+    that gets no rows is emptied; rows outside the slices are an error. An empty
+    batch raises before anything is written unless ``allow_empty``. Returns the
     number of rows written, counted while writing.
 
     The batch is staged first (``stage_batch``) so that a batch computed from
@@ -92,12 +92,15 @@ def overwrite_partitions(batch: DataFrame, location: str, partition_col: str,
                                 | F.col(partition_col).isNull())
         if outside.limit(1).count():
             raise ValueError(f"batch has {partition_col} values outside {list(allowed_values)}")
+    if not allow_empty and staged.isEmpty():
+        raise ValueError("empty batch: nothing to replace the slice with")
     obs = Observation("rows_written")
     observed = staged.observe(obs, F.count(F.lit(1)).alias("rows"))
     (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(location))
-    rows = int(obs.get["rows"])
-    if rows == 0 and not allow_empty:
-        raise ValueError("empty batch: nothing to replace the slice with")
-    return rows
+    filled = {r[0] for r in staged.select(partition_col).distinct().collect()} if allowed_values else set()
+    for value in set(allowed_values or ()) - filled:
+        (staged.limit(0).drop(partition_col).write.mode("overwrite")
+         .parquet(f"{location}/{partition_col}={value}"))
+    return int(obs.get["rows"])
 

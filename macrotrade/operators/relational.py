@@ -16,9 +16,6 @@ MART_EXCLUDED_LABELS = ["ВСЬОГО:", "ЕСВАТІНІ", "НЕВИЗНАЧЕ
 # Section of the country report holding miscellaneous goods; not a country.
 MISC_SECTION = "Різне"
 
-# Largest dimension the library broadcasts; beyond it joins shuffle both sides.
-BROADCAST_MAX_ROWS = 200_000
-
 
 def project_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Select and rename columns: ``{source: target}``."""
@@ -50,41 +47,26 @@ def select_series(df: DataFrame, col: str, value) -> DataFrame:
     return df.filter(F.col(col) == value)
 
 
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def join_dimension(facts: DataFrame, dim: DataFrame, on, how: str = "left",
-                   max_rows: int | None = None) -> DataFrame:
+def join_dimension(facts: DataFrame, dim: DataFrame, on, how: str = "left") -> DataFrame:
     """Join a dimension table onto facts.
 
-    By default no hint is given: the planner broadcasts a side whose scanned
-    size is below ``spark.sql.autoBroadcastJoinThreshold``, and adaptive
-    execution re-plans a shuffled join as a broadcast once it has *measured*
-    the dimension's shuffle output below the adaptive threshold. A dimension
-    that turns out large keeps the shuffled join (split for skew by AQE), so
-    the broadcast is always behind a size check and never costs a separate
-    pass. With ``max_rows`` the caller asks for an explicit row-count check
-    first, for dimensions that are cheap to count.
+    No hint is given: the planner broadcasts a side whose scanned size is below
+    ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-plans a
+    shuffled join as a broadcast once it has measured the dimension. A dimension
+    that turns out large keeps the shuffled join, split for skew.
     """
-    side = dim
-    if max_rows is not None and is_small(dim, max_rows):
-        side = F.broadcast(dim)
-    return facts.join(side, on, how)
+    return facts.join(dim, on, how)
 
 
-def resolve_alias(facts: DataFrame, col: str, aliases: DataFrame, canonical: DataFrame,
-                  max_rows: int | None = None) -> DataFrame:
+def resolve_alias(facts: DataFrame, col: str, aliases: DataFrame, canonical: DataFrame) -> DataFrame:
     """Exact spelling to ``country_id`` and then to the canonical ``name_en``.
 
     Unmatched rows stay with nulls; a spelling listed twice fans out.
     """
     spell = aliases.select(F.col("name_for_stg").alias("_spelling"), "country_id")
     names = canonical.select("country_id", "name_en")
-    out = join_dimension(facts, spell, facts[col] == spell["_spelling"], "left", max_rows)
-    out = out.drop("_spelling")
-    return join_dimension(out, names, "country_id", "left", max_rows)
+    out = join_dimension(facts, spell, facts[col] == spell["_spelling"], "left").drop("_spelling")
+    return join_dimension(out, names, "country_id", "left")
 
 
 def anti_join_periods(batch: DataFrame, target: DataFrame, col: str) -> DataFrame:

@@ -183,8 +183,8 @@ def unpivot_cells(rows: DataFrame, keep: list[str], header_col: str = "header",
     Columns named in ``drop_names`` (such as an annual-total column) are left
     out. Null values are kept.
     """
-    pairs = F.slice(F.arrays_zip(F.col(header_col).alias("n"), F.col(cells_col).alias("v")),
-                    skip_first + 1, 1 << 20)
+    zipped = F.arrays_zip(F.col(header_col).alias("n"), F.col(cells_col).alias("v"))
+    pairs = F.slice(zipped, F.lit(skip_first + 1), F.greatest(F.size(zipped), F.lit(0)))
     if drop_names:
         pairs = F.filter(pairs, lambda p: ~p["n"].isin(list(drop_names)) | p["n"].isNull())
     return (rows.select(*keep, F.posexplode(pairs).alias("_pos", "_pair"))

@@ -48,6 +48,23 @@ def lookup_group(facts: DataFrame, groups: DataFrame) -> DataFrame:
                           ["id_group", "year"], "left")
 
 
+def resolved_country_trade(country_monthly: DataFrame, spellings: DataFrame,
+                           countries: DataFrame) -> DataFrame:
+    """Country-month trade with the canonical country, before any rate is attached.
+
+    The total row and two unmapped labels are left out (compared trimmed).
+    """
+    facts = exclude_labels(country_monthly, "country", MART_EXCLUDED_LABELS)
+    return resolve_alias(facts, "country", spellings, countries)
+
+
+def country_trade_build(spark: SparkSession, root: str) -> DataFrame:
+    """``resolved_country_trade`` of the landed tables, for reports that need no rate."""
+    return resolved_country_trade(
+        silver.trade_country_monthly_build(spark, root),
+        landed(spark, root, "country_spellings"), landed(spark, root, "country_list"))
+
+
 def trade_summary_from(country_monthly: DataFrame, spellings: DataFrame, countries: DataFrame,
                        fx_monthly: DataFrame, sort: bool = True,
                        collation: str | None = None) -> DataFrame:
@@ -60,8 +77,7 @@ def trade_summary_from(country_monthly: DataFrame, spellings: DataFrame, countri
     Rows are ordered by country then date (nulls last), in binary text order
     unless a ``collation`` such as 'uk' is given.
     """
-    facts = exclude_labels(country_monthly, "country", MART_EXCLUDED_LABELS)
-    facts = resolve_alias(facts, "country", spellings, countries)
+    facts = resolved_country_trade(country_monthly, spellings, countries)
     facts = attach_monthly_rate(facts, fx_monthly, "USD")
     out = facts.select(*TRADE_SUMMARY_COLUMNS)
     return sort_rows(out, ["country", "date"], collation) if sort else out

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from macrotrade.functions.text import strip_unicode
-from macrotrade.operators.relational import join_dimension
+from macrotrade.operators.relational import (
+    MART_EXCLUDED_LABELS, exclude_labels, join_dimension, resolve_alias,
+)
 from macrotrade.plans import bronze, gold, silver
 from macrotrade.sources.tables import landed
 
@@ -33,7 +35,7 @@ def trade_balance_from_summary(summary: DataFrame) -> DataFrame:
 
 
 def trade_balance_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return trade_balance_from_summary(gold.trade_summary_build_unsorted(spark, root))
+    return trade_balance_from_summary(gold.country_trade_build(spark, root))
 
 
 def trade_in_uah_from_summary(summary: DataFrame) -> DataFrame:
@@ -66,7 +68,7 @@ def top_export_partners_from(summary: DataFrame, countries: DataFrame, k: int =
 
 
 def top_export_partners(spark: SparkSession, root: str) -> DataFrame:
-    return top_export_partners_from(gold.trade_summary_build_unsorted(spark, root),
+    return top_export_partners_from(gold.country_trade_build(spark, root),
                                     landed(spark, root, "country_list"))
 
 
@@ -92,7 +94,7 @@ def partner_rank_changes_from(summary: DataFrame, countries: DataFrame) -> DataF
 
 
 def trade_partner_rank_changes(spark: SparkSession, root: str) -> DataFrame:
-    return partner_rank_changes_from(gold.trade_summary_build_unsorted(spark, root),
+    return partner_rank_changes_from(gold.country_trade_build(spark, root),
                                      landed(spark, root, "country_list"))
 
 
@@ -152,7 +154,7 @@ def coverage_from_summary(summary: DataFrame) -> DataFrame:
 
 
 def country_resolution_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return coverage_from_summary(gold.trade_summary_build_unsorted(spark, root))
+    return coverage_from_summary(gold.country_trade_build(spark, root))
 
 
 # ------------------------------------------------------------------ per series
@@ -256,3 +258,50 @@ def approx_distinct_from_product_monthly(product_monthly: DataFrame,
 
 def approx_distinct_products(spark: SparkSession, root: str) -> DataFrame:
     return approx_distinct_from_product_monthly(silver.trade_product_monthly_build(spark, root))
+
+
+# ------------------------------------------------------------------ partners and products
+
+def partner_mix_from(product_monthly: DataFrame, subgroups: DataFrame, groups: DataFrame,
+                     spellings: DataFrame, countries: DataFrame) -> DataFrame:
+    """Each product group's share of a partner country's yearly exports.
+
+    Trade is summed per label, product and year before it meets the dictionary, so a
+    subgroup spelled twice does not count its trade twice within a group. Products
+    without a group form one group.
+    """
+    facts = exclude_labels(product_monthly, "group_label", MART_EXCLUDED_LABELS)
+    yearly = facts.groupBy("group_label", "product_id", "year").agg(
+        F.sum("export_value_month").alias("value"))
+    placed = resolve_alias(gold.lookup_group(gold.lookup_subgroup(yearly, subgroups), groups),
+                           "group_label", spellings, countries)
+    once = placed.filter(F.col("country_id").isNotNull()).select(
+        "group_label", "product_id", "year", "country_id", "name_en", "group_name", "value").distinct()
+    mix = once.groupBy("country_id", "name_en", "year", "group_name").agg(
+        F.sum("value").alias("export_value"))
+    total = F.sum("export_value").over(Window.partitionBy("country_id", "year"))
+    mix = mix.withColumn("total", total).withColumn(
+        "share", F.when(F.col("total") != 0, F.col("export_value") / F.col("total")))
+    before = Window.partitionBy("country_id", "group_name").orderBy("year")
+    return mix.select("country_id", "name_en", "year", "group_name", "export_value", "share", F.when(
+        F.lag("year").over(before) == F.col("year") - 1, F.lag("share").over(before)).alias("previous_share"))
+
+
+def partner_product_mix(spark: SparkSession, root: str) -> DataFrame:
+    raw = bronze.product_dict_raw_load(spark, root)
+    groups = silver.product_groups_from_raw(raw)
+    return partner_mix_from(silver.trade_product_monthly_build(spark, root),
+                            silver.product_subgroups_from_raw(raw, groups), groups,
+                            landed(spark, root, "country_spellings"), landed(spark, root, "country_list"))
+
+
+def summary_gaps_from(summary: DataFrame) -> DataFrame:
+    """Trade that the dashboard can't place or convert, per country label and month."""
+    no_country, no_rate = F.col("country_id").isNull(), F.col("median_rate_to_uah").isNull()
+    return summary.filter(no_country | no_rate).groupBy("country", "date").agg(
+        F.count_if(no_country).alias("without_country"), F.count_if(no_rate).alias("without_rate"),
+        F.sum("export_value_month").alias("export_value"), F.sum("import_value_month").alias("import_value"))
+
+
+def trade_summary_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return summary_gaps_from(gold.trade_summary_build_unsorted(spark, root))

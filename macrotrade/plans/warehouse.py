@@ -23,6 +23,16 @@ LAYERS = {
 }
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None where there is none. A damaged table is an error."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 @dataclass
 class Warehouse:
     root: str
@@ -32,10 +42,7 @@ class Warehouse:
 
     def read(self, spark: SparkSession, name: str) -> DataFrame | None:
         """The table, or None when it has never been written."""
-        try:
-            return spark.read.parquet(self.path(name))
-        except AnalysisException:
-            return None
+        return read_if_written(spark, self.path(name))
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str = "warehouse") -> "Warehouse":

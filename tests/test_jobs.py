@@ -36,7 +36,7 @@ def test_daily_ingest(spark, root_smoke, wh):
 def test_rerun_after_stop_converges(spark, root_smoke, wh):
     rows = bronze.landed(spark, root_smoke, "trade_sheet_rows")
     with pytest.raises(RuntimeError):
-        jobs.load_trade_raw(spark, rows, wh, [2025], RUN, fail_after_stage=True)
+        jobs.load_trade_raw(spark, rows, wh, [2025], RUN, stop_part_way=True)
     jobs.load_trade_raw(spark, rows, wh, [2025], RUN)
     want = bronze.trade_raw_load(spark, root_smoke).filter(F.col("year") == 2025)
     _same(spark, wh, "trade_raw", want)
@@ -96,3 +96,22 @@ def test_rediscovered_workbooks_select_the_rows(spark):
         schemas.TRADE_SHEET_ROWS)
     got = {r.source_file for r in jobs.linked_sheet_rows(rows, pages, 2025).collect()}
     assert got == {"s1/t_01_2025.xlsx", "s2/t_03_2025.xls"}
+
+
+def test_replaced_slice_without_rows_is_emptied(spark, tmp_path):
+    from macrotrade.operators.loads import overwrite_partitions
+    path = str(tmp_path / "t")
+    overwrite_partitions(spark.createDataFrame([(1, 2023), (2, 2024), (3, 2025)], "v int, year int"), path, "year")
+    batch = spark.createDataFrame([(4, 2024)], "v int, year int")
+    overwrite_partitions(batch, path, "year", allowed_values=[2024, 2025])
+    assert {tuple(r) for r in spark.read.parquet(path).collect()} == {(1, 2023), (4, 2024)}
+    with pytest.raises(ValueError):
+        overwrite_partitions(batch, path, "year", allowed_values=[2025])
+
+
+def test_failing_input_is_logged_with_its_whole_text(spark):
+    wh = Warehouse(tempfile.mkdtemp(prefix="wh-fail-"))
+    with pytest.raises(Exception):
+        jobs.load_trade_raw(spark, spark.range(3), wh, [2025], RUN)
+    row = spark.read.parquet(wh.path("load_log")).first()
+    assert (row.status, row.records_loaded) == ("ERROR", 0) and "source_file" in row.message
