@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 import string
-from collections import Counter
 from collections.abc import Iterable
 from functools import lru_cache
 
@@ -124,16 +123,6 @@ class WordPieces:
         before = np.cumsum(counts) - counts
         return self.ids[np.repeat(self.starts[numbers] - before, counts) + np.arange(counts.sum())]
 
-    def count(self, texts: list[bytes | None]) -> list[int]:
-        """Ids of each text, as the sum over its distinct words of frequency by pieces."""
-        frequencies = [Counter(self.words(t)) for t in texts]
-        self.learn(frequencies)
-        out = []
-        for f in frequencies:
-            numbers = np.fromiter(map(self.number.__getitem__, f), np.int64, len(f))
-            out.append(int(self.counts[numbers] @ np.fromiter(f.values(), np.int64, len(f))))
-        return out
-
     def sequences(self, texts: list[bytes | None]) -> list[np.ndarray]:
         """The ids of each text."""
         words = [self.words(t) for t in texts]

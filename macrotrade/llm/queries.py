@@ -14,7 +14,7 @@ from macrotrade.llm import (
     token_files,
 )
 from macrotrade.llm.corpus import read_table
-from macrotrade.llm.token_counts import token_count
+from macrotrade.llm.token_counts import count_tokens
 
 CONTEXT_TOKENS = 2048
 
@@ -50,10 +50,10 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def token_totals(spark: SparkSession, root: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a model's context."""
-    docs = read_table(spark, root, "documents").select("doc_id", "text")
-    counted = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
-                          token_count(F.col("text")).alias("n_tokens"))
-    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes")
+    docs = read_table(spark, root, "documents").select("doc_id", n_bytes, "text")
+    counted = count_tokens(docs, columns=["doc_id", "n_bytes"])
+    return counted.select("row.*", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 
 def token_file_index(spark: SparkSession, root: str) -> DataFrame:

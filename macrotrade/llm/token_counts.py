@@ -1,37 +1,84 @@
 """Token counts of whole texts without making their token ids.
 
-The pieces of a word do not depend on its neighbours, so a text's count is the sum over
-its distinct words of how often each occurs times its number of pieces. That table of
-pieces is joined to the frequencies where the texts are: words repeat so much within a
-task that sending them to one place to be counted would cost more than counting them.
+A tokenizer that drops white space gives a stretch between white space, here a word,
+the same pieces wherever it stands. So the pieces of every distinct word of the corpus
+are counted once, joined to how often each document holds the word, and summed.
+
+Few words make up most of a corpus. A word that lies in more than one in
+``COMMON_WORDS`` of all (document, word) pairs is common; there can be no more than
+``COMMON_WORDS`` of these, at any size of the corpus, so they are broadcast. The pairs
+of all other words are shuffled to meet theirs, and no such word has many.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from macrotrade.llm.corpus import written
 from macrotrade.llm.pieces import tokenizer_path, word_pieces
 from macrotrade.session import ship_package
 
-ROWS = 2000
+COMMON_WORDS = 200_000
 
 
-def token_count(text: Column, path: str | None = None) -> Column:
-    """Number of ids that the tokenizer file at ``path`` gives a text; 0 for null or blank.
+def word_frequencies(text: Column) -> Column:
+    """Array of (word, n): each distinct word of a text and how often it occurs."""
+    @F.arrow_udf("array<struct<word: string, n: int>>")
+    def count(texts: pa.Array) -> pa.Array:
+        split = pc.ascii_split_whitespace(texts)
+        words = pc.list_flatten(split).dictionary_encode()
+        width = max(1, len(words.dictionary))
+        pairs, n = np.unique(pc.list_parent_indices(split).to_numpy(zero_copy_only=False) * width
+                             + words.indices.to_numpy(zero_copy_only=False), return_counts=True)
+        row, word = np.divmod(pairs, width)
+        starts = np.searchsorted(row, np.arange(len(texts) + 1)).astype(np.int32)
+        found = pa.StructArray.from_arrays([words.dictionary.take(pa.array(word)), pa.array(n.astype(np.int32))],
+                                           ["word", "n"])
+        return pa.ListArray.from_arrays(pa.array(starts), found)
 
-    No begin, end or padding ids are counted. Special strings within a text count as the
-    tokenizer has them by default.
-    """
-    ship_package(SparkSession.active())
-    file = path or tokenizer_path()
+    return count(text)
+
+
+def piece_count(word: Column, path: str) -> Column:
+    """Number of ids that the tokenizer file at ``path`` gives a word."""
+    @F.pandas_udf("int")
+    def count(words: pd.Series) -> pd.Series:
+        texts = [w.decode("utf-8", "replace") for w in words]
+        return pd.Series([len(ids) for ids in word_pieces(path).encode(texts)], dtype="int32")
 
-    @F.pandas_udf("long")
-    def count(texts: pd.Series) -> pd.Series:
-        pieces = word_pieces(file)
-        rows = texts.tolist()
-        return pd.Series([n for i in range(0, len(rows), ROWS) for n in pieces.count(rows[i:i + ROWS])],
-                         dtype="int64")
+    return count(word.cast("binary"))
+
+
+def count_tokens(docs: DataFrame, columns: Sequence[str], text: str = "text", path: str | None = None,
+                 common_words: int = COMMON_WORDS) -> DataFrame:
+    """Each row of ``docs`` as struct ``row`` of its ``columns``, with ``n_tokens``.
+
+    That is how many ids the tokenizer file at ``path`` gives the text, without begin,
+    end or padding ids; special strings within a text count as the tokenizer has them
+    by default. A null or blank text has 0. Repeated rows are counted one by one.
+    """
+    ship_package(docs.sparkSession)
+    kept = F.struct(*[F.col(c) for c in columns]).alias("row")
+    pairs = (docs.select(F.monotonically_increasing_id().alias("at"), kept, word_frequencies(F.col(text)).alias("words"))
+             .select("at", "row", F.inline_outer("words")))
+    distinct = pairs.filter("word is not null").groupBy("word").agg(F.count(F.lit(1)).alias("n_docs"))
+    words = written(distinct.select("word", "n_docs", piece_count(F.col("word"), path or tokenizer_path())
+                                    .alias("pieces")), "words")
+    n_pairs = words.agg(F.sum("n_docs")).first()[0] or 0
+    common = words.filter(F.col("n_docs") * common_words > n_pairs).select("word", "pieces")
 
-    return count(text.cast("binary"))
+    # Per document one row for all its common words, and one for each other word.
+    rare = F.when(F.col("pieces").isNull(), F.col("word"))
+    met = written(pairs.join(F.broadcast(common), "word", "left")
+                  .groupBy("at", "row", rare.alias("word"))
+                  .agg(F.sum(F.col("n").cast("bigint") * F.coalesce("pieces", F.lit(1))).alias("n")), "frequencies")
+    others = met.join(words, "word").select("at", "row", (F.col("n") * F.col("pieces")).alias("n"))
+    return (met.filter("word is null").select("at", "row", "n").union(others)
+            .groupBy("at", "row").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_tokens")).drop("at"))

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from macrotrade.llm import mixture, pseudo_likelihood, surrogates, token_files, web_archive
 from macrotrade.llm.pieces import tokenizer_path
-from macrotrade.llm.token_counts import token_count
+from macrotrade.llm.token_counts import count_tokens
 
 TEXTS = [None, "", "It's   a test, isn't it?? <|endoftext|> No!", "<|ENDOFTEXT|> UPPER Ünï İstanbul é", "x" * 5000,
          "7 1234 a1b2  nb sp", "word " * 3000, "字 кирилиця ß,und...so;weiter"]
@@ -78,8 +78,10 @@ def expected_ids():
 def test_counts_and_files_match_the_tokenizer(spark):
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(TEXTS)], "doc_id long, text string, start int").repartition(3)
     ids = expected_ids()
-    counts = docs.select("doc_id", token_count(F.col("text"))).collect()
-    assert dict(map(tuple, counts)) == {i: len(x) for i, x in enumerate(ids)}
+    for common in (2, 200_000):  # nearly all words are shuffled, then none
+        counts = count_tokens(docs, ["doc_id"], common_words=common).select("row.doc_id", "n_tokens").collect()
+        assert sorted(map(tuple, counts)) == [(i, len(x)) for i, x in enumerate(ids)]
+    assert count_tokens(docs.limit(0), ["doc_id"]).count() == 0
     files = token_files.write_tokens(docs, length=64)
     start, expected = 0, {}
     for i, found in enumerate(ids):
