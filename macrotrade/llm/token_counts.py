@@ -12,7 +12,7 @@ of all other words are shuffled to meet theirs, and no such word has many.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -25,25 +25,45 @@ from macrotrade.llm.corpus import written
 from macrotrade.llm.pieces import tokenizer_path, word_pieces
 from macrotrade.session import ship_package
 
-COMMON_WORDS = 200_000
+COMMON_WORDS = 500_000
+ROWS = 1000
+# A letter and the ASCII punctuation after it never share a piece.
+WORD_END = r"(\pL)([!-/:-@\[-`{-~])"
 
 
-def word_frequencies(text: Column) -> Column:
-    """Array of (word, n): each distinct word of a text and how often it occurs."""
-    @F.arrow_udf("array<struct<word: string, n: int>>")
-    def count(texts: pa.Array) -> pa.Array:
-        split = pc.ascii_split_whitespace(texts)
-        words = pc.list_flatten(split).dictionary_encode()
-        width = max(1, len(words.dictionary))
-        pairs, n = np.unique(pc.list_parent_indices(split).to_numpy(zero_copy_only=False) * width
-                             + words.indices.to_numpy(zero_copy_only=False), return_counts=True)
-        row, word = np.divmod(pairs, width)
-        starts = np.searchsorted(row, np.arange(len(texts) + 1)).astype(np.int32)
-        found = pa.StructArray.from_arrays([words.dictionary.take(pa.array(word)), pa.array(n.astype(np.int32))],
-                                           ["word", "n"])
-        return pa.ListArray.from_arrays(pa.array(starts), found)
+def fold(texts: pa.Array, path: str) -> pa.Array:
+    """Lower-case texts with punctuation set apart, as far as that changes no piece.
 
-    return count(text)
+    Texts with a special string of the tokenizer stay as they are.
+    """
+    tokenizer = word_pieces(path)
+    if not tokenizer.lowers or tokenizer.encode(["a,"])[0] != sum(tokenizer.encode(["a", ","]), []):
+        return texts
+    lower = pc.ascii_lower(texts)
+    folded = pc.replace_substring_regex(lower, WORD_END, r"\1 \2")
+    for special in tokenizer.special:
+        folded = pc.if_else(pc.match_substring(lower, special.decode()), texts, folded)
+    return folded
+
+
+def word_frequencies(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """Text number, word number and frequency of each distinct word of a text; the words."""
+    split = pc.ascii_split_whitespace(fold(texts, path))
+    coded = pc.list_flatten(split).dictionary_encode()
+    width = max(1, len(coded.dictionary))
+    pairs, times = np.unique(pc.list_parent_indices(split).to_numpy(zero_copy_only=False).astype(np.int64) * width
+                             + coded.indices.to_numpy(zero_copy_only=False), return_counts=True)
+    return *np.divmod(pairs, width), times, coded.dictionary
+
+
+def document_counts(path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Texts to words, with the number of texts that hold each."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, len(batch), ROWS):
+                _, word, _, words = word_frequencies(batch.column(0).slice(i, ROWS), path)
+                yield pa.record_batch([words, pa.array(np.bincount(word, minlength=len(words)))], ["word", "n_docs"])
+    return run
 
 
 def piece_count(word: Column, path: str) -> Column:
@@ -56,6 +76,30 @@ def piece_count(word: Column, path: str) -> Column:
     return count(word.cast("binary"))
 
 
+def common_pieces(text: Column, common: DataFrame, path: str) -> Column:
+    """Pieces that a text's common words have together, and its other words as (word, n)."""
+    known = common.sparkSession.sparkContext.broadcast(common.toArrow().combine_chunks())
+
+    def look_up(texts: pa.Array) -> pa.Array:
+        row, word, times, words = word_frequencies(texts, path)
+        table = known.value
+        place = pc.index_in(words, value_set=table["word"]).fill_null(-1).to_numpy(zero_copy_only=False)[word]
+        met = place >= 0
+        total = np.zeros(len(texts), np.int64)
+        np.add.at(total, row[met], times[met] * table["pieces"].to_numpy()[place[met]])
+        others = pa.StructArray.from_arrays(
+            [words.take(pa.array(word[~met])), pa.array(times[~met].astype(np.int64))], ["word", "n"])
+        starts = np.searchsorted(row[~met], np.arange(len(texts) + 1)).astype(np.int32)
+        return pa.StructArray.from_arrays([pa.array(total), pa.ListArray.from_arrays(pa.array(starts), others)],
+                                          ["n_tokens", "others"])
+
+    @F.arrow_udf("struct<n_tokens: long, others: array<struct<word: string, n: long>>>")
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([look_up(texts.slice(i, ROWS)) for i in range(0, max(1, len(texts)), ROWS)])
+
+    return count(text)
+
+
 def count_tokens(docs: DataFrame, columns: Sequence[str], text: str = "text", path: str | None = None,
                  common_words: int = COMMON_WORDS) -> DataFrame:
     """Each row of ``docs`` as struct ``row`` of its ``columns``, with ``n_tokens``.
@@ -65,20 +109,17 @@ def count_tokens(docs: DataFrame, columns: Sequence[str], text: str = "text", pa
     by default. A null or blank text has 0. Repeated rows are counted one by one.
     """
     ship_package(docs.sparkSession)
-    kept = F.struct(*[F.col(c) for c in columns]).alias("row")
-    pairs = (docs.select(F.monotonically_increasing_id().alias("at"), kept, word_frequencies(F.col(text)).alias("words"))
-             .select("at", "row", F.inline_outer("words")))
-    distinct = pairs.filter("word is not null").groupBy("word").agg(F.count(F.lit(1)).alias("n_docs"))
-    words = written(distinct.select("word", "n_docs", piece_count(F.col("word"), path or tokenizer_path())
-                                    .alias("pieces")), "words")
+    file = path or tokenizer_path()
+    held = docs.select(text).mapInArrow(document_counts(file), "word string, n_docs long")
+    words = written(held.groupBy("word").agg(F.sum("n_docs").alias("n_docs"))
+                    .select("word", "n_docs", piece_count(F.col("word"), file).alias("pieces")), "words")
     n_pairs = words.agg(F.sum("n_docs")).first()[0] or 0
-    common = words.filter(F.col("n_docs") * common_words > n_pairs).select("word", "pieces")
-
-    # Per document one row for all its common words, and one for each other word.
-    rare = F.when(F.col("pieces").isNull(), F.col("word"))
-    met = written(pairs.join(F.broadcast(common), "word", "left")
-                  .groupBy("at", "row", rare.alias("word"))
-                  .agg(F.sum(F.col("n").cast("bigint") * F.coalesce("pieces", F.lit(1))).alias("n")), "frequencies")
-    others = met.join(words, "word").select("at", "row", (F.col("n") * F.col("pieces")).alias("n"))
-    return (met.filter("word is null").select("at", "row", "n").union(others)
-            .groupBy("at", "row").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_tokens")).drop("at"))
+    is_common = F.col("n_docs") * common_words > n_pairs
+    found = common_pieces(F.col(text), words.filter(is_common).select("word", "pieces"), file)
+    counted = written(docs.select(F.monotonically_increasing_id().alias("at"),
+                                  F.struct(*[F.col(c) for c in columns]).alias("row"), found.alias("found"))
+                      .select("at", "row", "found.*"), "frequencies")
+    others = (counted.select("at", F.inline("others")).join(words.filter(~is_common), "word")
+              .groupBy("at").agg(F.sum(F.col("n") * F.col("pieces")).alias("n_others")))
+    return (counted.drop("others").join(others, "at", "left")
+            .select("row", (F.col("n_tokens") + F.coalesce("n_others", F.lit(0))).alias("n_tokens")))

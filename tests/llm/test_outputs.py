@@ -78,7 +78,7 @@ def expected_ids():
 def test_counts_and_files_match_the_tokenizer(spark):
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(TEXTS)], "doc_id long, text string, start int").repartition(3)
     ids = expected_ids()
-    for common in (2, 200_000):  # nearly all words are shuffled, then none
+    for common in (2, 500_000):  # nearly all words are shuffled, then none
         counts = count_tokens(docs, ["doc_id"], common_words=common).select("row.doc_id", "n_tokens").collect()
         assert sorted(map(tuple, counts)) == [(i, len(x)) for i, x in enumerate(ids)]
     assert count_tokens(docs.limit(0), ["doc_id"]).count() == 0
