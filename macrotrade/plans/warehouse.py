@@ -20,6 +20,7 @@ LAYERS = {
     "trade_file_rejects": "rejects", "trade_value_rejects": "rejects",
     "rate_payload_rejects": "rejects", "inflation_rejects": "rejects",
     "policy_rate_rejects": "rejects", "dict_file_rejects": "rejects",
+    "dict_missing_files": "rejects",
 }
 
 

@@ -115,3 +115,39 @@ def test_failing_input_is_logged_with_its_whole_text(spark):
         jobs.load_trade_raw(spark, spark.range(3), wh, [2025], RUN)
     row = spark.read.parquet(wh.path("load_log")).first()
     assert (row.status, row.records_loaded) == ("ERROR", 0) and "source_file" in row.message
+
+
+def test_dictionary_years_come_from_their_archive_page(spark):
+    # Made-up pages and workbooks.
+    from macrotrade import schemas
+    early, late = dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1)
+    url = "https://stat.example.org/operativ%d/zd/tsztt/dict/arh.htm"
+    pages = spark.createDataFrame(
+        [(1, url % 2024, early, "<a href='a.xlsx'>a</a>"),
+         (3, url % 2025, early, "<a href='a.xlsx'>old page</a>"),
+         (2, url % 2025, late, "<a href='b.xlsx'>b</a><a href='gone.xlsx'>no rows</a><a href='c.xlsx?v=2'>c</a>"),
+         (4, url % 2023, late, "<a href='gone.xlsx'>no rows</a>")], schemas.LINK_PAGES)
+    cells = [["head"], ["I Group"], ["01 food", *[None] * 6, "Food"]]
+    rows = spark.createDataFrame([(f, 2020, early, i, c) for f in ("a.xlsx", "b.xlsx", "c.xlsx") for i, c in enumerate(cells)],
+                                 "source_file string, year int, landed_at timestamp, row_idx long, cells array<string>")
+    wh = Warehouse(tempfile.mkdtemp(prefix="wh-dict-"))
+    got = jobs.run_dictionary_ingest(spark, pages, rows, wh, [2023, 2024, 2025, 2025])
+    want = [(f, i, n, e, y, g) for f, y in (("a.xlsx", 2024), ("b.xlsx", 2025))
+            for i, n, e, g in ((1, "I Group", None, None), (2, "01 food", "Food", "I Group"))]
+    assert sorted(map(tuple, got.collect()), key=str) == want
+    assert sorted(r.status for r in spark.read.parquet(wh.path("load_log")).collect()) == ["ERROR", *["SUCCESS"] * 3]
+    missing = spark.read.parquet(wh.path("dict_missing_files"))
+    assert {tuple(r) for r in missing.select("source_file", "year").collect()} == {("gone.xlsx", 2023), ("gone.xlsx", 2025)}
+
+
+def test_nearest_country_is_proposed(spark):
+    from macrotrade.plans.quality import spelling_proposals_from
+    countries = spark.createDataFrame([(1, "ГАНА", "Ghana"), (2, "ГАЯНА", "Guyana"), (3, None, "None"), (4, "ІРАН", "Iran")],
+                                      "country_id int, name_for_stg string, name_en string")
+    spellings = spark.createDataFrame([(4, "ІСЛАМСЬКА РЕСПУБЛІКА ІРАН"), (9, "АТЛАНТИДА")], "country_id int, name_for_stg string")
+    unresolved = spark.createDataFrame(
+        [("ГАНАА", 1, 2), ("ІСЛАМСЬКА  РЕСПУБЛІКА IРАНУ", 3, 0), ("АТЛАНТИДА", 0, 1), ("ГАЯН", 1, 0)],
+        "label string, country_rows long, product_rows long")
+    got = {tuple(r) for r in spelling_proposals_from(unresolved, spellings, countries).collect()}
+    assert got == {("ГАНАА", 1, "Ghana", 1, 3), ("ІСЛАМСЬКА  РЕСПУБЛІКА IРАНУ", 4, "Iran", 1, 3),
+                   ("АТЛАНТИДА", None, None, None, 1), ("ГАЯН", 2, "Guyana", 1, 1)}
