@@ -9,12 +9,13 @@ ever overwrite whole partitions, so re-running a step gives the same table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from macrotrade.session import new_work_dir
+from macrotrade.session import new_work_dir, remove_work_dir
 
 
 # ---------------------------------------------------------------- pure cores
@@ -47,7 +48,7 @@ def load_new_periods(target: DataFrame, batch: DataFrame, period_col: str,
 def append_table(df: DataFrame, location: str, partition_by: Sequence[str] = ()) -> None:
     w = df.write.mode("append")
     if partition_by:
-        w = w.partitionBy(*partition_by)
+        w = df.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by)
     w.parquet(location)
 
 
@@ -71,6 +72,18 @@ def stage(df: DataFrame, purpose: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
+@contextmanager
+def staged(df: DataFrame, purpose: str = "stage") -> Iterator[DataFrame]:
+    """``df`` written and read back as by :func:`stage`, deleted when the block ends."""
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    try:
+        df.write.mode("overwrite").parquet(path)
+        yield spark.read.parquet(path)
+    finally:
+        remove_work_dir(spark, path)
+
+
 def overwrite_partitions(batch: DataFrame, location: str, partition_col: str,
                          allowed_values: Sequence | None = None,
                          allow_empty: bool = False, stage_batch: bool = True) -> int:
@@ -86,21 +99,21 @@ def overwrite_partitions(batch: DataFrame, location: str, partition_col: str,
     partition is replaced; a batch derived only from immutable landed inputs
     may skip it.
     """
-    staged = stage(batch, "batch") if stage_batch else batch
-    if allowed_values is not None:
-        outside = staged.filter(~F.col(partition_col).isin(list(allowed_values))
-                                | F.col(partition_col).isNull())
-        if outside.limit(1).count():
-            raise ValueError(f"batch has {partition_col} values outside {list(allowed_values)}")
-    if not allow_empty and staged.isEmpty():
-        raise ValueError("empty batch: nothing to replace the slice with")
-    obs = Observation("rows_written")
-    observed = staged.observe(obs, F.count(F.lit(1)).alias("rows"))
-    (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(location))
-    filled = {r[0] for r in staged.select(partition_col).distinct().collect()} if allowed_values else set()
-    for value in set(allowed_values or ()) - filled:
-        (staged.limit(0).drop(partition_col).write.mode("overwrite")
-         .parquet(f"{location}/{partition_col}={value}"))
-    return int(obs.get["rows"])
-
+    with staged(batch, "batch") if stage_batch else nullcontext(batch) as rows:
+        if allowed_values is not None:
+            outside = rows.filter(~F.col(partition_col).isin(list(allowed_values))
+                                  | F.col(partition_col).isNull())
+            if outside.limit(1).count():
+                raise ValueError(f"batch has {partition_col} values outside {list(allowed_values)}")
+        if not allow_empty and rows.isEmpty():
+            raise ValueError("empty batch: nothing to replace the slice with")
+        obs = Observation("rows_written")
+        observed = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
+        # Few files a partition, while a large partition is still split over tasks.
+        (observed.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_col).parquet(location))
+        filled = {r[0] for r in rows.select(partition_col).distinct().collect()} if allowed_values else set()
+        for value in set(allowed_values or ()) - filled:
+            (rows.limit(0).drop(partition_col).write.mode("overwrite")
+             .parquet(f"{location}/{partition_col}={value}"))
+        return int(obs.get["rows"])

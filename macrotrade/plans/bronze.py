@@ -7,6 +7,7 @@ and a ``(spark, root)`` entry that reads the landed tables under ``root``.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,14 +62,14 @@ def kept_from_verdicts(verdicts: DataFrame) -> DataFrame:
     return rows.withColumns(values)
 
 
-def trade_raw_from_kept(rows: DataFrame, year: int | None = None) -> DataFrame:
-    """Kept rows with a numeric export value, in the trade_raw layout."""
+def trade_raw_from_kept(rows: DataFrame, year: int | None = None, extra: Sequence[str] = ()) -> DataFrame:
+    """Kept rows with a numeric export value, in the trade_raw layout and with ``extra`` columns."""
     rows = rows.filter(F.col("export_value_th_dol_usa").isNotNull())
     out = rows.select(
         folder_name(FILE).alias("series"), FILE, ROW, "name_complex", *TRADE_VALUE_COLUMNS,
         "period", F.substring("period", 1, 4).cast("int").alias("year"),
         month_start_from_period("period").alias("date"), "group_label",
-        mark_detail_rows("name_complex").alias("product_name"))
+        mark_detail_rows("name_complex").alias("product_name"), *extra)
     if year is not None:
         out = out.filter(F.col("year") == year)
     return out

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,12 +54,14 @@ def fx_monthly_build(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ trade
 
-def trade_country_monthly_from_raw(trade_raw: DataFrame, year: int | None = None) -> DataFrame:
+def trade_country_monthly_from_raw(trade_raw: DataFrame, year: int | None = None,
+                                   by: Sequence[str] = ()) -> DataFrame:
     """Per country row: year-to-date totals and the monthly values recovered from them.
 
     Country rows are section rows (no group, no product) other than the
     miscellaneous-goods section. The running totals are decumulated per series,
-    country label (as given) and year, in period order.
+    country label (as given) and year, in period order. Columns ``by`` keep apart
+    several states of the same trade rows.
     """
     if year is not None:
         trade_raw = trade_raw.filter(F.col("year") == year)
@@ -65,10 +69,10 @@ def trade_country_monthly_from_raw(trade_raw: DataFrame, year: int | None = None
     parents = parents.filter(strip_unicode("name_complex") != MISC_SECTION)
     rows = parents.select("series", F.col("name_complex").alias("country"),
                           *[F.col(s).alias(t) for s, t in RUNTOTALS.items()],
-                          "year", "period", "date", "row_idx")
-    rows = decumulate(rows, ["series", "country", "year"], ["period", "row_idx"], MONTHLY)
+                          "year", "period", "date", "row_idx", *by)
+    rows = decumulate(rows, ["series", "country", "year", *by], ["period", "row_idx"], MONTHLY)
     return rows.select("series", "country", *RUNTOTALS.values(), "year", "period", "date",
-                       *MONTHLY.values())
+                       *MONTHLY.values(), *by)
 
 
 def trade_country_monthly_build(spark: SparkSession, root: str) -> DataFrame:

@@ -878,6 +878,13 @@ FROM months m LEFT JOIN uah u USING (month_date) LEFT JOIN levels l USING (month
 _RAW_SUBSET = ("series, source_file, row_idx, name_complex, export_value_th_dol_usa, "
                "import_value_th_dol_usa, period, year, group_label, product_name")
 TRADE_RAW_SUBSET_SQL = "WITH " + TRADE_RAW_CTE + f"\nSELECT {_RAW_SUBSET} FROM trade_raw"
+
+# The same from landings that hold as many rows as announced.
+WHOLE_LANDINGS_TRADE_SQL = """WITH whole_rows AS (
+  SELECT * FROM trade_sheet_rows SEMI JOIN (
+    SELECT source_file, landed_at FROM trade_sheet_rows JOIN trade_landings USING (source_file, landed_at)
+    GROUP BY ALL HAVING count(DISTINCT row_idx) >= max(row_count)) USING (source_file, landed_at)
+),""" + TRADE_RAW_CTE.replace("trade_sheet_rows", "whole_rows") + f"\nSELECT {_RAW_SUBSET} FROM trade_raw"
 TRADE_PRODUCT_LOCATION_SUBSET_SQL = "WITH " + TRADE_PRODUCT_LOCATION_CTE + """
 SELECT series, group_label, product_name, product_id, year, period, export_value_month,
        import_value_month, country_id, id_group
@@ -1038,7 +1045,7 @@ SQL_STATEMENTS = {
     "fx_monthly_incremental": FX_MONTHLY_SQL,
     "product_dict_year_rollover": PRODUCT_GROUPS_SQL,
     "trade_raw_restart": TRADE_RAW_SUBSET_SQL,
-    "trade_sheet_stream": TRADE_RAW_SUBSET_SQL,
+    "trade_sheet_stream": WHOLE_LANDINGS_TRADE_SQL,
     "trade_product_location_incremental": TRADE_PRODUCT_LOCATION_SUBSET_SQL,
     "load_log_stream_health": LOAD_HEALTH_SQL,
     "country_seed_load": COUNTRY_SEED_LOAD_SQL,

@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from macrotrade.functions.dates import folder_name, period_from_filename
 from macrotrade.functions.text import strip_unicode
 from macrotrade.operators.relational import (
     MART_EXCLUDED_LABELS, exclude_labels, join_dimension, resolve_alias,
 )
+from macrotrade.operators.sheets import (
+    CELLS, FILE, LANDED, ROW, TOTAL_MARKER, dedupe_copies, sheet_verdicts, split_hierarchy,
+)
 from macrotrade.plans import bronze, gold, silver
 from macrotrade.sources.tables import landed
 
@@ -305,3 +309,45 @@ def summary_gaps_from(summary: DataFrame) -> DataFrame:
 
 def trade_summary_gaps(spark: SparkSession, root: str) -> DataFrame:
     return summary_gaps_from(gold.trade_summary_build_unsorted(spark, root))
+
+
+def trade_vintages_from(sheet_rows: DataFrame) -> DataFrame:
+    """Monthly trade totals as known at the end of each month in which workbooks landed.
+
+    By then each workbook counts with its latest landing, even a rejected one. A report
+    series' year is worked out anew only for the months that brought one of its workbooks;
+    its totals, one row per month of trade, then hold until the next of these.
+    """
+    rows = dedupe_copies(sheet_rows.select(FILE, LANDED, ROW, CELLS)).withColumn(
+        "period", period_from_filename(FILE))
+    landings = (sheet_rows.groupBy(FILE, F.trunc(LANDED, "month").alias("since"))
+                .agg(F.max(LANDED).alias(LANDED))
+                .withColumn("until", F.lead("since").over(Window.partitionBy(FILE).orderBy("since")))
+                .withColumns({"_series": folder_name(FILE),
+                              "_year": F.substring(period_from_filename(FILE), 1, 4)}))
+    changes = landings.select("_series", "_year", F.col("since").alias("known")).distinct()
+    in_force = landings.join(changes, ["_series", "_year"]).filter(
+        (F.col("known") >= F.col("since")) & (F.col("until").isNull() | (F.col("known") < F.col("until"))))
+
+    kept = bronze.kept_from_verdicts(sheet_verdicts(rows, bronze.TRADE_WIDTH))
+    countries, _ = split_hierarchy(bronze.trade_raw_from_kept(kept, extra=[LANDED]))
+    states = countries.join(in_force.select(FILE, LANDED, "known"), [FILE, LANDED])
+    monthly = silver.trade_country_monthly_from_raw(states, by=["known"])
+    label = F.coalesce(strip_unicode("country"), F.lit(""))
+    totals = (monthly.filter(label != TOTAL_MARKER.strip()).groupBy("series", "year", "known", "date")
+              .agg(F.sum("export_value_month").alias("exports"), F.sum("import_value_month").alias("imports")))
+
+    spans = changes.select(
+        F.col("_series").alias("series"), F.col("_year").try_cast("int").alias("year"), "known",
+        F.lead("known").over(Window.partitionBy("_series", "_year").orderBy("known")).alias("next"))
+    vintages = landings.select(F.col("since").alias("vintage")).distinct()
+    held = totals.join(spans, ["series", "year", "known"]).join(
+        F.broadcast(vintages),  # calendar months
+        (F.col("vintage") >= F.col("known")) & (F.col("next").isNull() | (F.col("vintage") < F.col("next"))))
+    return held.groupBy("vintage", "date").agg(
+        F.sum("exports").alias("export_value"), F.sum("imports").alias("import_value"),
+        F.count(F.lit(1)).alias("series_count"))
+
+
+def trade_vintages(spark: SparkSession, root: str) -> DataFrame:
+    return trade_vintages_from(landed(spark, root, "trade_sheet_rows"))

@@ -14,6 +14,8 @@ CELLS = T.ArrayType(S, True)
 
 # Landed inputs.
 TRADE_SHEET_ROWS = _struct(("source_file", S), ("landed_at", TS), ("row_idx", L), ("cells", CELLS))
+TRADE_LANDINGS = _struct(("source_file", S), ("landed_at", TS), ("row_count", L))
+WORKBOOK_FILES = _struct(("file_id", L), ("source_file", S), ("landed_at", TS), ("content", T.BinaryType()))
 DICT_SHEET_ROWS = _struct(("source_file", S), ("year", I), ("landed_at", TS), ("row_idx", L),
                           ("cells", CELLS))
 LINK_PAGES = _struct(("page_id", L), ("url", S), ("fetched_at", TS), ("html", S))
@@ -28,6 +30,8 @@ COUNTRY_SPELLINGS = _struct(("id_cnt", I), ("country_id", I), ("name_for_stg", S
 
 LANDED = {
     "trade_sheet_rows": TRADE_SHEET_ROWS,
+    "trade_landings": TRADE_LANDINGS,
+    "workbook_files": WORKBOOK_FILES,
     "dict_sheet_rows": DICT_SHEET_ROWS,
     "link_pages": LINK_PAGES,
     "table_pages": TABLE_PAGES,

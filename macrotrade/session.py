@@ -58,15 +58,27 @@ def checkpoint_root(spark: SparkSession) -> str:
     return local
 
 
+_MADE: set[str] = set()
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one run."""
     root = checkpoint_root(spark)
     path = f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+    _MADE.add(path)
     return path
 
 
+def remove_work_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`new_work_dir` made in this run; no other path is touched."""
+    if path in _MADE:
+        _MADE.remove(path)
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 _SHIPPED: set[str] = set()
 
 

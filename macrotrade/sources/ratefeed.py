@@ -33,15 +33,19 @@ def flatten_rate_feed(payloads: DataFrame, date_col: str = "load_date") -> DataF
                     F.col("rate").cast("double").alias("rate"), "date"))
 
 
+def usable_payloads(feed: DataFrame) -> DataFrame:
+    """The payloads that can be loaded, parsed."""
+    return (feed.select("feed_id", "load_date", "fetched_at", parsed_payload("body").alias("payload"))
+            .filter(is_usable(F.col("payload"))))
+
+
 def latest_usable_payloads(feed: DataFrame) -> DataFrame:
     """Per load date, the usable payload with the greatest ``(fetched_at, feed_id)``.
 
     The choice is a partial aggregate keyed by date (one small row per day)
     joined back on the unique ``feed_id``; no window holds a day's payloads.
     """
-    usable = (feed.select("feed_id", "load_date", "fetched_at",
-                          parsed_payload("body").alias("payload"))
-              .filter(is_usable(F.col("payload"))))
+    usable = usable_payloads(feed)
     chosen = (usable.groupBy("load_date")
               .agg(F.max(F.struct("fetched_at", "feed_id"))["feed_id"].alias("feed_id")))
     return usable.join(chosen.select("feed_id"), "feed_id", "left_semi")

@@ -1,11 +1,9 @@
 """Workbook bytes to ordered sheet rows, decoded on the executors.
 
-Input is a DataFrame of ``(path, content)`` rows, the shape Spark's
-``binaryFile`` source gives. Each partition decodes its files in
-``mapInPandas``: ``.xlsx`` with the standard library (zip + XML), ``.xls``
-with ``xlrd`` when it is installed. A file that cannot be decoded yields one
-row with its ``error`` and no cells, so the load can quarantine it instead of
-failing.
+Each partition decodes its files in ``mapInPandas``: Office Open XML workbooks with
+the standard library (zip + XML). Any other file, legacy ``.xls`` workbooks included,
+yields one row with its ``error`` and no cells, so the load can quarantine it instead
+of failing.
 """
 
 from __future__ import annotations
@@ -22,9 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from macrotrade.session import ship_package
+from macrotrade.sources.tables import landed
 
 DECODED_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),
+    T.StructField("landed_at", T.TimestampNTZType()),
     T.StructField("row_idx", T.LongType()),
     T.StructField("cells", T.ArrayType(T.StringType())),
     T.StructField("error", T.StringType()),
@@ -47,6 +47,12 @@ def _text(node) -> str:
     return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
 
 
+def _number(text: str) -> str:
+    """The shortest text of a stored number; files may hold 17 digits of it."""
+    value = float(text)
+    return str(int(value)) if value.is_integer() and abs(value) < 1e15 else repr(value)
+
+
 def _first_sheet_path(z: zipfile.ZipFile) -> str:
     wb = ET.fromstring(z.read("xl/workbook.xml"))
     sheet = wb.find("m:sheets/m:sheet", _NS)
@@ -88,6 +94,8 @@ def decode_xlsx(content: bytes) -> list[list[str | None]]:
                 value = None
             elif kind == "s":
                 value = shared[int(v.text)]
+            elif kind in (None, "n"):
+                value = _number(v.text)
             else:
                 value = v.text
             cells[col] = value
@@ -100,56 +108,36 @@ def decode_xlsx(content: bytes) -> list[list[str | None]]:
     return [[rows.get(i, {}).get(j) for j in range(width)] for i in range(last + 1)]
 
 
-def decode_xls(content: bytes) -> list[list[str | None]]:
-    """Cell texts of the first sheet of a legacy workbook; needs ``xlrd``."""
-    try:
-        import xlrd
-    except ImportError as exc:
-        raise ValueError("no decoder installed for .xls workbooks") from exc
-    book = xlrd.open_workbook(file_contents=content)
-    sh = book.sheet_by_index(0)
-    out = []
-    for i in range(sh.nrows):
-        out.append([None if v in ("", None) else str(v) for v in sh.row_values(i)])
-    return out
-
-
-def decode_workbook(name: str, content: bytes) -> list[list[str | None]]:
-    """Decoder picked by the file extension (case-insensitive)."""
-    lower = name.lower()
-    if lower.endswith(".xlsx"):
+def decode_workbook(content: bytes) -> list[list[str | None]]:
+    """Cell texts of a workbook; its format shows in its first bytes, not in its name."""
+    if content.startswith(b"PK"):
         return decode_xlsx(content)
-    if lower.endswith(".xls"):
-        return decode_xls(content)
-    raise ValueError(f"not a workbook: {name}")
+    if content.startswith(b"\xd0\xcf\x11\xe0"):
+        raise ValueError("legacy .xls workbook")
+    raise ValueError("not a workbook" if content else "empty file")
+
 
+def decode_workbooks(files: DataFrame) -> DataFrame:
+    """``(source_file, landed_at, row_idx, cells, error)`` for every row of every workbook.
 
-def decode_workbooks(files: DataFrame, name_col: str = "path",
-                     content_col: str = "content") -> DataFrame:
-    """``(source_file, row_idx, cells, error)`` for every row of every workbook."""
+    ``files`` has ``source_file``, ``landed_at`` and ``content``. One workbook is held in
+    memory at a time.
+    """
     def rows(batches):
-        for pdf in batches:
-            out = {"source_file": [], "row_idx": [], "cells": [], "error": []}
-            for name, content in zip(pdf[name_col], pdf[content_col]):
+        for batch in batches:
+            for name, landed_at, content in batch.itertuples(index=False):
+                error = None
                 try:
-                    grid = decode_workbook(name, bytes(content))
-                    for i, cells in enumerate(grid):
-                        out["source_file"].append(name)
-                        out["row_idx"].append(i)
-                        out["cells"].append(cells)
-                        out["error"].append(None)
+                    grid = decode_workbook(bytes(content or b""))
                 except Exception as exc:  # a bad file becomes one error row
-                    out["source_file"].append(name)
-                    out["row_idx"].append(None)
-                    out["cells"].append(None)
-                    out["error"].append(f"{type(exc).__name__}: {exc}")
-            yield pd.DataFrame({"source_file": pd.Series(out["source_file"], dtype="object"),
-                                "row_idx": pd.Series(out["row_idx"], dtype="Int64"),
-                                "cells": pd.Series(out["cells"], dtype="object"),
-                                "error": pd.Series(out["error"], dtype="object")})
+                    grid, error = [None], f"{type(exc).__name__}: {exc}"
+                yield pd.DataFrame({
+                    "source_file": name, "landed_at": landed_at,
+                    "row_idx": pd.Series(range(len(grid)) if error is None else [None], dtype="Int64"),
+                    "cells": pd.Series(grid, dtype="object"), "error": error})
 
     ship_package(files.sparkSession)
-    return files.select(name_col, content_col).mapInPandas(rows, DECODED_SCHEMA)
+    return files.select("source_file", "landed_at", "content").mapInPandas(rows, DECODED_SCHEMA)
 
 
 def read_sheet_rows(spark: SparkSession, location: str,
@@ -157,7 +145,14 @@ def read_sheet_rows(spark: SparkSession, location: str,
     """Decode every workbook under ``location`` (Spark's ``binaryFile`` source)."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", "true").load(location))
-    return decode_workbooks(files.select(F.col("path"), F.col("content")))
+    return decode_workbooks(files.select(
+        F.col("path").alias("source_file"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"), "content"))
+
+
+def decoded_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Decode the landed workbooks; a file that cannot be read gives one row with its error."""
+    return decode_workbooks(landed(spark, root, "workbook_files"))
 
 
 def split_decoded(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:

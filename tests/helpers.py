@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["trade_sheet_rows", "dict_sheet_rows", "link_pages", "table_pages", "rate_feed",
+TABLES = ["trade_sheet_rows", "trade_landings", "dict_sheet_rows", "link_pages", "table_pages", "rate_feed",
           "run_reports", "etl_log", "country_list", "country_spellings"]
 
 

@@ -1,8 +1,12 @@
-"""Hand-worked cases of the partner mix and of the gaps in the trade summary."""
+"""Cases of the partner mix, the gaps in the trade summary and the trade vintages."""
 
 import datetime as dt
 
-from macrotrade.plans import trade_reports
+from pyspark.sql import functions as F
+
+from macrotrade.plans import bronze, silver, trade_reports
+from macrotrade.sources.tables import landed
+from tests.helpers import assert_same_rows, rows_of_spark
 
 
 def test_partner_mix_counts_a_respelled_subgroup_once(spark):
@@ -32,3 +36,15 @@ def test_summary_gaps_count_each_row_once(spark):
         "export_value_month double, import_value_month double")
     rows = {tuple(r) for r in trade_reports.summary_gaps_from(summary).collect()}
     assert rows == {("A", day, 1, 2, 3.0, None), (None, day, 1, 0, None, None)}
+
+
+def test_vintages_equal_builds_from_what_had_landed(spark, root_smoke):
+    sheet = landed(spark, root_smoke, "trade_sheet_rows")
+    found = trade_reports.trade_vintages(spark, root_smoke).collect()
+    months = sorted({r.vintage for r in found})
+    for month in (months[1], months[len(months) // 2], months[-1]):
+        seen = bronze.trade_raw_from_rows(sheet.filter(F.col("landed_at") < F.add_months(F.lit(month), 1)))
+        want = (silver.trade_country_monthly_from_raw(seen).filter("coalesce(trim(country), '') <> 'ВСЬОГО:'")
+                .groupBy("date").agg(F.sum("export_value_month"), F.sum("import_value_month"),
+                                     F.count_distinct("series")))
+        assert_same_rows([tuple(r)[1:] for r in found if r.vintage == month], rows_of_spark(want))
