@@ -42,6 +42,11 @@ NAMES = {
 SYLLABLES = "bal dor fen gar hol kel lam mer nov pol ren sal tor ver wil zan".split()
 CYRILLIC_SYLLABLES = "бал дор вен гар гол кел лам мер нов пол рен сал тор вер віл зан".split()
 
+# Country codes have one to three digits; their first digits tell how many.
+COUNTRY_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
+# After so many attempts a format is taken to have no free text left, and surrogates grow.
+FULL_AFTER = 8
+
 
 def kind_of(entity: Column) -> Column:
     kind = F.lit(None).cast("string")
@@ -65,6 +70,13 @@ def _pick(choices: list[str], digest: Column, at: int) -> Column:
     return F.element_at(F.array(*map(F.lit, choices)), number % len(choices) + 1)
 
 
+def _family(syllables: list[str], digest: Column, attempt: Column) -> Column:
+    """A family name of four syllables, and one more for every further attempt."""
+    chosen = F.split(F.substring(F.sha2(digest, 256), F.lit(1), attempt + 4), "")
+    return F.initcap(F.concat_ws("", F.transform(
+        chosen, lambda c: F.element_at(F.array(*map(F.lit, syllables)), F.conv(c, 16, 10).cast("int") + 1))))
+
+
 def _same_shape(text: Column, digest: Column, fixed: Column) -> Column:
     """``text`` with letters and digits after the first ``fixed`` characters replaced alike."""
     def turn(c: Column, i: Column) -> Column:
@@ -92,8 +104,10 @@ def surrogate(entity: Column, key: str, attempt: Column | int = 0) -> Column:
     attempt = attempt if isinstance(attempt, Column) else F.lit(attempt)
     kind = kind_of(entity)
     digest = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, attempt.cast("string"), entity, F.lit(key)), 256)
-    shaped = _same_shape(entity, digest, F.when(kind == "phone", F.length(F.regexp_extract(entity, r"^\+\d+", 0)))
+    shaped = _same_shape(entity, digest, F.when(kind == "phone", F.length(F.regexp_extract(entity, COUNTRY_CODE, 0)))
                          .when(kind == "card", 1).otherwise(0))
+    more = F.substring(F.translate(F.sha2(digest, 256), "abcdef", "012345"), F.lit(1),
+                       F.greatest(attempt - FULL_AFTER, F.lit(0)))
     # The last digit is moved by what the check sums differ.
     digits = F.regexp_replace(shaped, r"\D", "")
     difference = _check_sum(F.regexp_replace(entity, r"\D", "")) - _check_sum(digits)
@@ -103,21 +117,21 @@ def surrogate(entity: Column, key: str, attempt: Column | int = 0) -> Column:
                                 .cast("string") for k in range(4)])
     hexadecimal = F.substring(F.concat(digest, F.sha2(digest, 256)), F.lit(1), F.length(entity))
     top = F.regexp_extract(entity, r"\.[\w-]+$", 0)
-    email = F.concat(_same_shape(F.substring_index(entity, "@", 1), digest, F.lit(0)), F.lit("@"),
+    email = F.concat(_same_shape(F.substring_index(entity, "@", 1), digest, F.lit(0)), more, F.lit("@"),
                      _same_shape(F.regexp_extract(entity, r"@(.*)\.[\w-]+$", 1), F.reverse(digest), F.lit(0)), top)
 
     def name(gender: str) -> Column:
         title, names = F.substring_index(entity, " ", 1), F.size(F.split(entity, " "))
         cyrillic = entity.rlike(r"\p{IsCyrillic}$")
         first = F.when(cyrillic, _pick(NAMES[f"{gender}_cyrillic"], digest, 1)).otherwise(_pick(NAMES[gender], digest, 1))
-        family = F.initcap(F.when(cyrillic, F.concat(*[_pick(CYRILLIC_SYLLABLES, digest, 5 + 4 * k) for k in range(4)]))
-                           .otherwise(F.concat(*[_pick(SYLLABLES, digest, 5 + 4 * k) for k in range(4)])))
+        family = F.when(cyrillic, _family(CYRILLIC_SYLLABLES, digest, attempt)).otherwise(
+            _family(SYLLABLES, digest, attempt))
         return F.when(names > 2, F.concat_ws(" ", title, first, family)).otherwise(F.concat_ws(" ", title, family))
 
     return (F.when(kind == "card", card).when(kind == "address", octets)
             .when(kind == "secret", F.when(entity.rlike("[A-F]"), F.upper(hexadecimal)).otherwise(hexadecimal))
             .when(kind == "email", email).when(kind == "woman", name("woman")).when(kind == "man", name("man"))
-            .otherwise(shaped))
+            .otherwise(F.concat(shaped, more)))
 
 
 def conflicts(entities: DataFrame, key: str) -> DataFrame:

@@ -163,6 +163,19 @@ def test_entities_in_conflict_get_other_surrogates(spark, monkeypatch):
     assert len(set(given)) == len(names) and not set(given) & set(names)
 
 
+def test_every_clash_of_surrogates_can_be_resolved(spark):
+    # Made-up numbers: one without separators, and all that a short format has room for.
+    phones = ["+14155550123", "+380441234567"] + [f"+3801{n}" for n in range(10, 100)] + [f"+3800{n}" for n in range(10, 100)]
+    entities = spark.createDataFrame([(p,) for p in phones], "entity string")
+    tried = entities.join(surrogates.conflicts(entities, "k"), "entity", "left").fillna(0)
+    given = {r[0]: r[1] for r in tried.select(
+        "entity", surrogates.surrogate(F.col("entity"), "k", F.col("attempt"))).collect()}
+    assert len(set(given.values())) == len(phones) and not set(given.values()) & set(phones)
+    assert given["+14155550123"].startswith("+1") and given["+380441234567"].startswith("+380")
+    name = spark.range(1).select(*[F.length(surrogates.surrogate(F.lit("Mr. Lee"), "k", n)) for n in (0, 3)]).first()
+    assert name[1] == name[0] + 9  # three more syllables
+
+
 def test_likelihood_tells_prose_from_shuffled_letters(spark):
     draw = random.Random(4)
     words = "river stone light paper garden window silver morning".split()
