@@ -8,6 +8,7 @@ import hashlib
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -188,17 +189,49 @@ def test_likelihood_tells_prose_from_shuffled_letters(spark):
     mean = [found[i].log_likelihood / found[i].n_tokens for i in range(20)]
     assert min(mean[:10]) > max(mean[10:])
     assert found[20] == found[21] == (0, 0.0)
-    logs = network.forward(network.inputs(np.arange(1000)))[1]
-    assert np.allclose(np.exp(logs).sum(axis=1), 1, atol=1e-4)
-
-
-def test_window_counts_match_plain_python(spark):
-    texts = [None, "", "ab", "Ab 1é\n", "ab" * 50]
-    counts: dict[int, int] = {}
-    for text in texts:
-        t = bytes(2) + (text or "").encode().translate(pseudo_likelihood.TOKENS) + bytes(2)
-        for i in range(2, len(t) - 2):
-            code = t[i - 2] << 20 | t[i - 1] << 15 | t[i + 1] << 10 | t[i + 2] << 5 | t[i]
-            counts[code] = counts.get(code, 0) + 1
+    every = np.arange(pseudo_likelihood.IDS, dtype=np.uint16)
+    for context in draw.sample(range(3000), 20):
+        logs = network.log_probabilities(np.full((len(every), 4), context, np.uint16), every)
+        assert abs(np.exp(logs).sum() - 1) < 1e-4
+
+
+def test_likelihood_tells_prose_from_garbage_in_every_script(spark):
+    # Made-up sentences; the garbage has the same number of letters of the same script.
+    draw = random.Random(5)
+    scripts = {"абвгдежзийклмнопрстуфхцчшщьюя": "річка камінь світло папір садок вікно срібло ранок".split(),
+               "αβγδεζηθικλμνξοπρστυφχψω": "ποταμι πετρα φως χαρτι κηπος παραθυρο ασημι πρωι".split(),
+               "".join(map(chr, range(0x4e00, 0x5e00))): "河流 石头 光明 纸张 花园 窗户 白银 早晨".split()}
+    prose = {letters: [" ".join(draw.choice(words) for _ in range(60)) for _ in range(30)] for letters, words in scripts.items()}
+    network = pseudo_likelihood.train(spark.createDataFrame([(t,) for ts in prose.values() for t in ts], "text string"))
+    for letters, texts in prose.items():
+        garbage = ["".join(c if c == " " else draw.choice(letters) for c in t) for t in texts[:5]]
+        seen = spark.createDataFrame([(i, t) for i, t in enumerate(texts[:5] + garbage)], "i int, text string")
+        found = {r.i: r.s for r in seen.select("i", pseudo_likelihood.score(seen, network).alias("s")).collect()}
+        mean = [found[i].log_likelihood / found[i].n_tokens for i in range(10)]
+        assert min(mean[:5]) > max(mean[5:]) + 2
+
+
+def test_every_window_of_every_text_is_trained_on(spark, monkeypatch):
+    monkeypatch.setattr(pseudo_likelihood, "LEAST_WINDOWS", 1)
+    texts = [f"w{i} common words here" for i in range(500)] + [None, ""]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    network = pseudo_likelihood.train(docs)
+    fresh = pseudo_likelihood.WindowNetwork.fresh(list(network.ids.own))
+    met = np.unique(network.ids.windows(texts)[0])
+    assert len(met) > 10 and (network.rows[met] != fresh.rows[met]).any(axis=1).all()
+
+
+def test_windows_and_counts_match_plain_python(spark):
+    texts = [None, "", "ab", "Ab 1é\n", "ab, 12 " * 50, "слово 河流x"]
+    split = [[], [], ["ab"], ["ab", "1", "é"], ["ab", ",", "1", "2"] * 50, ["слово", "河", "流", "x"]]
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
-    assert {r.window: r.times for r in pseudo_likelihood.count_windows(docs).collect()} == counts
+    counts = {r.token: r.times for r in pseudo_likelihood.count_tokens(docs).collect()}
+    assert counts == Counter(t for tokens in split for t in tokens)
+    ids = pseudo_likelihood.TokenIds(["ab", ","])
+    around, answers, sizes = ids.windows(texts)
+    assert sizes.tolist() == list(map(len, split)) and (ids.id_of("ab"), ids.id_of(",")) == (1, 2)
+    expected = []
+    for tokens in split:
+        t = [0, 0, *map(ids.id_of, tokens), 0, 0]
+        expected += [(t[i - 2], t[i - 1], t[i + 1], t[i + 2], t[i]) for i in range(2, len(t) - 2)]
+    assert list(map(tuple, np.column_stack([around, answers]).tolist())) == expected
