@@ -29,6 +29,12 @@ ARC_FIELDS = {
     b"1": ("uri", "ip", "date", "content_type", "length"),
     b"2": ("uri", "ip", "date", "content_type", "status", "checksum", "location", "offset", "file", "length"),
 }
+# What such a line looks like for certain; addresses, types and redirects may hold spaces.
+ARC_START = rb"(\w[\w+.-]*:.*) ([0-9a-fA-F.:]{2,45}|-) (\d{4,17}) (.*) "
+ARC_LINES = {
+    b"1": re.compile(ARC_START + rb"(\d{1,10})"),
+    b"2": re.compile(ARC_START + rb"(\d{3}|-) (\S+) (.*) (\d+|-) (\S+) (\d{1,10})"),
+}
 END = "\r\n\r\n"
 BATCH_BYTES = 8_000_000
 LEAST_REVISIT = 1000
@@ -36,6 +42,7 @@ RECORDS_PER_FILE = 4000
 
 CONVERTED = ("record_id string, uri string, ip string, date string, content_type string, "
              "http binary, payload binary, digest string")
+SKIPPED = "path string, start long, n_bytes long, payload binary"
 READ = ("record_id string, record_type string, uri string, date string, refers_to string, "
         "digest string, http binary, payload binary")
 
@@ -55,31 +62,59 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
     return b"", block
 
 
-def arc_records(content: bytes, path: str) -> Iterator[dict]:
-    """The records of one ARC file. A cut or garbled line ends the file there."""
+def arc_parts(content: bytes, path: str) -> Iterator[dict]:
+    """The records of one ARC file, and between them what is none, as rows of ``SKIPPED``.
+
+    After a garbled line, or a length beyond the file's end, the next line that is one
+    for certain goes on.
+    """
     file = opened(content)
-    fields, place = ARC_FIELDS[b"1"], 0
+    version, place, start, skipped = b"1", 0, 0, bytearray()
     while line := file.readline():
-        if not line.strip():
+        if not skipped and not line.strip():
+            start += len(line)
             continue
-        values = line.rstrip(b"\r\n").split(b" ")
-        if line.startswith(b"filedesc://"):
+        text = line.rstrip(b"\r\n")
+        values, sure = text.split(b" "), ARC_LINES[version].fullmatch(text)
+        numbered = re.fullmatch(rb"\d{1,10}", values[-1])
+        opens = line.startswith(b"filedesc://") and numbered
+        if sure:
+            values = sure.groups()
+        known = sure or not skipped and len(values) == len(ARC_FIELDS[version]) and numbered
+        if skipped and opens:
+            known = opens = any(p.fullmatch(text) for p in ARC_LINES.values())
+        block = file.read(int(values[-1])) if known or opens else b""
+        if not (known or opens) or len(block) < int(values[-1]):
+            # A record may begin within what the length claimed.
+            file = io.BytesIO(block) if block else file
+            skipped += line
+            continue
+        if skipped:
+            yield {"path": path, "start": start, "n_bytes": len(skipped), "payload": bytes(skipped)}
+            start, skipped = start + len(skipped), bytearray()
+        start += len(line) + len(block)
+        if opens:
             # The first line's own layout is that of version 1 or 2; its block names which.
-            block = file.read(int(values[-1]))
-            fields = ARC_FIELDS.get(block.split(b" ", 1)[0].strip(), fields)
+            named = block.split(b" ", 1)[0].strip()
+            version = named if named in ARC_FIELDS else version
             continue
-        if len(values) != len(fields) or not values[-1].isdigit():
-            return
-        record = dict(zip(fields, (v.decode("utf-8", "replace") for v in values)))
-        block = file.read(int(record["length"]))
-        if len(block) < int(record["length"]):
-            return
+        record = dict(zip(ARC_FIELDS[version], (v.decode("utf-8", "replace") for v in values)))
         http, payload = split_http(block)
         yield {"record_id": f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{path}#{place}')}",
                "uri": record["uri"], "ip": record["ip"], "date": warc_date(record["date"]),
                "content_type": record["content_type"], "http": http, "payload": payload,
                "digest": base64.b32encode(hashlib.sha1(payload).digest()).decode()}
         place += 1
+    if skipped:
+        yield {"path": path, "start": start, "n_bytes": len(skipped), "payload": bytes(skipped)}
+
+
+def arc_records(content: bytes, path: str) -> Iterator[dict]:
+    return (part for part in arc_parts(content, path) if "record_id" in part)
+
+
+def arc_gaps(content: bytes, path: str) -> Iterator[dict]:
+    return (part for part in arc_parts(content, path) if "n_bytes" in part)
 
 
 def warc_date(stamp: str) -> str:
@@ -114,11 +149,18 @@ def convert_arc(archives: DataFrame) -> DataFrame:
     """The records of ARC files given as (``path``, ``content``), with what WARC adds.
 
     This is what Spark's ``binaryFile`` source gives. Both versions, plain or gzipped.
+    ``skipped_parts`` tells what in them is no record.
     """
     ship_package(archives.sparkSession)
     return archives.select("path", "content").mapInPandas(_parser(arc_records, CONVERTED), CONVERTED)
 
 
+def skipped_parts(archives: DataFrame) -> DataFrame:
+    """What ``convert_arc`` has to skip: garbled or cut parts, with their place once unpacked."""
+    ship_package(archives.sparkSession)
+    return archives.select("path", "content").mapInPandas(_parser(arc_gaps, SKIPPED), SKIPPED)
+
+
 def mark_revisits(records: DataFrame, rank: Column) -> DataFrame:
     """``records`` with ``record_type`` and, for revisits, ``refers_to``.
 

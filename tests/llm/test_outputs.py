@@ -127,6 +127,22 @@ def test_archives_survive_conversion(spark):
         assert (row.payload is None) if revisit else bytes(row.payload) == body
 
 
+def test_garbled_lines_lose_no_other_record(spark):
+    # Made-up archives: addresses with spaces, a line of noise, and a length beyond the end.
+    records = [(b"http://h/a b  c", b"one"), (b"http://h/2", b"two\n"), (b"http://h/3", b"three")]
+    noise, long = b"\x00 noise 12\nmore noise\n", b"http://h/x 192.0.2.1 20200102030405 text/html 99999\ncut\n"
+    for version in (1, 2):
+        whole = arc(version, records)
+        at = whole.index(b"http://h/2")
+        extra = long if version == 1 else long.replace(b"html ", b"html 200 - - 0 f.arc ")
+        files = [("noise", whole[:at] + noise + whole[at:]), ("long", whole[:at] + extra + whole[at:]), ("whole", whole)]
+        archives = spark.createDataFrame(files, "path string, content binary")
+        found = [(r.uri.encode(), bytes(r.payload)) for r in web_archive.convert_arc(archives).collect()]
+        assert sorted(found) == sorted(records * 3)
+        gaps = {r.path: (r.start, r.n_bytes, bytes(r.payload)) for r in web_archive.skipped_parts(archives).collect()}
+        assert gaps == {"noise": (at, len(noise), noise), "long": (at, len(extra), extra)}
+
+
 ENTITIES = ["ann.lee@mail.example.com", "+1 (017) 555-7713", "4111 1111 1111 1111", "198.51.100.7", "Mrs. Mary Jones",
             "Herr Schmidt", "Пані Олена Коваль", "0a1b2c3d4e5f60718293a4b5c6d7e8f901234567"]
 
