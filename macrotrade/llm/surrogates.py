@@ -1,10 +1,13 @@
 """Personal data replaced by surrogates of the same kind and format.
 
-Every entity gets one surrogate, derived from it by a keyed hash: wherever it occurs it
-becomes the same text, and without the key nobody can tell what it was. A surrogate keeps
-what the entity's kind needs: digits stay digits, letters keep case and script, a card
-number keeps its check digit's validity, an address its valid range, a person's name the
-gender that the title before it gives.
+Every entity gets one surrogate, derived from its normal form by a keyed hash: however it
+is written it becomes the same, in the format of each mention, and without the key nobody
+can tell what it was. A surrogate keeps what the entity's kind needs: digits stay digits,
+letters keep case and script, a card number keeps its check digit's validity, an address its
+valid range. Given and family names are entities of their own; titles stay, and so do the
+vowels at the end of names, which in many languages tell the gender.
+
+People are found by their titles; in the same text their names are then replaced without one too.
 
 Two entities must not become one, nor may a surrogate be a real entity of the corpus. All
 distinct entities are checked for that, and those in conflict derive another surrogate.
@@ -23,27 +26,27 @@ KINDS = {
     "secret": r"(?<![0-9A-Za-z])(?=[A-Fa-f]*\d)(?:[0-9a-f]{32,128}+|[0-9A-F]{32,128}+)(?![0-9A-Za-z])",
     "address": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
     "card": r"(?<![\w-])\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}(?![\w-])",
-    "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\w)",
-    "woman": r"(?<!\w)(?:Mrs\.|Ms\.|Frau|Mme|Sra\.|Пані) \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
-    "man": r"(?<!\w)(?:Mr\.|Herrn?|M\.|Sr\.|Пан) \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
+    "phone": (r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\w)"
+              # National forms: of North America, with an area code from 0, and in pairs.
+              r"|(?<![\w+.-])(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])"
+              r"|(?<![\w+.-])(?=(?:[()/ -]{0,2}\d){9})(?:\(0\d{2,4}\) ?|0\d{2,4}[ /-])\d{2,4}(?:[ -]?\d{2,4}){1,3}(?![\w-])"
+              r"|(?<![\w+.-])0[1-9](?:[ .]\d{2}){4}(?![\w-])"),
+    "name": r"\p{Lu}\p{Ll}+(?:[-'’]\p{Lu}\p{Ll}+)*",
 }
-PATTERN = "|".join(f"(?:{p})" for p in KINDS.values())
+TITLE = r"(?:(?:Mrs?|Ms|Mme|Sra?|Dr|Prof)\.?|M\.|Miss|Frau|Herrn?|Пані?)"
+# A name is one of up to two words after a title, and no title itself.
+TITLED = (rf"(?=\p{{Lu}}\p{{Ll}})(?!{TITLE} )(?<=(?<![\w\p{{L}}]){TITLE} "
+          rf"(?:\p{{Lu}}\p{{Ll}}{{1,30}}(?:[-'’]\p{{Lu}}\p{{Ll}}{{1,30}})? )?){KINDS['name']}")
+PATTERN = "|".join(f"(?:{TITLED if kind == 'name' else p})" for kind, p in KINDS.items())
 # Every entity has a digit, an @ or a title; a text without any need not be searched.
 SIGNS = "[@0-9]"
-TITLES = ("Mrs. ", "Ms. ", "Frau ", "Mme ", "Sra. ", "Пані ", "Mr. ", "Herr", "M. ", "Sr. ", "Пан ")
-
-# First names by gender and script; a family name is put together from syllables.
-NAMES = {
-    "woman": ["Anna", "Clara", "Elena", "Ida", "Julia", "Laura", "Maria", "Nora", "Sofia", "Vera"],
-    "man": ["Adam", "David", "Emil", "Hugo", "Jonas", "Leon", "Martin", "Oscar", "Paul", "Victor"],
-    "woman_cyrillic": ["Анна", "Віра", "Дарина", "Ірина", "Марія", "Надія", "Ольга", "Софія"],
-    "man_cyrillic": ["Андрій", "Богдан", "Іван", "Максим", "Олег", "Павло", "Тарас", "Юрій"],
-}
+TITLES = ("Mr", "Ms", "Mme ", "Miss ", "Sr", "Dr", "Prof", "M. ", "Frau ", "Herr", "Пан")
+
+# Names are put together from syllables.
 SYLLABLES = "bal dor fen gar hol kel lam mer nov pol ren sal tor ver wil zan".split()
 CYRILLIC_SYLLABLES = "бал дор вен гар гол кел лам мер нов пол рен сал тор вер віл зан".split()
-
-# Country codes have one to three digits; their first digits tell how many.
-COUNTRY_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
+# Country codes have one to three digits; their first digits tell how many. None begins with 0.
+COUNTRY_CODE = r"^\+(?:[017]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
 # After so many attempts a format is taken to have no free text left, and surrogates grow.
 FULL_AFTER = 8
 
@@ -55,26 +58,69 @@ def kind_of(entity: Column) -> Column:
     return kind
 
 
-def entities_in(text: Column) -> Column:
-    """The entities of a text in order; none for a null text."""
+def _with_names(text: Column, find) -> Column:
+    """``find(pattern)``, where the pattern also has the names that the text has after titles."""
     signs = text.rlike(SIGNS)
     for title in TITLES:
         signs = signs | text.contains(title)
-    return F.when(signs, F.regexp_extract_all(text, F.lit(PATTERN), 0)).otherwise(
-        F.array().cast("array<string>"))
+    names = F.array_distinct(F.regexp_extract_all(text, F.lit(TITLED), 0))
+    titled = F.lit(False)
+    for title in TITLES:
+        titled = titled | text.contains(title)
+    known = F.concat(F.lit(PATTERN + r"|(?<![\w\p{L}])(?:"), F.array_join(names, "|"), F.lit(r")(?![\w\p{L}])"))
+    return F.when(signs, F.when(titled & (F.size(names) > 0), find(known)).otherwise(find(F.lit(PATTERN))))
+
+
+def entities_in(text: Column) -> Column:
+    """The entities of a text in order, as they are written; none for a null text."""
+    return F.coalesce(_with_names(text, lambda p: F.regexp_extract_all(text, p, 0)), F.array().cast("array<string>"))
+
+
+def _bound(f, **values: Column) -> Column:
+    """``f`` of a struct of ``values``, each of which is computed once."""
+    return F.element_at(F.transform(F.array(F.struct(*[v.alias(k) for k, v in values.items()])), f), 1)
+
 
+def normal(entity: Column) -> Column:
+    """One form for all ways to write an entity; itself an entity of the same kind."""
+    def form(x: Column) -> Column:
+        national = ~entity.startswith("+") & ~x["digits"].startswith("0") & (F.length(x["digits"]) == 10)
+        return (F.when(x["kind"].isin("email", "secret"), F.lower(entity)).when(x["kind"] == "card", x["digits"])
+                .when(x["kind"] == "phone", F.concat(F.when(national, "+1").otherwise("+"), x["digits"]))
+                .otherwise(entity))
+    return _bound(form, kind=kind_of(entity), digits=F.regexp_replace(entity, r"\D", ""))
 
-def _pick(choices: list[str], digest: Column, at: int) -> Column:
-    """An entry of ``choices`` chosen by four hex digits of ``digest``."""
-    number = F.conv(F.substring(digest, at, 4), 16, 10).cast("int")
-    return F.element_at(F.array(*map(F.lit, choices)), number % len(choices) + 1)
 
+def in_format(new: Column, entity: Column, form: Column) -> Column:
+    """The surrogate ``new`` of an entity's normal ``form``, written as the entity is."""
+    def numbered(x: Column) -> Column:
+        # A national number leaves out the country code; what a surrogate has grown by comes last.
+        size = F.size(x["gaps"]) - 1
+        return F.concat(F.concat_ws("", F.transform(x["gaps"], lambda g, i: F.concat(g, F.when(
+            i < size, F.substring(x["digits"], x["left_out"] + i + 1, F.lit(1))).otherwise("")))),
+            F.substring(x["digits"], x["left_out"] + size + 1, F.length(x["digits"])))
 
-def _family(syllables: list[str], digest: Column, attempt: Column) -> Column:
-    """A family name of four syllables, and one more for every further attempt."""
-    chosen = F.split(F.substring(F.sha2(digest, 256), F.lit(1), attempt + 4), "")
-    return F.initcap(F.concat_ws("", F.transform(
-        chosen, lambda c: F.element_at(F.array(*map(F.lit, syllables)), F.conv(c, 16, 10).cast("int") + 1))))
+    def written_alike(x: Column) -> Column:
+        cased = F.concat_ws("", F.transform(F.split(x["new"], ""), lambda c, i: F.when(
+            F.substring(entity, i + 1, F.lit(1)).rlike("[A-Z]"), F.upper(c)).otherwise(c)))
+        gaps = F.split(entity, "[0-9]", -1)
+        left_out = F.length(F.regexp_replace(form, r"\D", "")) - F.size(gaps) + 1
+        return (F.when(x["kind"].isin("card", "phone"), _bound(
+            numbered, gaps=gaps, digits=F.regexp_replace(x["new"], r"\D", ""), left_out=left_out))
+            .when((x["kind"] == "secret") & entity.rlike("[A-F]"), F.upper(x["new"]))
+            .when((x["kind"] == "email") & entity.rlike("[A-Z]"), cased).otherwise(x["new"]))
+    return _bound(written_alike, new=new, kind=kind_of(entity))
+
+
+def _name(entity: Column, digest: Column, attempt: Column) -> Column:
+    """A name of five syllables, one more for every further attempt, and the entity's last vowel."""
+    chosen = F.split(F.substring(F.sha2(digest, 256), F.lit(1), attempt + 5), "")
+
+    def put_together(syllables: list[str]) -> Column:
+        return F.concat_ws("", F.transform(
+            chosen, lambda c: F.element_at(F.array(*map(F.lit, syllables)), F.conv(c, 16, 10).cast("int") + 1)))
+    word = F.when(entity.rlike(r"\p{IsCyrillic}$"), put_together(CYRILLIC_SYLLABLES)).otherwise(put_together(SYLLABLES))
+    return F.initcap(F.concat(word, F.regexp_extract(entity, "[aeiouyаеєиіїоуюя]$", 0)))
 
 
 def _same_shape(text: Column, digest: Column, fixed: Column) -> Column:
@@ -100,7 +146,7 @@ def _check_sum(digits: Column) -> Column:
 
 
 def surrogate(entity: Column, key: str, attempt: Column | int = 0) -> Column:
-    """What replaces an entity; another text for every ``attempt``."""
+    """What replaces an entity in normal form; another text for every ``attempt``."""
     attempt = attempt if isinstance(attempt, Column) else F.lit(attempt)
     kind = kind_of(entity)
     digest = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, attempt.cast("string"), entity, F.lit(key)), 256)
@@ -120,17 +166,9 @@ def surrogate(entity: Column, key: str, attempt: Column | int = 0) -> Column:
     email = F.concat(_same_shape(F.substring_index(entity, "@", 1), digest, F.lit(0)), more, F.lit("@"),
                      _same_shape(F.regexp_extract(entity, r"@(.*)\.[\w-]+$", 1), F.reverse(digest), F.lit(0)), top)
 
-    def name(gender: str) -> Column:
-        title, names = F.substring_index(entity, " ", 1), F.size(F.split(entity, " "))
-        cyrillic = entity.rlike(r"\p{IsCyrillic}$")
-        first = F.when(cyrillic, _pick(NAMES[f"{gender}_cyrillic"], digest, 1)).otherwise(_pick(NAMES[gender], digest, 1))
-        family = F.when(cyrillic, _family(CYRILLIC_SYLLABLES, digest, attempt)).otherwise(
-            _family(SYLLABLES, digest, attempt))
-        return F.when(names > 2, F.concat_ws(" ", title, first, family)).otherwise(F.concat_ws(" ", title, family))
-
     return (F.when(kind == "card", card).when(kind == "address", octets)
-            .when(kind == "secret", F.when(entity.rlike("[A-F]"), F.upper(hexadecimal)).otherwise(hexadecimal))
-            .when(kind == "email", email).when(kind == "woman", name("woman")).when(kind == "man", name("man"))
+            .when(kind == "secret", hexadecimal)
+            .when(kind == "email", email).when(kind == "name", _name(entity, digest, attempt))
             .otherwise(F.concat(shaped, more)))
 
 
@@ -161,7 +199,7 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
     A null text stays null with 0 replaced. Rows and other columns stay as they are; a
     column of ``docs`` named ``n_replaced`` is replaced.
     """
-    entities = written(docs.select(F.explode(entities_in(F.col(text))).alias("entity")).distinct(), "entities")
+    entities = written(docs.select(F.explode(F.transform(entities_in(F.col(text)), normal)).alias("entity")).distinct(), "entities")
     moved = conflicts(entities, key)
     packed = docs.select(F.struct("*").alias("row"), F.col(text).alias("body"))
     numbered = packed.select("row", "body", entities_in(F.col("body")).alias("entities"))
@@ -170,17 +208,22 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
     else:
         # Only texts with an entity in conflict need to be told its attempt.
         numbered = written(numbered.withColumn("row_id", F.monotonically_increasing_id()), "numbered")
-        told = (numbered.select("row_id", F.explode(F.array_distinct("entities")).alias("entity"))
+        told = (numbered.select("row_id", F.explode(F.array_distinct(F.transform("entities", normal))).alias("entity"))
                 .join(moved, "entity").groupBy("row_id")
                 .agg(F.map_from_entries(F.collect_list(F.struct("entity", "attempt"))).alias("attempts")))
         tries = numbered.join(told, "row_id", "left")
-    new = F.transform("entities", lambda e: surrogate(
-        e, key, F.coalesce(F.try_element_at("attempts", e), F.lit(0))))
+    forms = F.transform("entities", lambda e: F.struct(e.alias("entity"), normal(e).alias("form")))
+    new = F.transform(forms, lambda x: in_format(surrogate(
+        x["form"], key, F.coalesce(F.try_element_at("attempts", x["form"]), F.lit(0))), x["entity"], x["form"]))
     # The parts between the entities and the surrogates take turns.
-    parts = F.split("body", PATTERN, -1)
+    parts = _with_names(F.col("body"), lambda p: F.split("body", p, -1))
     ready = tries.select("row", "body", "entities", F.when(F.size("entities") > 0, new).alias("new"),
                          F.when(F.size("entities") > 0, parts).alias("parts"))
     joined = F.concat_ws("", F.transform("parts", lambda p, i: F.concat(p, F.coalesce(F.get("new", i), F.lit("")))))
     body = F.when(F.size("entities") > 0, joined).otherwise(F.col("body"))
     columns = [body.alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns if c != "n_replaced"]
-    return ready.select(*columns, F.size("entities").alias("n_replaced"))
+    # Given and family name are one replacement.
+    is_name = F.transform("entities", lambda e: kind_of(e) == "name")
+    joint = F.filter("parts", lambda p, i: (p == " ") & (i > 0) & F.get(is_name, i - 1) & F.get(is_name, i))
+    return ready.select(*columns, (F.size("entities") - F.when(F.size("entities") > 0, F.size(joint)).otherwise(0))
+                        .alias("n_replaced"))

@@ -167,6 +167,40 @@ def test_surrogates_keep_format_and_identity(spark):
     assert re.sub("[0-9]", "0", new[1]) == re.sub("[0-9]", "0", ENTITIES[1])
 
 
+def replaced(spark, *texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    return [r.text for r in surrogates.replace_entities(docs, "key").orderBy("doc_id").collect()]
+
+
+def test_national_phones_and_people_are_found(spark):
+    # Made-up numbers and people; the last text has neither.
+    phones = ["(415) 555-0123", "415-555-0123", "415.555.0123", "1-415-555-0123", "(044) 555-01-23", "020 7946 0958", "01 99 00 12 34"]
+    people = ["Dr. Jane Smith", "Dr Jane Smith", "Mr Smith", "Mr. Smith", "Prof. Dr. Jane Smith", "Herr Dr. Smith"]
+    plain = "On 01-02-2024 12:30 the Smith family paid 1 250 000 for 12-34 Mill Road."
+    found = replaced(spark, *[f"Ask {x} now." for x in phones + people], "Mr. John Smith came. Smith left; John Smith's hat, Smithson.", plain)
+    for old, new in zip(phones, found):
+        assert new != f"Ask {old} now." and re.sub("[0-9]", "0", new) == re.sub("[0-9]", "0", f"Ask {old} now.")
+    for old, new in zip(people, found[len(phones):]):
+        assert "Smith" not in new and "Jane" not in new and new.startswith("Ask " + re.match(r"(?:(?:Dr|Mr|Prof|Herr)\.? )+", old)[0])
+    given, family = re.match(r"Mr\. (\w+) (\w+) came", found[-2]).groups()
+    assert found[-2] == f"Mr. {given} {family} came. {family} left; {given} {family}'s hat, Smithson."
+    assert found[-1] == plain
+
+
+def test_one_entity_has_one_surrogate_however_it_is_written(spark):
+    # Made-up people and numbers.
+    names = replaced(spark, "Mr. John Smith", "Mr. Smith", "Mrs Mary Smith", "Dr. John Lee")
+    words = [n.split() for n in names]
+    assert words[0][2] == words[1][1] == words[2][2] and words[0][1] == words[3][1] != words[2][1]
+    for same in (["+1 (415) 555-0123", "+14155550123", "+1 415 555 0123"], ["4111 1111 1111 1111", "4111-1111-1111-1111", "4111111111111111"]):
+        new = replaced(spark, *same)
+        assert len({re.sub(r"\D", "", n) for n in new}) == 1 and new[0] != same[0]
+        assert [re.sub("[0-9]", "0", n) for n in new] == [re.sub("[0-9]", "0", n) for n in same]
+    assert replaced(spark, "415-555-0123")[0].replace("-", "") == re.sub(r"\D", "", replaced(spark, "+14155550123")[0])[1:]
+    low, high = replaced(spark, "ann.lee@mail.example.com", "Ann.Lee@mail.example.com")
+    assert low == high.lower() != high
+
+
 def test_entities_in_conflict_get_other_surrogates(spark, monkeypatch):
     # Surrogates of one digit: the first attempts collide, and some are entities themselves.
     def tiny(entity, key, attempt=0):
@@ -189,7 +223,7 @@ def test_every_clash_of_surrogates_can_be_resolved(spark):
         "entity", surrogates.surrogate(F.col("entity"), "k", F.col("attempt"))).collect()}
     assert len(set(given.values())) == len(phones) and not set(given.values()) & set(phones)
     assert given["+14155550123"].startswith("+1") and given["+380441234567"].startswith("+380")
-    name = spark.range(1).select(*[F.length(surrogates.surrogate(F.lit("Mr. Lee"), "k", n)) for n in (0, 3)]).first()
+    name = spark.range(1).select(*[F.length(surrogates.surrogate(F.lit("Lee"), "k", n)) for n in (0, 3)]).first()
     assert name[1] == name[0] + 9  # three more syllables
 
 
