@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -45,6 +46,24 @@ def load_new_periods(target: DataFrame, batch: DataFrame, period_col: str,
 
 # ---------------------------------------------------------------- writers
 
+def observed(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """``df`` with an observation of how many rows pass through its first write."""
+    seen = Observation()
+    return df.observe(seen, F.count(F.lit(1)).alias("rows")), seen
+
+
+def observed_rows(seen: Observation) -> int:
+    """Rows that a finished write of an :func:`observed` table had.
+
+    Spark cuts a part of a plan that turns out to be empty, observation included, and
+    then has no figures to give: such a write had no rows.
+    """
+    try:
+        return int(seen.get["rows"])
+    except Py4JJavaError:
+        return 0
+
+
 def append_table(df: DataFrame, location: str, partition_by: Sequence[str] = ()) -> None:
     w = df.write.mode("append")
     if partition_by:
@@ -107,13 +126,12 @@ def overwrite_partitions(batch: DataFrame, location: str, partition_col: str,
                 raise ValueError(f"batch has {partition_col} values outside {list(allowed_values)}")
         if not allow_empty and rows.isEmpty():
             raise ValueError("empty batch: nothing to replace the slice with")
-        obs = Observation("rows_written")
-        observed = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
+        counted, seen = observed(rows)
         # Few files a partition, while a large partition is still split over tasks.
-        (observed.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (counted.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).parquet(location))
         filled = {r[0] for r in rows.select(partition_col).distinct().collect()} if allowed_values else set()
         for value in set(allowed_values or ()) - filled:
             (rows.limit(0).drop(partition_col).write.mode("overwrite")
              .parquet(f"{location}/{partition_col}={value}"))
-        return int(obs.get["rows"])
+        return observed_rows(seen)

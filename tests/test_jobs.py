@@ -151,3 +151,15 @@ def test_nearest_country_is_proposed(spark):
     got = {tuple(r) for r in spelling_proposals_from(unresolved, spellings, countries).collect()}
     assert got == {("ГАНАА", 1, "Ghana", 1, 3), ("ІСЛАМСЬКА  РЕСПУБЛІКА IРАНУ", 4, "Iran", 1, 3),
                    ("АТЛАНТИДА", None, None, None, 1), ("ГАЯН", 2, "Guyana", 1, 1)}
+
+
+def test_day_of_unusable_payloads_is_an_empty_load(spark):
+    # Made-up payloads: an empty list and a cut-off body.
+    from macrotrade import schemas
+    day = dt.date(2025, 3, 1)
+    feed = spark.createDataFrame([(1, day, dt.datetime(2025, 3, 1), "[]"), (2, day, dt.datetime(2025, 3, 2), '[{"cc":')],
+                                 schemas.RATE_FEED)
+    wh = Warehouse(tempfile.mkdtemp(prefix="wh-empty-day-"))
+    row = jobs.load_fx_daily(spark, feed, wh, RUN).first()
+    assert (row.status, row.records_loaded) == ("SUCCESS", 0)
+    assert spark.read.parquet(wh.path("rate_payload_rejects")).count() == 2
