@@ -1,7 +1,7 @@
 """The corpus operators applied to the tables of one folder.
 
 Every function takes ``(spark, root)``, where ``root`` holds ``documents.parquet``,
-``pages.parquet`` and ``benchmark.parquet``, and works on all of their rows.
+``embeddings.parquet`` and ``benchmark.parquet``, and works on all of their rows.
 """
 
 from __future__ import annotations
@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrotrade.llm import (
-    benchmark_leaks, language_id, mixture, pseudo_likelihood, quality_rules, simhash, surrogates,
-    token_files,
+    benchmark_leaks, embedding_links, language_id, mixture, pseudo_likelihood, quality_rules, simhash, surrogates,
+    token_files, vocabulary_links,
 )
 from macrotrade.llm.corpus import read_table
 from macrotrade.llm.token_counts import count_tokens
@@ -86,3 +86,16 @@ def likelihood_scores(spark: SparkSession, root: str) -> DataFrame:
     scored = docs.select("doc_id", pseudo_likelihood.score(docs, network).alias("found"))
     return scored.select("doc_id", "found.n_tokens", "found.log_likelihood", F.expr(
         "found.log_likelihood / nullif(found.n_tokens, 0)").alias("mean_log_likelihood"))
+
+
+def embedding_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector with its number of near copies, their group, and whether it is the one to keep."""
+    found = embedding_links.link_vectors(read_table(spark, root, "embeddings"))
+    return found.select("vec_id", "n_links", F.col("component").alias("component_id"),
+                        F.col("vec_id").eqNullSafe(F.col("component")).alias("kept"))
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document and across the corpus."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return vocabulary_links.link_tokens(docs, columns=["doc_id"]).select("row.doc_id", "*").drop("row")
