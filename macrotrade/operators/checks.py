@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macrotrade.operators.loads import observed, observed_counts
+
 
 def check_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows with a null in any of ``cols``."""
@@ -38,33 +40,33 @@ class TableChecks:
     relationships: list[tuple[str, str, str]] = field(default_factory=list)  # (col, parent, key)
 
 
-def run_checks(spark, tables: dict[str, DataFrame], specs: Sequence[TableChecks]) -> DataFrame:
+def write_checked(df: DataFrame, spec: TableChecks, write: Callable[[DataFrame], None]) -> dict[str, int]:
+    """Run ``write(df)`` and return the nulls in each not-null column, counted by the write itself."""
+    counted, seen = observed(df, *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in spec.not_null])
+    write(counted)
+    counts = observed_counts(seen)
+    return {c: counts.get(f"null_{c}", 0) for c in spec.not_null}
+
+
+def run_checks(spark: SparkSession, tables: dict[str, DataFrame], specs: Sequence[TableChecks],
+               nulls: dict[str, dict[str, int]]) -> DataFrame:
     """Failure counts per declared check as ``(table_name, check, columns, failures)``.
 
-    All not-null checks of one table are counted in a single aggregation pass.
-    ``unique`` counts distinct non-null keys seen more than once;
-    ``relationship`` counts child rows with a non-null key absent from the parent.
+    ``nulls`` has what :func:`write_checked` counted, by table. ``tables`` are read for the
+    other checks: ``unique`` counts distinct non-null keys seen more than once,
+    ``relationship`` child rows with a non-null key absent from the parent.
     """
-    parts: list[DataFrame] = []
+    layout = "table_name string, check string, columns string, failures bigint"
+    out = spark.createDataFrame([(s.table, "not_null", c, nulls[s.table][c]) for s in specs for c in s.not_null], layout)
+
+    def add(spec: TableChecks, check: str, columns: str, bad: DataFrame) -> None:
+        nonlocal out
+        out = out.union(bad.agg(F.count(F.lit(1)).alias("failures")).select(
+            F.lit(spec.table), F.lit(check), F.lit(columns), "failures"))
+
     for spec in specs:
-        df = tables[spec.table]
-        if spec.not_null:
-            counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in spec.not_null])
-            stacked = counts.select(F.inline(F.array(*[
-                F.struct(F.lit(spec.table).alias("table_name"), F.lit("not_null").alias("check"),
-                         F.lit(c).alias("columns"), F.col(c).cast("bigint").alias("failures"))
-                for c in spec.not_null])))
-            parts.append(stacked)
         for cols in spec.unique:
-            parts.append(check_unique(df, cols).agg(F.count(F.lit(1)).alias("failures")).select(
-                F.lit(spec.table).alias("table_name"), F.lit("unique").alias("check"),
-                F.lit(",".join(cols)).alias("columns"), F.col("failures").cast("bigint")))
+            add(spec, "unique", ",".join(cols), check_unique(tables[spec.table], cols))
         for col, parent, key in spec.relationships:
-            bad = check_relationship(df, col, tables[parent], key)
-            parts.append(bad.agg(F.count(F.lit(1)).alias("failures")).select(
-                F.lit(spec.table).alias("table_name"), F.lit("relationship").alias("check"),
-                F.lit(col).alias("columns"), F.col("failures").cast("bigint")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+            add(spec, "relationship", col, check_relationship(tables[spec.table], col, tables[parent], key))
     return out

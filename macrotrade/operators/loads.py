@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, nullcontext
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from macrotrade.session import new_work_dir, remove_work_dir
@@ -37,6 +39,17 @@ def upsert_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
     return target.join(batch_keys, list(keys), "left_anti").unionByName(batch)
 
 
+def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows that ``old`` and ``new`` hold a different number of times, with ``change``.
+
+    That is how many more of them ``new`` holds, below zero for those it lacks. Nulls
+    equal nulls, and columns compare by name.
+    """
+    signed = lambda df, sign: df.select(*new.columns, F.lit(sign).alias("change"))
+    return (signed(new, 1).unionByName(signed(old, -1)).groupBy(*new.columns)
+            .agg(F.sum("change").alias("change")).filter(F.col("change") != 0))
+
+
 def load_new_periods(target: DataFrame, batch: DataFrame, period_col: str,
                      keys: Sequence[str]) -> DataFrame:
     """Load only the periods the target lacks, then upsert them by ``keys``."""
@@ -46,22 +59,48 @@ def load_new_periods(target: DataFrame, batch: DataFrame, period_col: str,
 
 # ---------------------------------------------------------------- writers
 
-def observed(df: DataFrame) -> tuple[DataFrame, Observation]:
-    """``df`` with an observation of how many rows pass through its first write."""
+def observed(df: DataFrame, *counts: Column) -> tuple[DataFrame, Observation]:
+    """``df`` with an observation of its number of rows, and other counts, during its first write."""
     seen = Observation()
-    return df.observe(seen, F.count(F.lit(1)).alias("rows")), seen
+    return df.observe(seen, F.count(F.lit(1)).alias("rows"), *counts), seen
 
 
-def observed_rows(seen: Observation) -> int:
-    """Rows that a finished write of an :func:`observed` table had.
+def observed_counts(seen: Observation) -> dict[str, int]:
+    """The counts that a finished write of an :func:`observed` table left, by name.
 
     Spark cuts a part of a plan that turns out to be empty, observation included, and
-    then has no figures to give: such a write had no rows.
+    then has no figures to give: such a write had no rows, and there are no counts.
     """
     try:
-        return int(seen.get["rows"])
+        return dict(seen.get)
     except Py4JJavaError:
-        return 0
+        return {}
+
+
+def observed_rows(seen: Observation) -> int:
+    """Rows that a finished write of an :func:`observed` table had."""
+    return observed_counts(seen).get("rows", 0)
+
+
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None where there is none. A damaged table is an error."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def loaded_values(spark: SparkSession, location: str, partition_col: str) -> set[str]:
+    """The partitions that a table has, by their names alone; no row is read.
+
+    A slice that was loaded without rows counts too. Names are as in the folder, so
+    years come as text.
+    """
+    table = read_if_written(spark, location)
+    folders = (part for file in (table.inputFiles() if table else []) for part in file.split("/"))
+    return {unquote(f.partition("=")[2]) for f in folders if f.startswith(f"{partition_col}=")}
 
 
 def append_table(df: DataFrame, location: str, partition_by: Sequence[str] = ()) -> None:
@@ -135,3 +174,25 @@ def overwrite_partitions(batch: DataFrame, location: str, partition_col: str,
             (rows.limit(0).drop(partition_col).write.mode("overwrite")
              .parquet(f"{location}/{partition_col}={value}"))
         return observed_rows(seen)
+
+
+def upsert_partitions(batch: DataFrame, location: str, keys: Sequence[str], partition_col: str,
+                      gone: DataFrame | None = None) -> int:
+    """Upsert ``batch`` by ``keys``, reading and writing only the partitions that its keys lie in.
+
+    Rows of one key must lie in one partition, as when a month is part of the key. Target
+    rows whose key is in the batch, or in ``gone``, are deleted, then the batch is
+    inserted; null keys never match. Both need ``keys`` and ``partition_col``. Returns the
+    number of rows that these partitions hold now.
+    """
+    with staged(batch, "upsert") as rows:
+        places = [*keys, *({partition_col} - set(keys))]
+        touched = rows.select(*places) if gone is None else rows.select(*places).unionByName(gone.select(*places))
+        values = [r[0] for r in touched.select(partition_col).distinct().collect()]
+        if not values:
+            return 0
+        table = read_if_written(batch.sparkSession, location)
+        old = rows.limit(0) if table is None else table.select(*rows.columns).filter(F.col(partition_col).isin(values))
+        kept = old.join(touched.select(*keys).dropna().distinct(), list(keys), "left_anti")
+        return overwrite_partitions(kept.unionByName(rows), location, partition_col, allowed_values=values,
+                                    allow_empty=True)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macrotrade.functions.text import strip_unicode
@@ -37,9 +37,9 @@ def filter_years(df: DataFrame, col: str, lo: int | None = None, hi: int | None
     return df.filter(cond) if (lo is not None or hi is not None) else df
 
 
-def exclude_labels(df: DataFrame, col: str, labels: Sequence[str]) -> DataFrame:
-    """Drop rows whose trimmed label is in ``labels``; like SQL ``NOT IN``, nulls go too."""
-    return df.filter(~strip_unicode(col).isin(list(labels)))
+def exclude_labels(df: DataFrame, col: str, labels: Sequence[str], keep_null: bool = False) -> DataFrame:
+    """Drop rows whose trimmed label is in ``labels``; like SQL ``NOT IN``, nulls go too unless kept."""
+    return df.filter(~F.coalesce(strip_unicode(col).isin(list(labels)), F.lit(not keep_null)))
 
 
 def select_series(df: DataFrame, col: str, value) -> DataFrame:
@@ -97,32 +97,20 @@ def sort_rows(df: DataFrame, cols: Sequence[str], collation: str | None = None)
 
 
 def assign_surrogate_ids(df: DataFrame, order: Sequence[str], out_col: str = "id",
-                         start: int = 1) -> DataFrame:
+                         start: int = 1, prefix: int = 3) -> DataFrame:
     """1-based position of each row in the global order of ``order`` (a total order).
 
-    The rows are range-partitioned and sorted in parallel and checkpointed,
-    which pins both the partitions and the row order inside each. A row's
-    ``monotonically_increasing_id`` then carries its partition index (upper
-    bits) and its position within the partition (lower 33 bits); one small job
-    counts each partition, and the id is the partition's offset plus the
-    position. No step gathers rows into a single task, and everything stays in
-    the JVM.
+    Rows are numbered within groups that follow each other in that order: those whose
+    first column begins with the same ``prefix`` characters, or is equal where it isn't
+    text. A group's first number comes from a running total over the groups, one small
+    row each. Nothing runs before an action on the result.
     """
-    from macrotrade.session import checkpoint_root
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = max(1, spark.sparkContext.defaultParallelism)
-    pinned = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
-    located = (pinned.withColumn("_mid", F.monotonically_increasing_id())
-               .withColumns({"_pid": F.shiftright("_mid", 33),
-                             "_pos": F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))})
-               .drop("_mid"))
-    counts = sorted((r["_pid"], r["n"]) for r in
-                    located.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
-    offsets, running = [], start
-    for pid, cnt in counts:
-        offsets += [F.lit(pid), F.lit(running)]
-        running += cnt
-    offset = F.element_at(F.create_map(*offsets), F.col("_pid")) if offsets else F.lit(start)
-    return (located.withColumn(out_col, (offset + F.col("_pos")).cast("long"))
-            .drop("_pid", "_pos"))
+    text = dict(df.dtypes)[order[0]] == "string"
+    rows = df.withColumn("_group", F.substring(order[0], 1, prefix) if text else F.col(order[0]))
+    earlier = Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    groups = rows.groupBy("_group").agg(F.count(F.lit(1)).alias("_rows")).select(
+        F.col("_group").alias("_of"), F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_group").orderBy(*order))
+    return (rows.withColumn("_place", place).join(groups, F.col("_group").eqNullSafe(F.col("_of")))
+            .withColumn(out_col, (F.col("_before") + F.col("_place") + (start - 1)).cast("long"))
+            .drop("_group", "_of", "_before", "_place"))

@@ -52,17 +52,24 @@ def resolved_country_trade(country_monthly: DataFrame, spellings: DataFrame,
                            countries: DataFrame) -> DataFrame:
     """Country-month trade with the canonical country, before any rate is attached.
 
-    The total row and two unmapped labels are left out (compared trimmed).
+    The total row and two unmapped labels are left out (compared trimmed); rows without
+    a label stay, without a country.
     """
-    facts = exclude_labels(country_monthly, "country", MART_EXCLUDED_LABELS)
+    facts = exclude_labels(country_monthly, "country", MART_EXCLUDED_LABELS, keep_null=True)
     return resolve_alias(facts, "country", spellings, countries)
 
 
 def country_trade_build(spark: SparkSession, root: str) -> DataFrame:
-    """``resolved_country_trade`` of the landed tables, for reports that need no rate."""
-    return resolved_country_trade(
+    """The rows of the trade summary without its rates, for reports that need none.
+
+    As in the summary, a row counts once for each name the dollar had in its month.
+    """
+    trade = resolved_country_trade(
         silver.trade_country_monthly_build(spark, root),
         landed(spark, root, "country_spellings"), landed(spark, root, "country_list"))
+    rates = select_series(bronze.fx_daily_load(spark, root), "currency_code", "USD").dropna(subset=["rate"])
+    names = rates.select("currency_name", F.trunc("date", "month").alias("date")).distinct().select("date")
+    return join_dimension(trade, names, "date", "left")
 
 
 def trade_summary_from(country_monthly: DataFrame, spellings: DataFrame, countries: DataFrame,
@@ -115,9 +122,7 @@ def trade_product_location_from(product_monthly: DataFrame, subgroups: DataFrame
 
 
 def trade_product_location_build(spark: SparkSession, root: str) -> DataFrame:
-    raw = bronze.product_dict_raw_load(spark, root)
-    groups = silver.product_groups_from_raw(raw)
+    groups, subgroups = silver.dictionary_tables(spark, root)
     return trade_product_location_from(
-        silver.trade_product_monthly_build(spark, root),
-        silver.product_subgroups_from_raw(raw, groups), groups,
+        silver.trade_product_monthly_build(spark, root), subgroups, groups,
         landed(spark, root, "country_spellings"), landed(spark, root, "country_list"))

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrotrade.functions.dates import format_period
-from macrotrade.functions.text import normalize_label, product_code, strip_unicode
+from macrotrade.functions.text import normalize_label, product_code
 from macrotrade.operators.loads import stage
-from macrotrade.operators.relational import MISC_SECTION, assign_surrogate_ids, join_dimension
+from macrotrade.operators.relational import MISC_SECTION, assign_surrogate_ids, exclude_labels, join_dimension
 from macrotrade.operators.sheets import split_hierarchy
 from macrotrade.operators.timeseries import change_ratio, decumulate, monthly_median
 from macrotrade.plans import bronze
@@ -59,14 +59,14 @@ def trade_country_monthly_from_raw(trade_raw: DataFrame, year: int | None = None
     """Per country row: year-to-date totals and the monthly values recovered from them.
 
     Country rows are section rows (no group, no product) other than the
-    miscellaneous-goods section. The running totals are decumulated per series,
+    miscellaneous-goods section; a row without a label stays. The running totals are decumulated per series,
     country label (as given) and year, in period order. Columns ``by`` keep apart
     several states of the same trade rows.
     """
     if year is not None:
         trade_raw = trade_raw.filter(F.col("year") == year)
     parents, _ = split_hierarchy(trade_raw)
-    parents = parents.filter(strip_unicode("name_complex") != MISC_SECTION)
+    parents = exclude_labels(parents, "name_complex", [MISC_SECTION], keep_null=True)
     rows = parents.select("series", F.col("name_complex").alias("country"),
                           *[F.col(s).alias(t) for s, t in RUNTOTALS.items()],
                           "year", "period", "date", "row_idx", *by)
@@ -137,11 +137,8 @@ def product_subgroups_from_raw(dict_raw: DataFrame, groups: DataFrame) -> DataFr
         "group_name", normalize_label("name_complex").alias("subgroup"),
         F.trim("name_complex_eng").alias("subgroup_eng"),
         product_code("name_complex").alias("product_id"), "year").distinct()
-    linked = attach_group_id(rows, groups).select("subgroup", "subgroup_eng", "product_id",
-                                                  "id_group", "year")
-    # Written once and read back so joins onto the facts see its real (small)
-    # size; estimated through the join above it would look far larger.
-    return stage(linked, "product-subgroups")
+    return attach_group_id(rows, groups).select("subgroup", "subgroup_eng", "product_id",
+                                                "id_group", "year")
 
 
 def attach_group_id(subgroups: DataFrame, groups: DataFrame) -> DataFrame:
@@ -150,6 +147,17 @@ def attach_group_id(subgroups: DataFrame, groups: DataFrame) -> DataFrame:
                           ["group_name", "year"], "inner")
 
 
+def dictionary_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Product groups and subgroups, written once and read back.
+
+    Joins onto the facts then see their real, small size and broadcast them; estimated
+    through the joins that make them they would look far larger.
+    """
+    raw = stage(bronze.product_dict_raw_load(spark, root), "product-dictionary")
+    groups = stage(product_groups_from_raw(raw), "product-groups")
+    return groups, stage(product_subgroups_from_raw(raw, groups), "product-subgroups")
+
+
 def product_subgroups_build(spark: SparkSession, root: str) -> DataFrame:
     raw = bronze.product_dict_raw_load(spark, root)
     return product_subgroups_from_raw(raw, product_groups_from_raw(raw))

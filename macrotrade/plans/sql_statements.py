@@ -122,7 +122,7 @@ trade_country_monthly AS (
          import_value_th_dol_usa - coalesce(lag(import_value_th_dol_usa) OVER w, 0) AS import_value_month
   FROM trade_raw
   WHERE group_label IS NULL AND product_name IS NULL
-    AND """ + _strip("name_complex") + """ <> 'Різне'
+    AND """ + _strip("name_complex") + """ IS DISTINCT FROM 'Різне'
   WINDOW w AS (PARTITION BY series, name_complex, year ORDER BY period, row_idx)
 )"""
 
@@ -203,7 +203,7 @@ trade_summary AS (
   LEFT JOIN country_spellings s ON s.name_for_stg = t.country
   LEFT JOIN country_list c ON c.country_id = s.country_id
   LEFT JOIN (SELECT * FROM fx_monthly WHERE currency_code = 'USD') u ON u.month_date = t.date
-  WHERE """ + _strip("t.country") + " NOT IN " + _EXCLUDED + """
+  WHERE coalesce(""" + _strip("t.country") + " NOT IN " + _EXCLUDED + """, true)
 )"""
 
 TRADE_SUMMARY_SQL = "WITH " + TRADE_SUMMARY_CTE + """
@@ -363,7 +363,7 @@ trade_country_monthly AS (
          export_value_th_dol_usa - coalesce(lag(export_value_th_dol_usa) OVER w, 0) AS export_value_month
   FROM trade_raw
   WHERE group_label IS NULL AND product_name IS NULL
-    AND """ + _strip("name_complex") + """ <> 'Різне'
+    AND """ + _strip("name_complex") + """ IS DISTINCT FROM 'Різне'
   WINDOW w AS (PARTITION BY series, name_complex, year ORDER BY period, row_idx)
 ),
 countries AS (
@@ -390,7 +390,7 @@ trade_country_monthly AS (
          import_value_th_dol_usa - coalesce(lag(import_value_th_dol_usa) OVER w, 0) AS import_value_month
   FROM trade_raw
   WHERE group_label IS NULL AND product_name IS NULL
-    AND """ + _strip("name_complex") + """ <> 'Різне'
+    AND """ + _strip("name_complex") + """ IS DISTINCT FROM 'Різне'
   WINDOW w AS (PARTITION BY series, name_complex, year ORDER BY period, row_idx)
 )
 SELECT 'country' AS level, series, country AS label, CAST(NULL AS VARCHAR) AS product_name, period,

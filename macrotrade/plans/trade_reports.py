@@ -292,10 +292,8 @@ def partner_mix_from(product_monthly: DataFrame, subgroups: DataFrame, groups: D
 
 
 def partner_product_mix(spark: SparkSession, root: str) -> DataFrame:
-    raw = bronze.product_dict_raw_load(spark, root)
-    groups = silver.product_groups_from_raw(raw)
-    return partner_mix_from(silver.trade_product_monthly_build(spark, root),
-                            silver.product_subgroups_from_raw(raw, groups), groups,
+    groups, subgroups = silver.dictionary_tables(spark, root)
+    return partner_mix_from(silver.trade_product_monthly_build(spark, root), subgroups, groups,
                             landed(spark, root, "country_spellings"), landed(spark, root, "country_list"))
 
 

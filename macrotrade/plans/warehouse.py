@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from macrotrade.operators.loads import read_if_written
 from macrotrade.session import new_work_dir
 
 LAYERS = {
@@ -20,20 +20,10 @@ LAYERS = {
     "trade_file_rejects": "rejects", "trade_value_rejects": "rejects",
     "rate_payload_rejects": "rejects", "inflation_rejects": "rejects",
     "policy_rate_rejects": "rejects", "dict_file_rejects": "rejects",
-    "dict_missing_files": "rejects",
+    "dict_missing_files": "rejects", "link_rejects": "rejects",
 }
 
 
-def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None where there is none. A damaged table is an error."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-
-
 @dataclass
 class Warehouse:
     root: str

@@ -151,12 +151,20 @@ def extract_html_table(pages: DataFrame, table_idx: int = 0, key: str = "page_id
         rows, TABLE_CELLS_SCHEMA)
 
 
+def resolve(url: str, href: str) -> str | None:
+    """The absolute address of a link on the page at ``url``; None if either is malformed."""
+    try:
+        return urljoin(url, href)
+    except ValueError:
+        return None
+
+
 def extract_file_links(pages: DataFrame, suffixes=(".xls", ".xlsx"), key: str = "page_id",
                        url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Anchor hrefs ending exactly in one of ``suffixes``, resolved against the page URL.
 
     The suffix test is case-sensitive and a query string after the extension
-    defeats it. One row per page and distinct absolute link.
+    defeats it. One row per anchor; ``link`` is null where the address can't be resolved.
     """
     suffixes = tuple(suffixes)
 
@@ -168,7 +176,7 @@ def extract_file_links(pages: DataFrame, suffixes=(".xls", ".xlsx"), key: str =
                     if h.endswith(suffixes):
                         ids.append(int(pid))
                         hrefs.append(h)
-                        resolved.append(urljoin(url or "", h))
+                        resolved.append(resolve(url or "", h))
             yield pd.DataFrame({"page_id": pd.Series(ids, dtype="int64"),
                                 "href": pd.Series(hrefs, dtype="object"),
                                 "link": pd.Series(resolved, dtype="object")})

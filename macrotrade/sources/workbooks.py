@@ -12,6 +12,8 @@ import io
 import posixpath
 import re
 import zipfile
+from collections.abc import Iterator, Sequence
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -65,50 +67,66 @@ def _first_sheet_path(z: zipfile.ZipFile) -> str:
     raise ValueError("first sheet not found")
 
 
-def decode_xlsx(content: bytes) -> list[list[str | None]]:
+def _elements(z: zipfile.ZipFile, part: str, tag: str) -> Iterator[ET.Element]:
+    """Each ``tag`` element of a part in order, forgotten once the next one is read."""
+    with z.open(part) as stream:
+        steps = ET.iterparse(stream, events=("start", "end"))
+        parents: list[ET.Element] = []
+        for event, element in steps:
+            if event == "start":
+                parents.append(element)
+                continue
+            parents.pop()
+            if element.tag == f"{{{_NS['m']}}}{tag}":
+                yield element
+                parents[-1].remove(element)
+
+
+def _row_cells(row: ET.Element, shared: Sequence[str]) -> dict[int, str | None]:
+    """A sheet row's cell texts by column."""
+    cells: dict[int, str | None] = {}
+    column = 0
+    for c in row.findall("m:c", _NS):
+        ref = c.get("r")
+        column = _col_index(_REF.match(ref).group(1)) if ref else column
+        kind, v = c.get("t"), c.find("m:v", _NS)
+        if kind == "inlineStr":
+            cells[column] = _text(c.find("m:is", _NS))
+        elif v is None:
+            cells[column] = None
+        elif kind == "s":
+            cells[column] = shared[int(v.text)]
+        else:
+            cells[column] = _number(v.text) if kind in (None, "n") else v.text
+        column += 1
+    return cells
+
+
+def decode_xlsx(content: bytes) -> Iterator[list[str | None]]:
     """Cell texts of the first sheet, one list per row, padded to the sheet's width.
 
-    Row positions follow the sheet: rows missing from the file come back as
-    all-null rows, so a row's index is its position in the sheet.
+    Row positions follow the sheet: rows missing from the file come back as all-null
+    rows, so a row's index is its position in the sheet. The sheet is read twice, row by
+    row: once for its width, which also finds any damage before the first row is given.
+    Only the workbook's distinct texts are kept in memory.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as z:
-        shared: list[str] = []
-        if "xl/sharedStrings.xml" in z.namelist():
-            sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in sst.findall("m:si", _NS)]
-        sheet = ET.fromstring(z.read(_first_sheet_path(z)))
-    rows: dict[int, dict[int, str | None]] = {}
-    width = 0
-    for row in sheet.iter(f"{{{_NS['m']}}}row"):
-        r_idx = int(row.get("r")) - 1
-        cells = rows.setdefault(r_idx, {})
-        next_col = 0
-        for c in row.findall("m:c", _NS):
-            ref = c.get("r")
-            col = _col_index(_REF.match(ref).group(1)) if ref else next_col
-            kind = c.get("t")
-            v = c.find("m:v", _NS)
-            if kind == "inlineStr":
-                value = _text(c.find("m:is", _NS))
-            elif v is None:
-                value = None
-            elif kind == "s":
-                value = shared[int(v.text)]
-            elif kind in (None, "n"):
-                value = _number(v.text)
-            else:
-                value = v.text
-            cells[col] = value
-            next_col = col + 1
-        span = row.get("spans")
-        width = max(width, next_col, int(span.split(":")[1]) if span else 0)
-    if not rows:
-        return []
-    last = max(rows)
-    return [[rows.get(i, {}).get(j) for j in range(width)] for i in range(last + 1)]
-
-
-def decode_workbook(content: bytes) -> list[list[str | None]]:
+        shared = [_text(si) for si in _elements(z, "xl/sharedStrings.xml", "si")] if "xl/sharedStrings.xml" in z.namelist() else []
+        sheet, width = _first_sheet_path(z), 0
+        for row in _elements(z, sheet, "row"):
+            span = row.get("spans")
+            width = max(width, 1 + max(_row_cells(row, shared), default=-1), int(span.split(":")[1]) if span else 0)
+        at = 0
+        for row in _elements(z, sheet, "row"):
+            place = int(row.get("r", at + 1)) - 1
+            for _ in range(at, place):
+                yield [None] * width
+            cells = _row_cells(row, shared)
+            yield [cells.get(i) for i in range(width)]
+            at = place + 1
+
+
+def decode_workbook(content: bytes) -> Iterator[list[str | None]]:
     """Cell texts of a workbook; its format shows in its first bytes, not in its name."""
     if content.startswith(b"PK"):
         return decode_xlsx(content)
@@ -117,24 +135,26 @@ def decode_workbook(content: bytes) -> list[list[str | None]]:
     raise ValueError("not a workbook" if content else "empty file")
 
 
-def decode_workbooks(files: DataFrame) -> DataFrame:
+def decode_workbooks(files: DataFrame, batch_rows: int = 5000) -> DataFrame:
     """``(source_file, landed_at, row_idx, cells, error)`` for every row of every workbook.
 
-    ``files`` has ``source_file``, ``landed_at`` and ``content``. One workbook is held in
-    memory at a time.
+    ``files`` has ``source_file``, ``landed_at`` and ``content``. Rows leave a task
+    ``batch_rows`` at a time, so its memory doesn't grow with the sheets.
     """
     def rows(batches):
         for batch in batches:
             for name, landed_at, content in batch.itertuples(index=False):
-                error = None
+                at = 0
                 try:
                     grid = decode_workbook(bytes(content or b""))
+                    while some := list(islice(grid, batch_rows)):
+                        yield pd.DataFrame({"source_file": name, "landed_at": landed_at,
+                                            "row_idx": pd.Series(range(at, at + len(some)), dtype="Int64"),
+                                            "cells": pd.Series(some, dtype="object"), "error": None})
+                        at += len(some)
                 except Exception as exc:  # a bad file becomes one error row
-                    grid, error = [None], f"{type(exc).__name__}: {exc}"
-                yield pd.DataFrame({
-                    "source_file": name, "landed_at": landed_at,
-                    "row_idx": pd.Series(range(len(grid)) if error is None else [None], dtype="Int64"),
-                    "cells": pd.Series(grid, dtype="object"), "error": error})
+                    yield pd.DataFrame({"source_file": name, "landed_at": landed_at, "row_idx": pd.Series([None], dtype="Int64"),
+                                        "cells": pd.Series([None], dtype="object"), "error": f"{type(exc).__name__}: {exc}"})
 
     ship_package(files.sparkSession)
     return files.select("source_file", "landed_at", "content").mapInPandas(rows, DECODED_SCHEMA)

@@ -232,14 +232,16 @@ def test_html_table_cells_first_table_only(spark):
 
 
 def test_model_checks_counts(spark):
-    from macrotrade.operators.checks import TableChecks, run_checks
+    from macrotrade.operators.checks import TableChecks, run_checks, write_checked
     t = spark.createDataFrame([(1, None, "a"), (1, 2, None), (None, 3, "c")],
                               "k int, x int, y string")
     parent = spark.createDataFrame([(2,)], "x int")
-    got = {(r.table_name, r.check, r.columns): r.failures for r in run_checks(
-        spark, {"t": t, "p": parent},
-        [TableChecks("t", not_null=["k", "x", "y"], unique=[["k"]],
-                     relationships=[("x", "p", "x")])]).collect()}
+    spec = TableChecks("t", not_null=["k", "x", "y"], unique=[["k"]], relationships=[("x", "p", "x")])
+    discard = lambda df: df.write.format("noop").mode("overwrite").save()
+    nulls = write_checked(t, spec, discard)
+    assert write_checked(t.limit(0), spec, discard) == {"k": 0, "x": 0, "y": 0}
+    got = {(r.table_name, r.check, r.columns): r.failures
+           for r in run_checks(spark, {"t": t, "p": parent}, [spec], {"t": nulls}).collect()}
     assert got == {("t", "not_null", "k"): 1, ("t", "not_null", "x"): 1,
                    ("t", "not_null", "y"): 1, ("t", "unique", "k"): 1,
                    ("t", "relationship", "x"): 1}

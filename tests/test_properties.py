@@ -53,3 +53,11 @@ def test_surrogate_ids_are_consecutive_in_order(spark):
     out = assign_surrogate_ids(df, ["x"], "n").orderBy("x").collect()
     assert [r.n for r in out] == list(range(1, 501))
     assert [r.x for r in out] == list(range(500))
+
+
+def test_surrogate_ids_follow_names_of_one_beginning(spark):
+    names = [None, "", "I", "I a", "IV b", "II c", "II c", "Єва", "Їжак", "Яна"]
+    df = spark.createDataFrame([(n, y) for n in names for y in (2024, 2023)], "name string, year int").distinct()
+    out = [tuple(r) for r in assign_surrogate_ids(df, ["name", "year"], "n", start=5, prefix=2).orderBy("n").collect()]
+    ordered = sorted({(n, y) for n in names for y in (2023, 2024)}, key=lambda r: (r[0] is not None, r[0] or "", r[1]))
+    assert out == [(*row, 5 + i) for i, row in enumerate(ordered)]
