@@ -73,7 +73,8 @@ class WordPieces:
         """Encode the words that are new.
 
         A word of letters and the punctuation after it have ids of their own, so
-        punctuation does not make a word new.
+        punctuation does not make a word new. After İ they don't: in lower case it ends in
+        a combining dot, which joins the punctuation.
         """
         if len(self.number) > MOST_WORDS:
             self.forget()
@@ -85,7 +86,7 @@ class WordPieces:
                 letters.add(word)
                 continue
             core = text.rstrip(string.punctuation)
-            if core.isalpha():
+            if core.isalpha() and not core.endswith("İ"):
                 core = core.encode()
                 joined.append((word, core, word[len(core):]))
                 letters.add(core)

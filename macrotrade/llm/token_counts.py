@@ -27,8 +27,9 @@ from macrotrade.session import ship_package
 
 COMMON_WORDS = 500_000
 ROWS = 1000
-# A letter and the ASCII punctuation after it never share a piece.
-WORD_END = r"(\pL)([!-/:-@\[-`{-~])"
+# A letter and the ASCII punctuation after it never share a piece. The exception is İ: in lower
+# case it is an i and a combining dot, and the dot belongs to what follows.
+WORD_END = r"([^\PLİ])([!-/:-@\[-`{-~])"
 
 
 def fold(texts: pa.Array, path: str) -> pa.Array:
