@@ -6,6 +6,8 @@ Every function takes ``(spark, root)``, where ``root`` holds ``documents.parquet
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,8 +76,13 @@ def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
                         F.col("found.score").alias("score"))
 
 
-def surrogate_texts(spark: SparkSession, root: str, key: str = "corpus") -> DataFrame:
-    """Every document with its personal data replaced by surrogates."""
+def surrogate_texts(spark: SparkSession, root: str, key: str | None = None) -> DataFrame:
+    """Every document with its personal data replaced by surrogates.
+
+    The secret key comes from the setting ``spark.macrotrade.surrogateKey``. Without one, every
+    run has a new key, so that its surrogates are those of no other run.
+    """
+    key = key or spark.conf.get("spark.macrotrade.surrogateKey", None) or secrets.token_hex(32)
     return surrogates.replace_entities(read_table(spark, root, "documents").select("doc_id", "text"), key)
 
 

@@ -23,7 +23,7 @@ from macrotrade.llm.corpus import written
 # What each kind looks like. No pattern can begin inside a longer run of its characters.
 KINDS = {
     "email": r"(?<![\w.+-])[\w.+-]{1,64}+@[\w-]{1,63}+(?:\.[\w-]{1,63}+)+",
-    "secret": r"(?<![0-9A-Za-z])(?=[A-Fa-f]*\d)(?:[0-9a-f]{32,128}+|[0-9A-F]{32,128}+)(?![0-9A-Za-z])",
+    "secret": r"(?<![0-9A-Za-z])(?=[A-Fa-f]*\d)(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+)(?![0-9A-Za-z])",
     "address": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
     "card": r"(?<![\w-])\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}(?![\w-])",
     "phone": (r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\w)"
@@ -34,9 +34,10 @@ KINDS = {
     "name": r"\p{Lu}\p{Ll}+(?:[-'’]\p{Lu}\p{Ll}+)*",
 }
 TITLE = r"(?:(?:Mrs?|Ms|Mme|Sra?|Dr|Prof)\.?|M\.|Miss|Frau|Herrn?|Пані?)"
-# A name is one of up to two words after a title, and no title itself.
+# A name is one of up to four words after a title, and no title itself.
+EARLIER = r"\p{Lu}\p{Ll}{1,30}(?:[-'’]\p{Lu}\p{Ll}{1,30})? "
 TITLED = (rf"(?=\p{{Lu}}\p{{Ll}})(?!{TITLE} )(?<=(?<![\w\p{{L}}]){TITLE} "
-          rf"(?:\p{{Lu}}\p{{Ll}}{{1,30}}(?:[-'’]\p{{Lu}}\p{{Ll}}{{1,30}})? )?){KINDS['name']}")
+          rf"(?:{EARLIER}(?:{EARLIER}(?:{EARLIER})?)?)?){KINDS['name']}")
 PATTERN = "|".join(f"(?:{TITLED if kind == 'name' else p})" for kind, p in KINDS.items())
 # Every entity has a digit, an @ or a title; a text without any need not be searched.
 SIGNS = "[@0-9]"
@@ -76,6 +77,11 @@ def entities_in(text: Column) -> Column:
     return F.coalesce(_with_names(text, lambda p: F.regexp_extract_all(text, p, 0)), F.array().cast("array<string>"))
 
 
+def is_personal(entity: Column) -> Column:
+    """Whether what looks like an entity is one: a card number has a valid check digit."""
+    return ~entity.rlike(f"^(?:{KINDS['card']})$") | (_check_sum(F.regexp_replace(entity, r"\D", "")) == 0)
+
+
 def _bound(f, **values: Column) -> Column:
     """``f`` of a struct of ``values``, each of which is computed once."""
     return F.element_at(F.transform(F.array(F.struct(*[v.alias(k) for k, v in values.items()])), f), 1)
@@ -161,7 +167,9 @@ def surrogate(entity: Column, key: str, attempt: Column | int = 0) -> Column:
     card = F.concat(F.regexp_replace(shaped, r"\d$", ""), last.cast("string"))
     octets = F.concat_ws(".", *[(F.conv(F.substring(digest, 1 + 4 * k, 4), 16, 10).cast("int") % 223 + 1)
                                 .cast("string") for k in range(4)])
-    hexadecimal = F.substring(F.concat(digest, F.sha2(digest, 256)), F.lit(1), F.length(entity))
+    digests = F.transform(F.sequence(F.lit(0), (F.length(entity) / 64).cast("int")),
+                          lambda i: F.sha2(F.concat(digest, i.cast("string")), 256))
+    hexadecimal = F.substring(F.concat_ws("", digests), F.lit(1), F.length(entity))
     top = F.regexp_extract(entity, r"\.[\w-]+$", 0)
     email = F.concat(_same_shape(F.substring_index(entity, "@", 1), digest, F.lit(0)), more, F.lit("@"),
                      _same_shape(F.regexp_extract(entity, r"@(.*)\.[\w-]+$", 1), F.reverse(digest), F.lit(0)), top)
@@ -197,9 +205,11 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
     """``docs`` with surrogates in ``text``, and ``n_replaced``, how many were put in.
 
     A null text stays null with 0 replaced. Rows and other columns stay as they are; a
-    column of ``docs`` named ``n_replaced`` is replaced.
+    column of ``docs`` named ``n_replaced`` is replaced. Whoever knows ``key`` can tell
+    which surrogate an entity gets, so it must be secret.
     """
-    entities = written(docs.select(F.explode(F.transform(entities_in(F.col(text)), normal)).alias("entity")).distinct(), "entities")
+    personal = F.filter(entities_in(F.col(text)), is_personal)
+    entities = written(docs.select(F.explode(F.transform(personal, normal)).alias("entity")).distinct(), "entities")
     moved = conflicts(entities, key)
     packed = docs.select(F.struct("*").alias("row"), F.col(text).alias("body"))
     numbered = packed.select("row", "body", entities_in(F.col("body")).alias("entities"))
@@ -213,8 +223,9 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
                 .agg(F.map_from_entries(F.collect_list(F.struct("entity", "attempt"))).alias("attempts")))
         tries = numbered.join(told, "row_id", "left")
     forms = F.transform("entities", lambda e: F.struct(e.alias("entity"), normal(e).alias("form")))
-    new = F.transform(forms, lambda x: in_format(surrogate(
+    new = F.transform(forms, lambda x: F.when(is_personal(x["entity"]), in_format(surrogate(
         x["form"], key, F.coalesce(F.try_element_at("attempts", x["form"]), F.lit(0))), x["entity"], x["form"]))
+        .otherwise(x["entity"]))
     # The parts between the entities and the surrogates take turns.
     parts = _with_names(F.col("body"), lambda p: F.split("body", p, -1))
     ready = tries.select("row", "body", "entities", F.when(F.size("entities") > 0, new).alias("new"),
@@ -225,5 +236,5 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
     # Given and family name are one replacement.
     is_name = F.transform("entities", lambda e: kind_of(e) == "name")
     joint = F.filter("parts", lambda p, i: (p == " ") & (i > 0) & F.get(is_name, i - 1) & F.get(is_name, i))
-    return ready.select(*columns, (F.size("entities") - F.when(F.size("entities") > 0, F.size(joint)).otherwise(0))
+    return ready.select(*columns, (F.size(F.filter("entities", is_personal)) - F.when(F.size("entities") > 0, F.size(joint)).otherwise(0))
                         .alias("n_replaced"))
