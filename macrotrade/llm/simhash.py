@@ -41,6 +41,7 @@ FLIPS = np.array([0, *SINGLE, *(SINGLE[a] | SINGLE[b] for half in (0, 32)
                  dtype=np.uint64)
 NEAR = 64  # flips up to this number change one bit at most
 VALUES_PER_BUCKET = 1_500_000
+FINGERPRINTS_PER_TASK = 10_000
 
 
 def shingle_hashes(text: bytes | None, size: int) -> np.ndarray:
@@ -124,9 +125,11 @@ def _link(rows: pd.DataFrame) -> pd.DataFrame:
 def close_fingerprints(fingerprints: DataFrame) -> DataFrame:
     """Links (a, b) that connect all distinct ``fp`` values up to three bits apart."""
     ship_package(fingerprints.sparkSession)
-    values = fingerprints.count() * (len(FLIPS) + NEAR) // 2
-    buckets = values // VALUES_PER_BUCKET + 1
-    reached = fingerprints.mapInPandas(_emit(buckets), "bucket long, reached binary, flips binary")
+    n = fingerprints.count()
+    buckets = n * (len(FLIPS) + NEAR) // 2 // VALUES_PER_BUCKET + 1
+    # A fingerprint takes few bytes but reaches hundreds of values.
+    spread = fingerprints.repartition(n // FINGERPRINTS_PER_TASK + 1, "fp")
+    reached = spread.mapInPandas(_emit(buckets), "bucket long, reached binary, flips binary")
     return reached.groupBy("bucket").applyInPandas(_link, "a long, b long")
 
 
@@ -154,13 +157,8 @@ def components(links: DataFrame) -> DataFrame:
         links = written(smaller.union(low).distinct(), "links")
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3, text: str = "text",
-                    key: str = "doc_id") -> DataFrame:
-    """Each document's ``key``, ``fp`` and ``component``, the smallest key it links to.
-
-    Documents link when their fingerprints differ in at most three bits. Texts without words, null ones included, share the fingerprint 0 and link
-    like any other. Rows with a null key take part but are never the smallest.
-    """
+def groups(docs: DataFrame, shingle: int, text: str, key: str) -> tuple[DataFrame, DataFrame]:
+    """Each document's ``key`` and ``fp``; each ``fp`` with its group's ``root`` and smallest key."""
     ship_package(docs.sparkSession)
     marked = written(docs.select(F.col(key).alias("key"), fingerprint(F.col(text), shingle).alias("fp")),
                      "fingerprints")
@@ -169,15 +167,36 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, text: str = "text",
     roots = components(links).select(F.col("node").alias("fp"), "root")
     rooted = distinct.join(roots, "fp", "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
     firsts = rooted.groupBy("root").agg(F.min("first").alias("component"))
-    named = rooted.join(firsts, "root").select("fp", "component")
-    return marked.join(named, "fp", "left").select(F.col("key").alias(key), "fp", "component")
+    return marked, rooted.join(firsts, "root").select("fp", "root", "component")
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 3, text: str = "text",
+                    key: str = "doc_id") -> DataFrame:
+    """Each document's ``key``, ``fp`` and ``component``, the smallest key it links to.
+
+    Documents link when their fingerprints differ in at most three bits. Texts without
+    words, null ones included, share the fingerprint 0 and link like any other. Very long
+    texts are read whole. Rows with a null key take part but are never the smallest;
+    repeated rows are one row each.
+    """
+    marked, named = groups(docs, shingle, text, key)
+    return marked.join(named.drop("root"), "fp", "left").select(F.col("key").alias(key), "fp", "component")
 
 
 def keep_one(docs: DataFrame, shingle: int = 3, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` without near copies: of each group the smallest key stays.
+    """The rows of ``docs`` without near copies: one row of each group, of its smallest key.
 
-    Rows that share a key are one document; rows with a null key are all kept.
+    Keys that several rows share, null among them, can't tell these apart. Such rows, few
+    as a rule, are compared by their fingerprints again.
     """
-    found = near_duplicates(docs, shingle, text=text, key=key)
-    copies = found.filter(F.col(key) != F.col("component")).select(key)
-    return docs.join(copies, key, "left_anti")
+    marked, named = groups(docs, shingle, text, key)
+    named = written(named, "groups")
+    found = marked.join(named, "fp")
+    shared = written(marked.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1 OR key IS NULL").select("key"),
+                     "shared-keys")
+    copies = found.filter("key != component").select("key").union(shared.dropna()).select(F.col("key").alias(key)).distinct()
+    single = docs.filter(F.col(key).isNotNull()).join(copies, key, "left_anti")
+    several = docs.join(shared, docs[key].eqNullSafe(shared["key"]), "left_semi")
+    several = (several.select(F.struct("*").alias("row"), fingerprint(F.col(text), shingle).alias("fp")).join(named, "fp")
+               .filter(F.col(f"row.{key}").eqNullSafe(F.col("component"))).dropDuplicates(["root"]))
+    return single.select(*docs.columns).unionByName(several.select("row.*"))
