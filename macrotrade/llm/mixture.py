@@ -2,9 +2,8 @@
 
 The words of each source form a stream that is cut into blocks of fixed length. The
 mix is a sequence of slots, each filled with one block, in shards of equal size. How
-many slots of a shard go to each source is a multinomial draw; the draws of all shards
-together meet every source's target, so the last shards make up for the chance of the
-first. A source's slots run through a pseudorandom permutation of its blocks, then
+many slots of a shard go to each source is drawn, given what all shards together take
+from it, so that every source meets its target. A source's slots run through a pseudorandom permutation of its blocks, then
 through another one, so no block is used again before all others were used.
 
 Permutations are computed slot by slot, so nothing is sorted or held in one place.
@@ -12,7 +11,7 @@ Permutations are computed slot by slot, so nothing is sorted or held in one plac
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ from macrotrade.llm.corpus import BREAK_PATTERN, written
 
 WORD = r"[^\x20\x09-\x0D]+"
 SHARD_SLOTS = 1024
+SLOTS_PER_ROW = 4096
 ROUNDS = 2
 FACTORS = (1_000_003, 1_000_033, 1_000_037)  # primes
 MOST_PASSES = 3
@@ -73,38 +73,27 @@ def targets(sized: DataFrame, weights: Sequence[int], most_passes: int = MOST_PA
             .select("source", "source_no", "source_size", "target"))
 
 
-def block_uses(sources: DataFrame, n_slots: int, seed: int) -> DataFrame:
-    """How often the mix uses each block (``source_no``, ``block``); unused ones are absent."""
-    step = 4096
-    total = F.lit(n_slots).cast("bigint")
+def filled_slots(sources: DataFrame, n_slots: int, seed: int) -> DataFrame:
+    """The block in every slot of the mix: (``shard``, ``slot``, ``source_no``, ``block``).
+
+    The slots of all sources are dealt to the places of the mix by one permutation, which
+    draws how many each shard has of each source.
+    """
     first = F.sum("slots").over(Window.orderBy("source_no")) - F.col("slots")
+    step = F.lit(SLOTS_PER_ROW).cast("bigint")
     parts = (sources.filter("slots > 0").withColumn("first", first)
-             .withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slots") - 1,
-                                                      F.lit(step).cast("bigint"))))
+             .withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slots") - 1, step)))
              .repartition(n_slots // 100_000 + 1, "source_no", "part"))
-    slots = parts.withColumn("slot", F.explode(F.sequence(
-        F.col("part"), F.least(F.col("part") + step, F.col("slots")) - 1)))
-    shard = F.floor(shuffled(F.col("first") + F.col("slot"), total, seed) / SHARD_SLOTS)
-    draws = slots.groupBy("source_no", "blocks", shard.alias("shard")).agg(F.count(F.lit(1)).alias("drawn"))
-    upto = F.sum("drawn").over(Window.partitionBy("source_no").orderBy("shard"))
-    turns = draws.withColumn("upto", upto).withColumn("turn", F.explode(F.sequence(
-        F.col("upto") - F.col("drawn"), F.col("upto") - 1)))
-    passed = turns.select("source_no", "blocks", "turn", F.floor(F.col("turn") / F.col("blocks")).alias("pass"))
-    block = shuffled(F.col("turn") % F.col("blocks"), F.col("blocks"), seed, "source_no", "pass")
-    return (passed.select("source_no", block.alias("block"))
-            .groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("uses")))
+    turns = parts.withColumn("turn", F.explode(F.sequence(F.col("part"), F.least(F.col("part") + step, F.col("slots")) - 1)))
+    place = shuffled(F.col("first") + F.col("turn"), F.lit(n_slots).cast("bigint"), seed)
+    dealt = turns.select("source_no", "blocks", "turn", place.alias("place"), F.floor(F.col("turn") / F.col("blocks")).alias("pass"))
+    return dealt.select(F.floor(F.col("place") / SHARD_SLOTS).alias("shard"), (F.col("place") % SHARD_SLOTS).alias("slot"), "source_no",
+                        shuffled(F.col("turn") % F.col("blocks"), F.col("blocks"), seed, "source_no", "pass").alias("block"))
 
 
-def plan_mix(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), block_words: int = 128, seed: int = 7,
-             source: str = "source", text: str = "text",
-             columns: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Size every document and find which parts of it the mix takes, and how often.
-
-    Returns the documents (struct ``row`` with ``columns``, all by default, ``row_id``,
-    ``size``, ``source_size``, ``target``) and their parts (``row_id``, ``begin`` and
-    ``end`` in words, ``uses``). Null and blank texts have size 0 and no parts; a null
-    source is one source; repeated rows count one by one.
-    """
+def lay_out(docs: DataFrame, weights: Sequence[int], block_words: int, seed: int, source: str, text: str,
+            columns: Sequence[str] | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The sized documents, the parts of them in each block, and the blocks in each slot."""
     kept = [F.col(c) for c in columns] if columns is not None else [F.col("*")]
     sized = written(docs.select(
         F.struct(*kept).alias("row"), F.monotonically_increasing_id().alias("row_id"),
@@ -120,8 +109,7 @@ def plan_mix(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), block_words: i
     n_slots = sources.agg(F.sum("slots")).first()[0] or 0
 
     # Streams are laid out in two steps, so that no source is summed up in one task.
-    placed = sized.join(F.broadcast(sources) if sources.count() < 10_000 else sources,
-                        sized["source"].eqNullSafe(sources["source"])).select(
+    placed = sized.join(sources, sized["source"].eqNullSafe(sources["source"])).select(
         sized["row"], "row_id", "source_no", "size", "source_size", "target",
         F.pmod(F.xxhash64("row_id"), F.lit(n_docs // 5000 + 1)).alias("part"))
     narrow = placed.select("row_id", "source_no", "part", "size").filter("size > 0")
@@ -136,12 +124,35 @@ def plan_mix(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), block_words: i
              .withColumn("stop", F.col("start") + F.col("size")))
     pieces = spans.withColumn("block", F.explode(F.sequence(
         F.floor(F.col("start") / block_words), F.floor((F.col("stop") - 1) / block_words)))).select(
-        "source_no", "block", "row_id",
+        "source_no", "block", "row_id", "start",
         (F.greatest("start", F.col("block") * block_words) - F.col("start")).alias("begin"),
         (F.least("stop", (F.col("block") + 1) * block_words) - F.col("start")).alias("end"))
-    parts = pieces.join(block_uses(sources, n_slots, seed), ["source_no", "block"]).select(
-        "row_id", "begin", "end", "uses")
-    return placed.drop("source_no", "part"), parts
+    return placed.drop("source_no", "part"), pieces, filled_slots(sources, n_slots, seed)
+
+
+def plan_mix(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), block_words: int = 128, seed: int = 7,
+             source: str = "source", text: str = "text",
+             columns: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Size every document and find which parts of it the mix takes, and how often.
+
+    Returns the documents (struct ``row`` with ``columns``, all by default, ``row_id``,
+    ``size``, ``source_size``, ``target``) and their parts (``row_id``, ``begin`` and
+    ``end`` in words, ``uses``). Very long texts are cut into blocks like any. Null and
+    blank texts have size 0 and no parts; a null source is one source; repeated rows count
+    one by one.
+    """
+    placed, pieces, slots = lay_out(docs, weights, block_words, seed, source, text, columns)
+    uses = slots.groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("uses"))
+    return placed, pieces.join(uses, ["source_no", "block"]).select("row_id", "begin", "end", "uses")
+
+
+def with_words(text: Column, pattern: str, f: Callable[[Column], Column]) -> Column:
+    """``f`` of the words of a text, which are looked for once however often ``f`` uses them."""
+    return F.element_at(F.transform(F.array(F.regexp_extract_all(text, F.lit(pattern), 0)), f), 1)
+
+
+def words_between(words: Column, part: Column) -> Column:
+    return F.slice(words, (part["begin"] + 1).cast("int"), (part["end"] - part["begin"]).cast("int"))
 
 
 def words_taken(docs: DataFrame, parts: DataFrame) -> DataFrame:
@@ -150,6 +161,23 @@ def words_taken(docs: DataFrame, parts: DataFrame) -> DataFrame:
     return docs.join(taken, "row_id", "left").withColumn("taken", F.coalesce("taken", F.lit(0)))
 
 
+def mixed_blocks(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), block_words: int = 128, seed: int = 7,
+                 source: str = "source", text: str = "text") -> DataFrame:
+    """The mix itself: the words of the block in every (``shard``, ``slot``), joined by spaces.
+
+    A source's last block can be shorter than ``block_words``.
+    """
+    placed, pieces, slots = lay_out(docs, weights, block_words, seed, source, text, [text])
+    cuts = pieces.groupBy("row_id").agg(F.collect_list(F.struct("source_no", "block", "start", "begin", "end")).alias("cuts"))
+    held = placed.join(cuts, "row_id").select(F.inline(with_words(
+        F.col(f"row.{text}"), WORD, lambda words: F.transform("cuts", lambda c: F.struct(
+            c["source_no"].alias("source_no"), c["block"].alias("block"), c["start"].alias("start"),
+            F.array_join(words_between(words, c), " ").alias("words"))))))
+    blocks = held.groupBy("source_no", "block").agg(F.sort_array(F.collect_list(F.struct("start", "words"))).alias("parts"))
+    return slots.join(blocks, ["source_no", "block"]).select(
+        "shard", "slot", F.array_join("parts.words", " ").alias("text"))
+
+
 def mixed_documents(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), text: str = "text",
                     length: str | None = "n_chars", **options) -> DataFrame:
     """The mix as rows like those of ``docs``: one per document and pass through it.
@@ -167,11 +195,9 @@ def mixed_documents(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), text: s
         "chosen", F.filter("runs", lambda r: r["uses"] >= F.col("pass")))
     whole = (F.col("covered") == F.col("size")) & (F.size("chosen") == F.size("runs"))
     # A word takes the white space after it along.
-    words = F.regexp_extract_all(f"row.{text}", F.lit(f"{WORD}({BREAK_PATTERN})?"), 0)
-    cut = passes.withColumn("words", F.when(~whole, words)).withColumn("body", F.when(
-        whole, F.col(f"row.{text}")).otherwise(F.concat_ws("", F.flatten(F.transform(
-            "chosen", lambda r: F.slice("words", (r["begin"] + 1).cast("int"),
-                                        (r["end"] - r["begin"]).cast("int")))))))
+    part = with_words(F.col(f"row.{text}"), f"{WORD}({BREAK_PATTERN})?", lambda words: F.concat_ws(
+        "", F.flatten(F.transform("chosen", lambda r: words_between(words, r)))))
+    cut = passes.withColumn("body", F.when(whole, F.col(f"row.{text}")).otherwise(part))
     changed = {text: F.col("body")}
     if length in docs.columns:
         changed[length] = F.length("body").cast(docs.schema[length].dataType)
