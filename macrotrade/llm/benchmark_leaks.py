@@ -24,6 +24,7 @@ Q = 8  # one machine word
 EDIT_RATE = 0.1
 BLOCK_CHARS = 8_000_000
 PIECE_BYTES = 2_000_000
+HITS_AT_ONCE = 2_000_000
 
 KEEP = bytes(c for c in range(256) if c >= 128 or chr(c).isalnum())
 DROP = bytes(c for c in range(256) if c not in KEEP)
@@ -67,8 +68,8 @@ class Passages:
         self.seen = np.zeros(1 << (64 - int(self.shift)), bool)
         self.seen[(self.codes * MIX) >> self.shift] = True
 
-    def hits(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """Passage and diagonal of every q-gram that ``data`` shares with a passage."""
+    def hits(self, data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Passage and diagonal of every q-gram that ``data`` shares with a passage, some at a time."""
         code = grams(data)
         at = np.flatnonzero(self.seen[(code * MIX) >> self.shift])
         slot = np.searchsorted(self.codes, code[at])
@@ -76,22 +77,25 @@ class Passages:
         real = self.codes[slot] == code[at] if len(self.codes) else np.zeros(0, bool)
         at, slot = at[real], slot[real]
         times = self.first[slot + 1] - self.first[slot]
-        entry = np.repeat(self.first[slot] - np.append(0, np.cumsum(times)[:-1]), times) + np.arange(times.sum()) \
-            if len(slot) else np.zeros(0, np.int64)
-        return self.item[entry], np.repeat(at, times) - self.offset[entry]
+        parts = np.flatnonzero(np.diff(np.cumsum(times) // HITS_AT_ONCE)) + 1
+        for at, slot, times in zip(*(np.split(x, parts) for x in (at, slot, times))):
+            entry = np.repeat(self.first[slot] - np.cumsum(times) + times, times) + np.arange(times.sum())
+            yield self.item[entry], np.repeat(at, times) - self.offset[entry]
 
     def regions(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Passages and first diagonals of the bands that share enough q-grams.
 
         Bands are 2 * (edits + 1) diagonals wide and start every edits + 1, so one of
-        them holds all q-grams of an occurrence.
+        them holds all q-grams of an occurrence. Only their counts are kept, so a phrase
+        that many passages share takes little memory.
         """
-        item, diagonal = self.hits(data)
-        step = self.edits[item] + 1
-        band = (diagonal + int(self.sizes.max(initial=0))) // step
-        stride = int(band.max(initial=0)) + 2
-        keys, counts = np.unique(item * stride + band, return_counts=True)
-        keys = keys.astype(np.int64)
+        longest = int(self.sizes.max(initial=0))
+        stride = len(data) + longest + 2
+        bands = [np.unique(item * stride + (diagonal + longest) // (self.edits[item] + 1), return_counts=True)
+                 for item, diagonal in self.hits(data)]
+        every, own = (np.concatenate([np.zeros(0, np.int64), *x]) for x in zip(*bands)) if bands else (np.zeros(0, np.int64),) * 2
+        keys, place = np.unique(every, return_inverse=True)
+        counts = np.bincount(place, own, len(keys)).astype(np.int64)
         # A band holds the counts of its own step and of the next one.
         following = np.searchsorted(keys, keys + 1)
         both = counts + np.where(np.append(keys, -1)[following] == keys + 1, np.append(counts, 0)[following], 0)
@@ -99,7 +103,7 @@ class Passages:
         item, band = np.divmod(keys, stride)
         enough = (both >= self.least[item]) | alone & (counts >= self.least[item])
         item, band = item[enough], band[enough]
-        return item, band * (self.edits[item] + 1) - int(self.sizes.max(initial=0))
+        return item, band * (self.edits[item] + 1) - longest
 
     def align(self, data: bytes, item: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Fewest edits that turn each passage into a part of ``data``, and where it ends.
