@@ -164,8 +164,9 @@ def skipped_parts(archives: DataFrame) -> DataFrame:
 def mark_revisits(records: DataFrame, rank: Column) -> DataFrame:
     """``records`` with ``record_type`` and, for revisits, ``refers_to``.
 
+    A record with an HTTP head is a 'response', any other a 'resource'.
     Of records with equal payloads of at least 1000 bytes, that with the greatest
-    ``rank`` (then identifier) keeps its payload as 'response'; the others revisit it.
+    ``rank`` (then identifier) keeps its payload; the others revisit it.
     """
     ranked = records.withColumn("rank", rank)
     kept = (ranked.filter(F.octet_length("payload") >= LEAST_REVISIT)
@@ -173,7 +174,8 @@ def mark_revisits(records: DataFrame, rank: Column) -> DataFrame:
             .filter("n > 1").select("digest", F.col("kept.record_id").alias("kept_id")))
     again = F.col("kept_id").isNotNull() & (F.col("kept_id") != F.col("record_id"))
     return (ranked.join(kept, "digest", "left")
-            .withColumn("record_type", F.when(again, "revisit").otherwise("response"))
+            .withColumn("record_type", F.when(again, "revisit").when(
+                F.octet_length("http") > 0, "response").otherwise("resource"))
             .withColumn("refers_to", F.when(again, F.col("kept_id"))).drop("rank", "kept_id"))
 
 
@@ -236,3 +238,14 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     ship_package(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder)
     return files.select("path", "content").mapInPandas(_parser(warc_records, READ), READ)
+
+
+def payload_index(records: DataFrame, name: Column) -> DataFrame:
+    """What WARC records are about: ``name``, size, digest and type, and the name a revisit refers to."""
+    named = records.select("record_id", name.alias("name"), "digest", "record_type", "refers_to",
+                           F.octet_length("payload").cast("bigint").alias("payload_bytes"))
+    kept = named.filter((F.col("record_type") != "revisit") & (F.col("payload_bytes") >= LEAST_REVISIT)).select(
+        F.col("record_id").alias("refers_to"), F.col("name").alias("kept_name"), F.col("payload_bytes").alias("kept_bytes"))
+    return named.join(kept, "refers_to", "left").select(
+        "name", F.coalesce("payload_bytes", "kept_bytes").alias("payload_bytes"), "digest", "record_type",
+        F.col("kept_name").alias("refers_to"))

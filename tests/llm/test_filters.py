@@ -84,6 +84,17 @@ def test_simhash_groups_match_all_pairs(spark):
     assert {r.doc_id for r in simhash.keep_one(table(spark, texts)).collect()} == set(root)
 
 
+def test_one_row_of_each_group_stays(spark):
+    # Made-up rows: one delivered twice, a key of two texts, and rows without a key.
+    rows = [(1, "a b c d e"), (1, "a b c d e"), (2, "a b c d e"), (3, "one two three four"), (3, "five six seven eight"),
+            (None, "a b c d e"), (None, "nine ten eleven"), (None, "nine ten eleven"), (4, None), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    kept = sorted(map(tuple, simhash.keep_one(docs).collect()), key=str)
+    assert kept == sorted([(1, "a b c d e"), (3, "one two three four"), (3, "five six seven eight"),
+                           (None, "nine ten eleven"), (4, None)], key=str)
+    assert simhash.keep_one(docs.limit(0)).collect() == []
+
+
 def test_fingerprints_up_to_three_bits_apart_are_linked(spark):
     draw = random.Random(2)
     values = set()
@@ -136,3 +147,16 @@ def test_languages_of_unseen_texts(spark):
 @pytest.mark.parametrize("operator", [quality_rules.keep_good, simhash.keep_one])
 def test_empty_tables_stay_empty(spark, operator):
     assert operator(table(spark, [])).count() == 0
+
+
+def test_a_phrase_of_many_passages_is_counted_in_parts(monkeypatch):
+    monkeypatch.setattr(benchmark_leaks, "HITS_AT_ONCE", 1000)
+    shared = "which of the following statements about "
+    passages = [shared + prose(i, 6) for i in range(300)]
+    index = benchmark_leaks.Passages(enumerate(passages))
+    texts = [(shared + "it ") * 50, f"x {passages[7]} y {passages[8].replace('e', 'a', 1)}", None]
+    whole = benchmark_leaks.Passages(enumerate(passages))
+    found = index.search(texts)
+    assert found[0] == found[2] == [] and {7, 8} <= {i for i, _ in found[1]}
+    monkeypatch.setattr(benchmark_leaks, "HITS_AT_ONCE", 10 ** 9)
+    assert whole.search(texts) == found

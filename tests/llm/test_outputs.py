@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from macrotrade.llm import mixture, pseudo_likelihood, surrogates, token_files, web_archive
-from macrotrade.llm.pieces import tokenizer_path
+from macrotrade.llm.pieces import tokenizer_path, word_pieces
 from macrotrade.llm.token_counts import count_tokens
 
 TEXTS = [None, "", "It's   a test, isn't it?? <|endoftext|> No!", "<|ENDOFTEXT|> UPPER Ünï İstanbul é", "x" * 5000,
@@ -71,11 +71,33 @@ def test_mixed_texts_hold_the_words_taken(spark):
     assert mixture.mixed_documents(docs.limit(0)).count() == 0
 
 
+def test_every_slot_of_the_mix_holds_a_block(spark, monkeypatch):
+    monkeypatch.setattr(mixture, "SHARD_SLOTS", 16)
+    monkeypatch.setattr(mixture, "SLOTS_PER_ROW", 10)
+    docs = mix_table(spark)
+    rows = mixture.mixed_blocks(docs, block_words=16).collect()
+    assert sorted(16 * r.shard + r.slot for r in rows) == list(range(len(rows)))
+    words = [len(r.text.split()) for r in rows]
+    assert max(words) == 16 and sum(words) == mixture.words_taken(*mixture.plan_mix(docs, block_words=16)).agg(
+        F.sum("taken")).first()[0]
+
+
 def expected_ids():
     tokenizer = Tokenizer.from_file(tokenizer_path())
     return [e.ids for e in tokenizer.encode_batch([t or "" for t in TEXTS], add_special_tokens=False)]
 
 
+def test_letters_before_punctuation_in_many_scripts(spark):
+    rng = random.Random(2)
+    signs = "abZİıIßéΣςдЙщ中文ก้हि.,;:!?()'-_`~ \n09½²ǅﬁ\u0301\u0307"
+    texts = ["İ. Hakkı", "Ali İ.,", "İİ!"] + ["".join(rng.choices(signs, k=rng.randrange(1, 12))) for _ in range(4000)]
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    ids = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [x.tolist() for x in word_pieces(tokenizer_path()).sequences([t.encode() for t in texts])] == ids
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.row[0]: r.n_tokens for r in count_tokens(docs, ["doc_id"]).collect()} == {i: len(x) for i, x in enumerate(ids)}
+
+
 def test_counts_and_files_match_the_tokenizer(spark):
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(TEXTS)], "doc_id long, text string, start int").repartition(3)
     ids = expected_ids()
@@ -187,6 +209,16 @@ def test_national_phones_and_people_are_found(spark):
     assert found[-1] == plain
 
 
+def test_only_personal_data_is_replaced_and_all_of_it(spark):
+    # Made-up numbers and people: a time stamp, a book and an order number, then a long secret and a long name.
+    plain = ["at 1700000000000 ms", "ISBN 9781234567890", "order 1234 5678 9012 3456"]
+    secret = "0123456789abcdef" * 16
+    *same, found, named = replaced(spark, *plain, f"key {secret} end", "Dr. Juan Carlos Maria Garcia")
+    assert same == plain
+    assert re.fullmatch("key [0-9a-f]{256} end", found) and secret not in found and len(set(found[4:68])) > 8
+    assert not {"Juan", "Carlos", "Maria", "Garcia"} & set(named.split()) and len(named.split()) == 5
+
+
 def test_one_entity_has_one_surrogate_however_it_is_written(spark):
     # Made-up people and numbers.
     names = replaced(spark, "Mr. John Smith", "Mr. Smith", "Mrs Mary Smith", "Dr. John Lee")
