@@ -143,7 +143,8 @@ def plan_mix(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), block_words: i
     """
     placed, pieces, slots = lay_out(docs, weights, block_words, seed, source, text, columns)
     uses = slots.groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("uses"))
-    return placed, pieces.join(uses, ["source_no", "block"]).select("row_id", "begin", "end", "uses")
+    # Slots are made from a few rows, so the planner takes them for small; they grow with the corpus.
+    return placed, pieces.join(uses.hint("merge"), ["source_no", "block"]).select("row_id", "begin", "end", "uses")
 
 
 def with_words(text: Column, pattern: str, f: Callable[[Column], Column]) -> Column:
