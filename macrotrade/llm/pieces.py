@@ -79,7 +79,8 @@ class WordPieces:
         if len(self.number) > MOST_WORDS:
             self.forget()
         new = set().union(*texts).difference(self.number)
-        letters, other, joined = set(), set(), []
+        letters, other = set(), set()
+        joined, cores, tails = [], [], []
         for word in new:
             text = word.decode("utf-8", "replace")
             if text.isalpha():
@@ -87,21 +88,20 @@ class WordPieces:
                 continue
             core = text.rstrip(string.punctuation)
             if core.isalpha() and not core.endswith("İ"):
-                core = core.encode()
-                joined.append((word, core, word[len(core):]))
-                letters.add(core)
-                other.add(word[len(core):])
+                at = len(word) - len(text) + len(core)  # punctuation takes a byte each
+                joined.append(word)
+                cores.append(word[:at])
+                tails.append(word[at:])
             else:
                 other.add(word)
-        self.learn_words(list(letters.difference(self.number)))
-        rest = list(other.difference(self.number))
+        self.learn_words(list(letters.union(cores).difference(self.number)))
+        rest = list(other.union(tails).difference(self.number))
         found = self.encode([w.decode("utf-8", "replace") for w in rest])
         self.remember(rest, np.array([len(f) for f in found], np.int64),
                       np.array([i for f in found for i in f], np.uint32))
         if joined:
-            parts = np.array([(self.number[core], self.number[tail]) for _, core, tail in joined])
-            self.remember([word for word, _, _ in joined], self.counts[parts].sum(axis=1),
-                          self.look_up(parts.ravel()))
+            parts = np.stack([np.fromiter(map(self.number.__getitem__, x), np.int64, len(x)) for x in (cores, tails)], axis=1)
+            self.remember(joined, self.counts[parts].sum(axis=1), self.look_up(parts.ravel()))
 
     def learn_words(self, words: list[bytes]) -> None:
         """Encode words of letters together; the pieces that end a word tell them apart."""
