@@ -36,7 +36,7 @@ BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Pairs of ids that make up more than one in this many links are common; there can't be more of them.
 COMMON_PAIRS = 1_000_000
 #: Links remembered before a worker starts anew, to bound its memory.
-MOST_LINKS = 3_000_000
+MOST_LINKS = 2_000_000
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
 
