@@ -3,7 +3,8 @@
 An ARC file opens with a block that names its version; the version tells which fields
 the line before every record has. The last field is the length of what follows, which
 alone says where a record ends. WARC records need more than ARC has: identifiers are
-derived from the record's place, digests from its payload.
+derived from the record's place, digests from its payload. The opening block becomes a
+'warcinfo' record, which the records of its file name as theirs.
 
 Records with equal payloads are stored once; the others are written as revisits.
 """
@@ -22,6 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macrotrade.llm.corpus import written
 from macrotrade.session import new_work_dir, ship_package
 
 # Fields of the line before a record, by the version of the file.
@@ -40,10 +42,10 @@ BATCH_BYTES = 8_000_000
 LEAST_REVISIT = 1000
 RECORDS_PER_FILE = 4000
 
-CONVERTED = ("record_id string, uri string, ip string, date string, content_type string, "
-             "http binary, payload binary, digest string")
+CONVERTED = ("record_id string, info_id string, file_name string, uri string, ip string, date string, "
+             "content_type string, http binary, payload binary, digest string")
 SKIPPED = "path string, start long, n_bytes long, payload binary"
-READ = ("record_id string, record_type string, uri string, date string, refers_to string, "
+READ = ("record_id string, record_type string, info_id string, uri string, date string, refers_to string, "
         "digest string, http binary, payload binary")
 
 
@@ -62,6 +64,27 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
     return b"", block
 
 
+def record_name(path: str, place: str | int) -> str:
+    """The identifier of what lies at some place of an archive, the same in every run."""
+    return f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{path}#{place}')}"
+
+
+def digest_of(payload: bytes) -> str:
+    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+
+def about_archive(path: str, start: int, values: list[bytes], block: bytes) -> dict:
+    """The 'warcinfo' record that an ARC file's opening line and block amount to."""
+    uri, _, date = (v.decode("utf-8", "replace") for v in (*values[:-1], b"", b"")[:3])
+    name = uri.removeprefix("filedesc://")
+    version, _, origin = block.split(b"\n", 1)[0].decode("utf-8", "replace").strip().partition(" ")
+    fields = {"format": "WARC File Format 1.1", "isPartOf": name, "publisher": origin.partition(" ")[2],
+              "description": f"Converted from ARC version {version}"}
+    payload = "".join(f"{k}: {v}\r\n" for k, v in fields.items() if v).encode()
+    return {"record_id": record_name(path, f"info-{start}"), "file_name": name, "date": warc_date(date),
+            "content_type": "application/warc-fields", "http": b"", "payload": payload, "digest": digest_of(payload)}
+
+
 def arc_parts(content: bytes, path: str) -> Iterator[dict]:
     """The records of one ARC file, and between them what is none, as rows of ``SKIPPED``.
 
@@ -69,7 +92,7 @@ def arc_parts(content: bytes, path: str) -> Iterator[dict]:
     for certain goes on.
     """
     file = opened(content)
-    version, place, start, skipped = b"1", 0, 0, bytearray()
+    version, place, start, skipped, info = b"1", 0, 0, bytearray(), None
     while line := file.readline():
         if not skipped and not line.strip():
             start += len(line)
@@ -92,18 +115,21 @@ def arc_parts(content: bytes, path: str) -> Iterator[dict]:
         if skipped:
             yield {"path": path, "start": start, "n_bytes": len(skipped), "payload": bytes(skipped)}
             start, skipped = start + len(skipped), bytearray()
-        start += len(line) + len(block)
+        began, start = start, start + len(line) + len(block)
         if opens:
             # The first line's own layout is that of version 1 or 2; its block names which.
             named = block.split(b" ", 1)[0].strip()
             version = named if named in ARC_FIELDS else version
+            about = about_archive(path, began, values, block)
+            info = about["record_id"]
+            yield about
             continue
         record = dict(zip(ARC_FIELDS[version], (v.decode("utf-8", "replace") for v in values)))
         http, payload = split_http(block)
-        yield {"record_id": f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{path}#{place}')}",
+        yield {"record_id": record_name(path, place), "info_id": info,
                "uri": record["uri"], "ip": record["ip"], "date": warc_date(record["date"]),
                "content_type": record["content_type"], "http": http, "payload": payload,
-               "digest": base64.b32encode(hashlib.sha1(payload).digest()).decode()}
+               "digest": digest_of(payload)}
         place += 1
     if skipped:
         yield {"path": path, "start": start, "n_bytes": len(skipped), "payload": bytes(skipped)}
@@ -127,7 +153,7 @@ def warc_date(stamp: str) -> str:
 def _in_batches(records: Iterator[dict], columns: list[str]) -> Iterator[pd.DataFrame]:
     rows, size = [], 0
     for record in records:
-        rows.append(record)
+        rows.append([record.get(c) for c in columns])
         size += len(record["payload"] or b"")
         if size > BATCH_BYTES:
             yield pd.DataFrame(rows, columns=columns)
@@ -149,6 +175,7 @@ def convert_arc(archives: DataFrame) -> DataFrame:
     """The records of ARC files given as (``path``, ``content``), with what WARC adds.
 
     This is what Spark's ``binaryFile`` source gives. Both versions, plain or gzipped.
+    Null and empty archives have no records; repeated ones have theirs each time.
     ``skipped_parts`` tells what in them is no record.
     """
     ship_package(archives.sparkSession)
@@ -164,19 +191,23 @@ def skipped_parts(archives: DataFrame) -> DataFrame:
 def mark_revisits(records: DataFrame, rank: Column) -> DataFrame:
     """``records`` with ``record_type`` and, for revisits, ``refers_to``.
 
-    A record with an HTTP head is a 'response', any other a 'resource'.
+    A record about an archive is 'warcinfo', one with an HTTP head a 'response', any
+    other a 'resource'.
     Of records with equal payloads of at least 1000 bytes, that with the greatest
-    ``rank`` (then identifier) keeps its payload; the others revisit it.
+    ``rank`` (then identifier) keeps its payload; the others revisit it. The records are
+    written first, so that archives are parsed once and payloads not read to compare them.
     """
-    ranked = records.withColumn("rank", rank)
-    kept = (ranked.filter(F.octet_length("payload") >= LEAST_REVISIT)
+    archived = F.col("file_name").isNull()
+    ranked = written(records.withColumn("rank", F.when(archived, rank))
+                     .withColumn("n_bytes", F.octet_length("payload")), "records")
+    kept = (ranked.filter((F.col("n_bytes") >= LEAST_REVISIT) & archived)
             .groupBy("digest").agg(F.max(F.struct("rank", "record_id")).alias("kept"), F.count(F.lit(1)).alias("n"))
             .filter("n > 1").select("digest", F.col("kept.record_id").alias("kept_id")))
-    again = F.col("kept_id").isNotNull() & (F.col("kept_id") != F.col("record_id"))
+    again = F.col("kept_id").isNotNull() & (F.col("kept_id") != F.col("record_id")) & archived
     return (ranked.join(kept, "digest", "left")
-            .withColumn("record_type", F.when(again, "revisit").when(
-                F.octet_length("http") > 0, "response").otherwise("resource"))
-            .withColumn("refers_to", F.when(again, F.col("kept_id"))).drop("rank", "kept_id"))
+            .withColumn("record_type", F.when(again, "revisit").when(~archived, "warcinfo")
+                        .when(F.octet_length("http") > 0, "response").otherwise("resource"))
+            .withColumn("refers_to", F.when(again, F.col("kept_id"))).drop("rank", "n_bytes", "kept_id"))
 
 
 def write_warc(records: DataFrame, folder: str | None = None,
@@ -191,12 +222,14 @@ def write_warc(records: DataFrame, folder: str | None = None,
     block = F.when(revisit, F.col("http")).otherwise(F.concat("http", "payload"))
 
     def line(name: str, value: Column) -> Column:
-        return F.concat(F.lit(f"\r\n{name}: "), value)
+        """A line of the head; none if there is no value."""
+        return F.coalesce(F.concat(F.lit(f"\r\n{name}: "), value), F.lit(""))
 
     head = F.concat(
         F.lit("WARC/1.1"), line("WARC-Type", F.col("record_type")),
         line("WARC-Record-ID", F.concat(F.lit("<"), "record_id", F.lit(">"))),
         line("WARC-Date", F.col("date")), line("WARC-Target-URI", F.col("uri")),
+        line("WARC-Filename", F.col("file_name")), line("WARC-Warcinfo-ID", F.concat(F.lit("<"), "info_id", F.lit(">"))),
         line("WARC-IP-Address", F.col("ip")),
         F.when(revisit, F.concat(
             line("WARC-Refers-To", F.concat(F.lit("<"), "refers_to", F.lit(">"))),
@@ -228,6 +261,7 @@ def warc_records(content: bytes, path: str) -> Iterator[dict]:
         if not revisit and hashlib.sha1(payload).digest() != digest:
             raise ValueError(f"{path}: {head['warc-record-id']} does not match its digest")
         yield {"record_id": head["warc-record-id"].strip("<>"), "record_type": head["warc-type"],
+               "info_id": head["warc-warcinfo-id"].strip("<>") if "warc-warcinfo-id" in head else None,
                "uri": head.get("warc-target-uri"), "date": head["warc-date"],
                "refers_to": head["warc-refers-to"].strip("<>") if revisit else None,
                "digest": digest.hex(), "http": http, "payload": None if revisit else payload}
@@ -241,8 +275,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payload_index(records: DataFrame, name: Column) -> DataFrame:
-    """What WARC records are about: ``name``, size, digest and type, and the name a revisit refers to."""
-    named = records.select("record_id", name.alias("name"), "digest", "record_type", "refers_to",
+    """What was archived: ``name``, size, digest and type, and the name a revisit refers to."""
+    named = records.filter("record_type != 'warcinfo'").select("record_id", name.alias("name"), "digest", "record_type", "refers_to",
                            F.octet_length("payload").cast("bigint").alias("payload_bytes"))
     kept = named.filter((F.col("record_type") != "revisit") & (F.col("payload_bytes") >= LEAST_REVISIT)).select(
         F.col("record_id").alias("refers_to"), F.col("name").alias("kept_name"), F.col("payload_bytes").alias("kept_bytes"))

@@ -137,8 +137,12 @@ def test_archives_survive_conversion(spark):
     converted = web_archive.convert_arc(spark.createDataFrame(files, "path string, content binary"))
     rank = F.regexp_extract(F.col("http").cast("string"), r"X-Rank: (\d+)", 1).cast("int")
     folder = web_archive.write_warc(web_archive.mark_revisits(converted, rank), records_per_file=2)
-    rows = {r.uri[9:]: r for r in web_archive.read_warc(spark, folder).collect()}
-    assert len(rows) == len(bodies)
+    read = web_archive.read_warc(spark, folder).collect()
+    about = {r.record_id: bytes(r.payload).decode() for r in read if r.record_type == "warcinfo"}
+    rows = {r.uri[9:]: r for r in read if r.record_type != "warcinfo"}
+    assert len(about) == 3 and len(rows) == len(bodies) == len(read) - 3
+    assert all("isPartOf: f.arc" in text and "publisher: archive" in text for text in about.values())
+    assert all(f"ARC version {1 if int(i) < 3 else 2}" in about[r.info_id] for i, r in rows.items())
     for i, body in enumerate(bodies):
         row = rows[str(i)]
         assert row.digest == hashlib.sha1(body).hexdigest() and row.date == "2020-01-02T03:04:05Z"
@@ -159,7 +163,7 @@ def test_garbled_lines_lose_no_other_record(spark):
         extra = long if version == 1 else long.replace(b"html ", b"html 200 - - 0 f.arc ")
         files = [("noise", whole[:at] + noise + whole[at:]), ("long", whole[:at] + extra + whole[at:]), ("whole", whole)]
         archives = spark.createDataFrame(files, "path string, content binary")
-        found = [(r.uri.encode(), bytes(r.payload)) for r in web_archive.convert_arc(archives).collect()]
+        found = [(r.uri.encode(), bytes(r.payload)) for r in web_archive.convert_arc(archives).filter("uri is not null").collect()]
         assert sorted(found) == sorted(records * 3)
         gaps = {r.path: (r.start, r.n_bytes, bytes(r.payload)) for r in web_archive.skipped_parts(archives).collect()}
         assert gaps == {"noise": (at, len(noise), noise), "long": (at, len(extra), extra)}
