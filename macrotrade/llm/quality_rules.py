@@ -18,8 +18,6 @@ from macrotrade.llm.corpus import words_of, written
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
-#: Up to so many hosts, documents need not move to meet their host's verdict.
-MOST_BROADCAST_HOSTS = 100_000
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -128,7 +126,8 @@ def apply_rules(docs: DataFrame, host: str = "source", text: str = "text",
 
     ``base_failed`` is the document's own verdict; ``kept`` is false for those and
     for every document of a rejected host. A null host counts as the host ''.
-    Repeated rows are judged one by one; an empty table gives no rows.
+    Repeated rows are judged one by one; an empty table gives no rows. Texts of any
+    length are measured whole.
     """
     counts = measure(docs, text)
     short = F.col("n_words") < limits.least_words
@@ -139,8 +138,7 @@ def apply_rules(docs: DataFrame, host: str = "source", text: str = "text",
         short.alias("too_short"), repetitive.alias("repetitive"),
         (short | repetitive).alias("base_failed")), "quality")
     hosts = written(judge_hosts(measured, limits).select("host", "host_rate", "host_failed"), "hosts")
-    few = hosts.count() <= MOST_BROADCAST_HOSTS
-    return (measured.join(F.broadcast(hosts) if few else hosts, "host", "left")
+    return (measured.join(hosts, "host", "left")
             .withColumn("kept", ~F.col("base_failed") & ~F.col("host_failed")))
 
 
