@@ -6,18 +6,22 @@ of each other (the q-gram lemma). So shared q-grams are counted in overlapping b
 of diagonals, and only bands that reach the bound are aligned.
 
 Texts are compared by their letters and digits alone, in lower case, so that layout
-and punctuation do not hide a passage.
+and punctuation do not hide a passage. Passages shorter than one q-gram must occur as
+whole words, without edits.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from macrotrade.llm.corpus import written
 from macrotrade.session import ship_package
 
 Q = 8  # one machine word
@@ -29,6 +33,7 @@ HITS_AT_ONCE = 2_000_000
 KEEP = bytes(c for c in range(256) if c >= 128 or chr(c).isalnum())
 DROP = bytes(c for c in range(256) if c not in KEEP)
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
+SPACED = bytes(c if c in KEEP else 32 for c in range(256))
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -37,6 +42,11 @@ def squeeze(text: str | None) -> bytes:
     return (text or "").lower().encode("utf-8", "replace").translate(LOWER, DROP)
 
 
+def whole_words(text: str | None) -> list[bytes]:
+    """The runs of letters and digits of a text in lower case, as UTF-8."""
+    return (text or "").lower().encode("utf-8", "replace").translate(SPACED).split()
+
+
 def grams(data: bytes) -> np.ndarray:
     """The q-gram that starts at every byte, as a number."""
     n = max(0, len(data) - Q + 1)
@@ -44,13 +54,18 @@ def grams(data: bytes) -> np.ndarray:
 
 
 class Passages:
-    """Search index of some benchmark passages.
-
-    Passages shorter than one q-gram cannot be told from chance and never match.
-    """
+    """Search index of some benchmark passages; those without a letter or digit never match."""
 
     def __init__(self, items: Iterable[tuple[int, str | None]], edit_rate: float = EDIT_RATE):
-        kept = [(i, b) for i, t in items if len(b := squeeze(t)) >= Q]
+        kept = []
+        # Short passages by their number of words, then by these.
+        self.short: dict[int, dict[tuple[bytes, ...], list[int]]] = defaultdict(lambda: defaultdict(list))
+        for i, text in items:
+            if len(data := squeeze(text)) >= Q:
+                kept.append((i, data))
+            elif words := whole_words(text):
+                self.short[len(words)][tuple(words)].append(i)
+        self.short = {n: dict(of) for n, of in self.short.items()}
         self.ids = [i for i, _ in kept]
         self.texts = [b for _, b in kept]
         self.sizes = np.array([len(b) for b in self.texts], np.int64)
@@ -135,8 +150,15 @@ class Passages:
                 end[done] = low[done] + row + cost[done].argmin(axis=1)
         return best, end
 
+    def short_in(self, text: str | None) -> list[tuple[int, int]]:
+        """(passage id, 0) of every short passage that a text holds."""
+        words = whole_words(text) if self.short else []
+        return [(i, 0) for n, of in self.short.items()
+                for run in of.keys() & set(zip(*(words[k:] for k in range(n)))) for i in of[run]]
+
     def search(self, texts: Iterable[str | None]) -> list[list[tuple[int, int]]]:
         """For each text, (passage id, edits) of every passage it holds within its budget."""
+        texts = list(texts)
         data = [squeeze(t) for t in texts]
         found: list[dict[int, int]] = [{} for _ in data]
         # Texts are searched joined; no passage can afford to cross the gap between two.
@@ -153,7 +175,7 @@ class Passages:
                     if d <= self.edits[j]:
                         hits = found[rows[max(r, 0)]]
                         hits[j] = min(d, hits.get(j, d))
-        return [[(self.ids[j], d) for j, d in sorted(hits.items())] for hits in found]
+        return [[(self.ids[j], d) for j, d in sorted(hits.items())] + self.short_in(t) for hits, t in zip(found, texts)]
 
 
 def pieces(data: list[bytes]) -> Iterator[list[int]]:
@@ -181,31 +203,40 @@ def blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[list[tuple[in
     yield block
 
 
-def leaks(text: Column, benchmark: DataFrame, item: str = "item_id", passage: str = "text",
-          edit_rate: float = EDIT_RATE) -> Column:
-    """Array of (item_id, edits): the benchmark passages that a text holds.
-
-    The benchmark is a query set: each of its blocks is searched for in every text.
-    Passages with a null text, and null texts, match nothing. Repeated passages are
-    each reported.
-    """
+def searches(text: Column, benchmark: DataFrame, item: str, passage: str, edit_rate: float) -> Iterator[Column]:
+    """For each block of the benchmark, the array of (item_id, edits) that a text holds of it."""
     spark = benchmark.sparkSession
     ship_package(spark)
 
-    def search(block: list[tuple[int, str | None]]) -> Column:
-        index = spark.sparkContext.broadcast(Passages(block, edit_rate))
-
+    def search(index) -> Column:
         @F.pandas_udf("array<struct<item_id: long, edits: int>>")
         def find(texts: pd.Series) -> pd.Series:
             return pd.Series([[{"item_id": i, "edits": e} for i, e in row]
                               for row in index.value.search(texts)], dtype=object)
         return find(text)
 
-    return F.concat(*[search(b) for b in blocks(benchmark, item, passage)])
+    for block in blocks(benchmark, item, passage):
+        yield search(spark.sparkContext.broadcast(Passages(block, edit_rate)))
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, columns: Sequence[str], text: str = "text",
+               item: str = "item_id", passage: str = "text", edit_rate: float = EDIT_RATE) -> DataFrame:
+    """The benchmark passages in ``docs``: struct ``row`` of ``columns``, ``item_id`` and ``edits``.
+
+    The benchmark is a query set: each of its blocks is searched for in every text, by
+    tasks of its own, so that a worker holds one block at a time. Null and empty passages
+    and texts match nothing; repeated passages and rows are each reported. Texts of any
+    length are searched whole. Without documents or passages there are no rows.
+    """
+    row = F.struct(*columns).alias("row")
+    return reduce(DataFrame.union, [docs.select(row, F.inline(found))
+                                    for found in searches(F.col(text), benchmark, item, passage, edit_rate)])
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark passage."""
-    row = docs.select(F.struct("*").alias("row"))
-    return (row.withColumn("leaks", leaks(F.col(f"row.{text}"), benchmark))
-            .filter(F.size("leaks") == 0).select("row.*"))
+    """The rows of ``docs`` that hold no benchmark passage; of a large benchmark, block after block."""
+    rows = docs.select(F.struct("*").alias("row"))
+    for i, found in enumerate(searches(F.col(f"row.{text}"), benchmark, "item_id", "text", EDIT_RATE)):
+        rows = written(rows, "clean") if i else rows
+        rows = rows.withColumn("leaks", found).filter(F.size("leaks") == 0).select("row")
+    return rows.select("row.*")

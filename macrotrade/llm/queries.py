@@ -39,8 +39,8 @@ def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
 def leaked_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold a benchmark passage: one row per document and passage."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    benchmark = read_table(spark, root, "benchmark")
-    return docs.select("doc_id", F.inline(benchmark_leaks.leaks(F.col("text"), benchmark)))
+    found = benchmark_leaks.find_leaks(docs, read_table(spark, root, "benchmark"), ["doc_id"])
+    return found.select("row.doc_id", "item_id", "edits")
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

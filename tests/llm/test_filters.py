@@ -108,7 +108,7 @@ def test_fingerprints_up_to_three_bits_apart_are_linked(spark):
     assert found == near
 
 
-def test_edited_passages_are_found_and_others_left_alone(spark):
+def test_edited_passages_are_found_and_others_left_alone(spark, monkeypatch):
     passages = [prose(100 + i, 40) for i in range(12)]
     draw = random.Random(3)
     edited = list(passages[3])
@@ -119,12 +119,54 @@ def test_edited_passages_are_found_and_others_left_alone(spark):
     benchmark = spark.createDataFrame([*enumerate(passages), (90, None), (91, "tiny"), (92, passages[2])],
                                       "item_id long, text string")
     docs = table(spark, texts)
-    rows = docs.select("doc_id", F.inline(benchmark_leaks.leaks(F.col("text"), benchmark))).collect()
+
+    def found():
+        return benchmark_leaks.find_leaks(docs, benchmark, ["doc_id"]).select("row.doc_id", "item_id", "edits").collect()
+    rows = found()
     n = len(ODD)
     assert {(r.doc_id, r.item_id) for r in rows} == {(n, 2), (n, 92), (n + 1, 3)}
     assert {r.edits for r in rows if r.doc_id == n} == {0}
     assert benchmark_leaks.without_leaks(docs, benchmark).count() == len(texts) - 2
     assert benchmark_leaks.without_leaks(docs, benchmark.limit(0)).count() == len(texts)
+    assert benchmark_leaks.find_leaks(docs.limit(0), benchmark, ["doc_id"]).count() == 0
+    monkeypatch.setattr(benchmark_leaks, "BLOCK_CHARS", 500)  # several blocks, searched one after another
+    assert sorted(found()) == sorted(rows)
+    assert benchmark_leaks.without_leaks(docs, benchmark).count() == len(texts) - 2
+
+
+def least_edits(passage, text):
+    """The fewest edits that turn a passage into some part of a text, by the full table."""
+    row = [0] * (len(text) + 1)
+    for i, letter in enumerate(passage, 1):
+        above, row = row, [i]
+        for j, other in enumerate(text, 1):
+            row.append(min(above[j - 1] + (letter != other), above[j] + 1, row[-1] + 1))
+    return min(row)
+
+
+def test_passages_within_their_edits_are_those_of_the_full_table():
+    # Made-up passages over few letters, which share many q-grams, and texts that hold them changed.
+    draw = random.Random(6)
+    for letters in ("ab", "abcdefgh", "дежзик"):
+        passages = ["".join(draw.choices(letters, k=draw.randrange(12, 60))) for _ in range(12)]
+        index = benchmark_leaks.Passages(enumerate(passages))
+        texts = []
+        for passage in passages * 2:
+            changed = list(passage)
+            for _ in range(draw.randrange(6)):
+                changed[draw.randrange(len(changed))] = draw.choice(["", "x", "yx"])
+            texts.append("".join(draw.choices(letters, k=30)) + "".join(changed) + "".join(draw.choices(letters, k=30)))
+        want = []
+        for text in map(benchmark_leaks.squeeze, texts):
+            edits = [least_edits(passage, text) for passage in index.texts]
+            want.append([(i, d) for i, d in enumerate(edits) if d <= index.edits[i]])
+        assert index.search(texts) == want and any(want)
+
+
+def test_short_passages_must_be_whole_words():
+    index = benchmark_leaks.Passages([(1, "Tiny."), (2, "to be"), (3, "?!"), (4, None), (5, "tiny"), (6, "ні")])
+    assert [sorted(i for i, _ in row) for row in index.search(
+        ["a TINY, thing", "tinyness", "or not to-be", "to bet", "То ні.", None, ""])] == [[1, 5], [], [2], [], [6], [], []]
 
 
 LANGUAGES = {"en": "the and with from this that have which there would", "de": "und nicht auch werden durch über sich eine",
