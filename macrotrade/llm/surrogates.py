@@ -4,8 +4,8 @@ Every entity gets one surrogate, derived from its normal form by a keyed hash: h
 is written it becomes the same, in the format of each mention, and without the key nobody
 can tell what it was. A surrogate keeps what the entity's kind needs: digits stay digits,
 letters keep case and script, a card number keeps its check digit's validity, an address its
-valid range. Given and family names are entities of their own; titles stay, and so do the
-vowels at the end of names, which in many languages tell the gender.
+valid range. Given and family names are entities of their own; titles stay, and a name
+gets one that ends as names of its gender do in its script.
 
 People are found by their titles; in the same text their names are then replaced without one too.
 
@@ -43,9 +43,17 @@ PATTERN = "|".join(f"(?:{TITLED if kind == 'name' else p})" for kind, p in KINDS
 SIGNS = "[@0-9]"
 TITLES = ("Mr", "Ms", "Mme ", "Miss ", "Sr", "Dr", "Prof", "M. ", "Frau ", "Herr", "Пан")
 
-# Names are put together from syllables.
-SYLLABLES = "bal dor fen gar hol kel lam mer nov pol ren sal tor ver wil zan".split()
-CYRILLIC_SYLLABLES = "бал дор вен гар гол кел лам мер нов пол рен сал тор вер віл зан".split()
+# Names are put together from a consonant and a vowel for each hexadecimal digit, and an
+# ending: that of women's names, then that of others.
+HEX = "0123456789abcdef"
+LATIN = ("bdfghjklmnprstvz", "aeioaeiouaeioaeo", "na", "n")
+CYRILLIC = ("бвгдзклмнпрстфхч", "аеиоуаеиоуаеиоуі", "на", "н")
+# Names that end in a or я are mostly women's. These common ones are exceptions.
+WOMEN = """Abigail Agnes Alice Amy Anne Ann Ashley Betty Carmen Carol Catherine Charlotte Chloe Claire Deborah Doris
+Dorothy Elizabeth Emily Esther Florence Gladys Grace Hannah Heather Helen Ingrid Irene Jane Janet Jennifer Joan Joyce
+Judith Julie Karen Kathleen Kimberly Lauren Lucy Margaret Marie Marion Mary Megan Michelle Nancy Nicole Rachel Rose
+Ruth Sarah Sharon Sophie Susan Zoe Любов Нінель""".split()
+MEN = "Andrea Elia Ezra Joshua Luca Mustafa Nicola Ілля Кузьма Лука Микита Микола Сава Хома Никита Илья Фома".split()
 # Country codes have one to three digits; their first digits tell how many. None begins with 0.
 COUNTRY_CODE = r"^\+(?:[017]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
 # After so many attempts a format is taken to have no free text left, and surrogates grow.
@@ -119,14 +127,16 @@ def in_format(new: Column, entity: Column, form: Column) -> Column:
 
 
 def _name(entity: Column, digest: Column, attempt: Column) -> Column:
-    """A name of five syllables, one more for every further attempt, and the entity's last vowel."""
-    chosen = F.split(F.substring(F.sha2(digest, 256), F.lit(1), attempt + 5), "")
+    """A name of four syllables, one more for every further attempt, and the ending of its gender."""
+    drawn = F.sha2(digest, 256)
+    feminine = entity.isin(WOMEN) | entity.rlike("[aая]$") & ~entity.isin(MEN)
 
-    def put_together(syllables: list[str]) -> Column:
-        return F.concat_ws("", F.transform(
-            chosen, lambda c: F.element_at(F.array(*map(F.lit, syllables)), F.conv(c, 16, 10).cast("int") + 1)))
-    word = F.when(entity.rlike(r"\p{IsCyrillic}$"), put_together(CYRILLIC_SYLLABLES)).otherwise(put_together(SYLLABLES))
-    return F.initcap(F.concat(word, F.regexp_extract(entity, "[aeiouyаеєиіїоуюя]$", 0)))
+    def put_together(consonants: str, vowels: str, women: str, others: str) -> Column:
+        first, second = F.translate(drawn, HEX, consonants), F.translate(F.reverse(drawn), HEX, vowels)
+        syllables = F.transform(F.sequence(F.lit(1), attempt + 4), lambda i: F.concat(
+            F.substring(first, i, F.lit(1)), F.substring(second, i, F.lit(1))))
+        return F.concat(F.concat_ws("", syllables), F.when(feminine, women).otherwise(others))
+    return F.initcap(F.when(entity.rlike(r"\p{IsCyrillic}$"), put_together(*CYRILLIC)).otherwise(put_together(*LATIN)))
 
 
 def _same_shape(text: Column, digest: Column, fixed: Column) -> Column:
@@ -204,7 +214,8 @@ def conflicts(entities: DataFrame, key: str) -> DataFrame:
 def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with surrogates in ``text``, and ``n_replaced``, how many were put in.
 
-    A null text stays null with 0 replaced. Rows and other columns stay as they are; a
+    A null text stays null with 0 replaced; texts of any length are searched whole, repeated
+    rows get the same text, and an empty table stays empty. Rows and other columns stay as they are; a
     column of ``docs`` named ``n_replaced`` is replaced. Whoever knows ``key`` can tell
     which surrogate an entity gets, so it must be secret.
     """
