@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +46,9 @@ LEAST_WINDOWS = 2_000_000
 PIECE_CHARS = 4_000_000
 MOST_REMEMBERED = 500_000
 PARTS = 16
+# Copies of the network are averaged in so many groups first, then all together.
+COPY_GROUPS = 256
+AVERAGED = "copy int, part int, rows binary"
 
 
 def pieces(texts: list[str | None]) -> Iterator[list[str | None]]:
@@ -221,7 +225,7 @@ def _fit(shared, repeats: int):
                         copy.step(around[order[i:i + BATCH]], answers[order[i:i + BATCH]])
         if copy.seen.any():
             whole = np.column_stack([copy.rows, copy.steepness, copy.seen])
-            yield pd.DataFrame({"part": range(PARTS), "rows": [x.tobytes() for x in np.array_split(whole, PARTS)]})
+            yield pd.DataFrame({"copy": TaskContext.get().partitionId(), "part": range(PARTS), "rows": [x.tobytes() for x in np.array_split(whole, PARTS)]})
     return run
 
 
@@ -232,7 +236,15 @@ def _average(copies: pd.DataFrame) -> pd.DataFrame:
         rows = np.frombuffer(data, np.float32).reshape(-1, HIDDEN + 2).astype(np.float64)
         total = total + np.column_stack([rows[:, :-1] * rows[:, -1:], rows[:, -1]])
     total[:, :-1] /= np.maximum(total[:, -1:], 1)
-    return pd.DataFrame({"part": copies["part"].iloc[:1], "rows": [total.astype(np.float32).tobytes()]})
+    return copies[["copy", "part"]].iloc[:1].assign(rows=[total.astype(np.float32).tobytes()])
+
+
+def average(copies: DataFrame) -> DataFrame:
+    """One copy of the network from all, each in parts; no task holds more than a share of them."""
+    for groups in (COPY_GROUPS, 1):
+        copies = (copies.withColumn("copy", F.col("copy") % groups)
+                  .groupBy("copy", "part").applyInPandas(_average, AVERAGED))
+    return copies
 
 
 def train(docs: DataFrame, text: str = "text") -> WindowNetwork:
@@ -246,9 +258,8 @@ def train(docs: DataFrame, text: str = "text") -> WindowNetwork:
     share = F.pmod(F.xxhash64("text"), F.lit(100))
     for first, end in ROUNDS:
         shared = docs.sparkSession.sparkContext.broadcast(network)
-        parts = (texts.filter((share >= first) & (share < end))
-                 .mapInPandas(_fit(shared, repeats), "part int, rows binary")
-                 .groupBy("part").applyInPandas(_average, "part int, rows binary").collect())
+        parts = average(texts.filter((share >= first) & (share < end))
+                        .mapInPandas(_fit(shared, repeats), AVERAGED)).collect()
         if parts:
             data = b"".join(r["rows"] for r in sorted(parts, key=lambda r: r["part"]))
             whole = np.frombuffer(data, np.float32).reshape(-1, HIDDEN + 2)

@@ -5,6 +5,7 @@ All texts, names, numbers and credentials are made up for these tests.
 
 import gzip
 import hashlib
+import math
 import random
 import re
 import zlib
@@ -260,7 +261,18 @@ def test_every_clash_of_surrogates_can_be_resolved(spark):
     assert len(set(given.values())) == len(phones) and not set(given.values()) & set(phones)
     assert given["+14155550123"].startswith("+1") and given["+380441234567"].startswith("+380")
     name = spark.range(1).select(*[F.length(surrogates.surrogate(F.lit("Lee"), "k", n)) for n in (0, 3)]).first()
-    assert name[1] == name[0] + 9  # three more syllables
+    assert name[1] == name[0] + 6  # three more syllables
+
+
+def test_names_keep_gender_and_script(spark):
+    # Made-up people.
+    women = ["Ms. Anna", "Mrs. Mary", "Mme Claire", "Пані Олена", "Пані Любов"]
+    men = ["Mr. John", "Mr. Joshua", "Herr George", "Dr. Микола", "Dr. Тарас"]
+    for people, ending in ((women, "[aа]"), (men, "[nн]")):
+        for old, new in zip(people, replaced(spark, *people)):
+            cyrillic = re.search("[а-яі]$", old)
+            assert new != old and re.fullmatch(rf"\S+ {'[А-Я][а-яі]+' if cyrillic else '[A-Z][a-z]+'}", new)
+            assert re.search(ending + "$", new)
 
 
 def test_likelihood_tells_prose_from_shuffled_letters(spark):
@@ -297,6 +309,37 @@ def test_likelihood_tells_prose_from_garbage_in_every_script(spark):
         assert min(mean[:5]) > max(mean[5:]) + 2
 
 
+def test_one_score_by_hand(spark):
+    network = pseudo_likelihood.WindowNetwork.fresh(["a", "b", "c"])
+    network.rows = np.random.default_rng(1).normal(0, 1, network.rows.shape).astype(np.float32)
+    ids, places, rows = pseudo_likelihood.IDS, pseudo_likelihood.PLACES, network.rows.astype(float).tolist()
+    expected = 0
+    for around, answer in (((0, 0, 2, 3), 1), ((0, 1, 3, 0), 2), ((1, 2, 0, 0), 3)):  # of "a b c"
+        hidden = [math.tanh(sum(rows[c][h] * rows[k - 5][h] for k, c in enumerate(around)) + rows[-1][h]) for h in range(len(rows[0]))]
+        hidden[0] = 1
+        group, place = divmod(answer, places)
+        for first, size, chosen in ((2 * ids, pseudo_likelihood.GROUPS, group), (ids + group * places, places, place)):
+            odds = [math.exp(sum(x * y for x, y in zip(row, hidden))) for row in rows[first:first + size]]
+            expected += math.log(odds[chosen] / sum(odds))
+    docs = spark.createDataFrame([("A b  c",)], "text string")
+    found = docs.select(pseudo_likelihood.score(docs, network).alias("s")).first().s
+    assert found.n_tokens == 3 and abs(found.log_likelihood - expected) < 1e-3
+
+
+def test_copies_of_the_network_are_averaged_by_what_they_saw(spark, monkeypatch):
+    monkeypatch.setattr(pseudo_likelihood, "COPY_GROUPS", 3)
+    draw, width = np.random.default_rng(2), pseudo_likelihood.HIDDEN + 2
+    copies = draw.normal(0, 1, (20, 2, 5, width)).astype(np.float32)
+    copies[..., -1] = draw.integers(0, 4, copies.shape[:-1])
+    table = spark.createDataFrame([(c, p, copies[c, p].tobytes()) for c in range(20) for p in range(2)], pseudo_likelihood.AVERAGED)
+    rows = pseudo_likelihood.average(table).collect()
+    assert sorted(r.part for r in rows) == [0, 1]
+    for row in rows:
+        seen = copies[:, row.part, :, -1:]
+        mean = (copies[:, row.part, :, :-1] * seen).sum(axis=0) / seen.sum(axis=0)
+        assert np.allclose(np.frombuffer(row.rows, np.float32).reshape(5, width), np.hstack([mean, seen.sum(axis=0)]), atol=1e-5)
+
+
 def test_every_window_of_every_text_is_trained_on(spark, monkeypatch):
     monkeypatch.setattr(pseudo_likelihood, "LEAST_WINDOWS", 1)
     texts = [f"w{i} common words here" for i in range(500)] + [None, ""]
