@@ -13,6 +13,7 @@ from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Words remembered before starting anew, to bound a worker's memory.
@@ -69,7 +70,7 @@ class WordPieces:
         self.counts = np.append(self.counts, counts)
         self.ids = np.append(self.ids, ids)
 
-    def learn(self, texts: Iterable[Iterable[bytes]]) -> None:
+    def learn(self, words: Iterable[bytes]) -> None:
         """Encode the words that are new.
 
         A word of letters and the punctuation after it have ids of their own, so
@@ -78,7 +79,7 @@ class WordPieces:
         """
         if len(self.number) > MOST_WORDS:
             self.forget()
-        new = set().union(*texts).difference(self.number)
+        new = set(words).difference(self.number)
         letters, other = set(), set()
         joined, cores, tails = [], [], []
         for word in new:
@@ -127,8 +128,14 @@ class WordPieces:
     def sequences(self, texts: list[bytes | None]) -> list[np.ndarray]:
         """The ids of each text."""
         words = [self.words(t) for t in texts]
-        self.learn(words)
-        return [self.look_up(np.fromiter(map(self.number.__getitem__, w), np.int64, len(w))) for w in words]
+        # Each distinct word of the texts is looked up once.
+        coded = pa.array([w for of_text in words for w in of_text], pa.large_binary()).dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        self.learn(distinct)
+        known = np.fromiter(map(self.number.__getitem__, distinct), np.int64, len(distinct))
+        numbers = known[coded.indices.to_numpy()]
+        ends = np.append(0, np.cumsum(self.counts[numbers]))[np.cumsum([len(w) for w in words], dtype=np.int64)]
+        return np.split(self.look_up(numbers), ends[:-1])[:len(texts)]
 
 
 @lru_cache(maxsize=2)
