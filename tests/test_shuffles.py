@@ -2,10 +2,11 @@
 
 import pytest
 
-from macrotrade.plans import quality, trade_reports
+from macrotrade.plans import trade_reports
 
 REPORTS = [
     trade_reports.product_share_of_country,
+    trade_reports.negative_month_values,
 ]
 
 
