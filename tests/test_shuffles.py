@@ -7,6 +7,7 @@ from macrotrade.plans import trade_reports
 REPORTS = [
     trade_reports.product_share_of_country,
     trade_reports.negative_month_values,
+    trade_reports.trade_partner_rank_changes,
 ]
 
 
