@@ -2,12 +2,13 @@
 
 import pytest
 
-from macrotrade.plans import trade_reports
+from macrotrade.plans import quality, trade_reports
 
 REPORTS = [
     trade_reports.product_share_of_country,
     trade_reports.negative_month_values,
     trade_reports.trade_partner_rank_changes,
+    quality.unresolved_country_labels,
 ]
 
 
