@@ -9,6 +9,7 @@ REPORTS = [
     trade_reports.negative_month_values,
     trade_reports.trade_partner_rank_changes,
     quality.unresolved_country_labels,
+    trade_reports.yoy_trade_growth,
 ]
 
 
