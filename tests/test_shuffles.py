@@ -10,6 +10,7 @@ REPORTS = [
     trade_reports.trade_partner_rank_changes,
     quality.unresolved_country_labels,
     trade_reports.yoy_trade_growth,
+    quality.country_spelling_proposals,
 ]
 
 
