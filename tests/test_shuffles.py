@@ -11,6 +11,7 @@ REPORTS = [
     quality.unresolved_country_labels,
     trade_reports.yoy_trade_growth,
     quality.country_spelling_proposals,
+    quality.country_product_reconciliation,
 ]
 
 
