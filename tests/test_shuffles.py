@@ -12,6 +12,7 @@ REPORTS = [
     trade_reports.yoy_trade_growth,
     quality.country_spelling_proposals,
     quality.country_product_reconciliation,
+    trade_reports.product_label_map,
 ]
 
 
