@@ -2,7 +2,7 @@
 
 import pytest
 
-from macrotrade.plans import quality, trade_reports
+from macrotrade.plans import quality, silver, trade_reports
 
 REPORTS = [
     trade_reports.product_share_of_country,
@@ -13,6 +13,7 @@ REPORTS = [
     quality.country_spelling_proposals,
     quality.country_product_reconciliation,
     trade_reports.product_label_map,
+    silver.trade_product_monthly_build,
 ]
 
 
