@@ -2,7 +2,7 @@
 
 import pytest
 
-from macrotrade.plans import quality, silver, trade_reports
+from macrotrade.plans import gold, quality, silver, trade_reports
 
 REPORTS = [
     trade_reports.product_share_of_country,
@@ -14,6 +14,7 @@ REPORTS = [
     quality.country_product_reconciliation,
     trade_reports.product_label_map,
     silver.trade_product_monthly_build,
+    gold.trade_product_location_build,
 ]
 
 
