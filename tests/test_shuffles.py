@@ -15,6 +15,7 @@ REPORTS = [
     trade_reports.product_label_map,
     silver.trade_product_monthly_build,
     gold.trade_product_location_build,
+    trade_reports.partner_product_mix,
 ]
 
 
