@@ -16,6 +16,7 @@ REPORTS = [
     silver.trade_product_monthly_build,
     gold.trade_product_location_build,
     trade_reports.partner_product_mix,
+    trade_reports.group_trade_monthly,
 ]
 
 
