@@ -17,6 +17,7 @@ REPORTS = [
     gold.trade_product_location_build,
     trade_reports.partner_product_mix,
     trade_reports.group_trade_monthly,
+    quality.unmatched_product_codes,
 ]
 
 
