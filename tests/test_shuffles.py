@@ -18,6 +18,7 @@ REPORTS = [
     trade_reports.partner_product_mix,
     trade_reports.group_trade_monthly,
     quality.unmatched_product_codes,
+    trade_reports.trade_vintages,
 ]
 
 
