@@ -2,7 +2,10 @@
 
 import pytest
 
-from macrotrade.plans import gold, quality, silver, trade_reports
+from macrotrade.operators.loads import bucketed, changes_of_signed, row_changes, signed_rows
+from macrotrade.plans import bronze, gold, quality, silver, trade_reports
+from macrotrade.sources.tables import landed
+from tests.helpers import assert_same_rows, rows_of_spark
 
 REPORTS = [
     trade_reports.product_share_of_country,
@@ -30,3 +33,26 @@ def test_sheets_are_gathered_once(spark, root_smoke, report):
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "Reused" not in line]
     assert sum("REPARTITION_BY_COL" in line and "(series" in line for line in shuffles) == 1
     assert not any("(source_file" in line and "landed_at" in line for line in shuffles)
+
+
+def _shuffles(table) -> int:
+    return table._jdf.queryExecution().executedPlan().toString().count("Exchange")
+
+
+def test_loads_judge_workbooks_without_a_shuffle(spark, root_smoke):
+    sheets = landed(spark, root_smoke, "trade_sheet_rows")
+    with bucketed(bronze.trade_sheet_cells(sheets), ["series", "year"], "cells") as cells:
+        verdicts = bronze.verdicts_from_cells(cells, gathered=True)
+        got = rows_of_spark(verdicts)
+        assert _shuffles(verdicts) == 0
+    assert_same_rows(got, rows_of_spark(bronze.trade_sheet_verdicts(sheets), verdicts.columns))
+
+
+def test_tables_are_compared_without_a_shuffle(spark):
+    old = spark.createDataFrame([("a", 2024, 1), ("a", 2025, 2), ("b", None, 3)], "series string, year int, v int")
+    new = spark.createDataFrame([("a", 2024, 1), ("a", 2025, 4), ("b", None, 3), ("b", None, 3)], old.schema)
+    with bucketed(signed_rows(old, new), ["series", "year"], "compared") as both:
+        changes = changes_of_signed(both)
+        got = rows_of_spark(changes)
+        assert _shuffles(changes) == 0
+    assert_same_rows(got, rows_of_spark(row_changes(old, new)))
