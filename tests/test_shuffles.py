@@ -1,9 +1,10 @@
 """Whole trade sheets are shuffled once, however many steps a report has."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from macrotrade.operators.loads import bucketed, changes_of_signed, row_changes, signed_rows
-from macrotrade.plans import bronze, gold, quality, silver, trade_reports
+from macrotrade.operators.loads import bucketed, changes_of_signed, overwrite_partitions, row_changes, signed_rows
+from macrotrade.plans import bronze, gold, incremental, quality, silver, trade_reports
 from macrotrade.sources.tables import landed
 from tests.helpers import assert_same_rows, rows_of_spark
 
@@ -56,3 +57,39 @@ def test_tables_are_compared_without_a_shuffle(spark):
         got = rows_of_spark(changes)
         assert _shuffles(changes) == 0
     assert_same_rows(got, rows_of_spark(row_changes(old, new)))
+
+
+# Jobs that store monthly product trade: the step that gets the table, and how it knows it by its arguments.
+STORING = [
+    (incremental.product_dict_year_rollover, incremental, "stage", lambda purpose: purpose == "product-monthly"),
+]
+
+
+@pytest.mark.parametrize("job, module, step, is_monthly", STORING, ids=lambda x: getattr(x, "__name__", None))
+def test_stored_monthly_trade_needs_no_shuffle(spark, root_smoke, monkeypatch, job, module, step, is_monthly):
+    shuffles, write = [], getattr(module, step)
+
+    def watched(table, *args):
+        if is_monthly(*args):
+            shuffles.append(_shuffles(table))
+        return write(table, *args)
+
+    monkeypatch.setattr(module, step, watched)
+    job(spark, root_smoke)
+    assert shuffles == [0]
+
+
+def test_partitions_are_written_side_by_side(spark, tmp_path, monkeypatch):
+    """A task that may keep a file open for each partition need not sort its rows by them."""
+    writers, write, setting = [], DataFrameWriter.parquet, "spark.sql.maxConcurrentOutputFileWriters"
+
+    def watched(self, path, *args, **kwargs):
+        writers.append(int(spark.conf.get(setting, "0")))
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    rows = spark.createDataFrame([(2023, 1), (2024, 2), (2025, 3)], "year int, v int")
+    overwrite_partitions(rows, str(tmp_path / "t"), "year", stage_batch=False)
+    assert writers[-1] > 3
+    assert int(spark.conf.get(setting, "0")) == 0
+    assert_same_rows(rows_of_spark(spark.read.parquet(str(tmp_path / "t")), ["year", "v"]), rows_of_spark(rows))
