@@ -62,6 +62,7 @@ def test_tables_are_compared_without_a_shuffle(spark):
 # Jobs that store monthly product trade: the step that gets the table, and how it knows it by its arguments.
 STORING = [
     (incremental.product_dict_year_rollover, incremental, "stage", lambda purpose: purpose == "product-monthly"),
+    (incremental.trade_product_location_incremental, incremental, "stage", lambda purpose: purpose == "product-monthly"),
 ]
 
 
