@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from macrotrade.operators.loads import bucketed, changes_of_signed, overwrite_partitions, row_changes, signed_rows
-from macrotrade.plans import bronze, gold, incremental, quality, silver, trade_reports
+from macrotrade.plans import bronze, gold, incremental, jobs, quality, silver, trade_reports
 from macrotrade.sources.tables import landed
 from tests.helpers import assert_same_rows, rows_of_spark
 
@@ -94,3 +94,20 @@ def test_partitions_are_written_side_by_side(spark, tmp_path, monkeypatch):
     assert writers[-1] > 3
     assert int(spark.conf.get(setting, "0")) == 0
     assert_same_rows(rows_of_spark(spark.read.parquet(str(tmp_path / "t")), ["year", "v"]), rows_of_spark(rows))
+
+
+def test_trade_load_works_out_its_rows_once(spark, root_smoke, monkeypatch):
+    """Accepted rows are written once; the batch and the rejected values only read them."""
+    plans = {}
+
+    def watched(write):
+        def step(table, location, *args, **kwargs):
+            plans[location.rpartition("/")[2]] = table._jdf.queryExecution().executedPlan().toString()
+            return write(table, location, *args, **kwargs)
+        return step
+
+    for name in ("replace_table", "overwrite_partitions"):
+        monkeypatch.setattr(jobs, name, watched(getattr(jobs, name)))
+    jobs.audited_trade_load(spark, root_smoke)
+    assert "Window" in plans["trade_file_rejects"]
+    assert "Window" not in plans["trade_value_rejects"] + plans["trade_raw"]
