@@ -64,6 +64,7 @@ STORING = [
     (incremental.product_dict_year_rollover, incremental, "stage", lambda purpose: purpose == "product-monthly"),
     (incremental.trade_product_location_incremental, incremental, "stage", lambda purpose: purpose == "product-monthly"),
     (jobs.nightly_model_build, jobs, "audited_write", lambda source, *_: source == "model_trade_product_monthly"),
+    (quality.model_checks_summary, quality, "write_checked", lambda spec, _: spec.table == "trade_product_monthly"),
 ]
 
 
