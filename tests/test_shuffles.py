@@ -110,6 +110,7 @@ def test_trade_load_works_out_its_rows_once(spark, root_smoke, monkeypatch):
 
     for name in ("replace_table", "overwrite_partitions"):
         monkeypatch.setattr(jobs, name, watched(getattr(jobs, name)))
-    jobs.audited_trade_load(spark, root_smoke)
+    logged = jobs.audited_trade_load(spark, root_smoke).first()
+    assert logged.records_loaded == bronze.trade_raw_load(spark, root_smoke).count()
     assert "Window" in plans["trade_file_rejects"]
     assert "Window" not in plans["trade_value_rejects"] + plans["trade_raw"]
