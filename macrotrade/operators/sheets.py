@@ -9,6 +9,7 @@ steps cost a single shuffle (see ``gather_sheets``).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +24,10 @@ FILE, LANDED, ROW, CELLS = "source_file", "landed_at", "row_idx", "cells"
 # starts at the first row holding it.
 TOTAL_MARKER = " ВСЬОГО:"
 
+# Sheet rows that a task can sort in little memory, and the most tasks that Spark shuffles
+# rows to without sorting them first (spark.shuffle.sort.bypassMergeThreshold).
+SORTED_ROWS, UNSORTED_TASKS = 200_000, 200
+
 
 def file_window(file_cols=(FILE, LANDED)) -> Window:
     return Window.partitionBy(*file_cols)
@@ -77,10 +82,22 @@ def gather_sheets(rows: DataFrame, by=("series", "year"), gathered: bool = False
     from buckets of ``by`` are ``gathered`` already and need none.
     """
     again = F.lag(ROW).over(Window.partitionBy(*by, FILE, LANDED).orderBy(ROW)).eqNullSafe(F.col(ROW))
-    rows = rows if gathered else rows.repartition(*by)
+    rows = rows if gathered else spread_sheets(rows, by)
     return rows.withColumn("_again", again).filter(~F.col("_again")).drop("_again")
 
 
+def spread_sheets(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Shuffle sheet rows by ``by``, to so many tasks that each can sort its rows in memory.
+
+    Rows are counted first, which reads none of their columns. The session's number of
+    shuffle partitions holds where it is larger.
+    """
+    tasks = min(rows.count() // SORTED_ROWS, UNSORTED_TASKS)
+    if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows.repartition(tasks, *by)
+    return rows.repartition(*by)
+
+
 def sheet_verdicts(rows: DataFrame, odd_width: str = "odd_width", marked: str = "marked",
                    file_cols=(FILE, LANDED)) -> DataFrame:
     """Add ``reject_reason`` (null for good files) and ``_first_marker`` to every row.

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from macrotrade.operators import sheets as sheet_steps
 from macrotrade.operators.loads import bucketed, changes_of_signed, overwrite_partitions, row_changes, signed_rows
 from macrotrade.plans import bronze, gold, incremental, jobs, quality, silver, trade_reports
 from macrotrade.sources.tables import landed
@@ -36,6 +37,22 @@ def test_sheets_are_gathered_once(spark, root_smoke, report):
     assert not any("(source_file" in line and "landed_at" in line for line in shuffles)
 
 
+@pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.__name__)
+def test_more_sheets_go_to_more_tasks(spark, root_smoke, monkeypatch, report):
+    """A task that gets few enough rows sorts them in memory and spills none to disk."""
+    monkeypatch.setattr(sheet_steps, "SORTED_ROWS", 100)
+    tasks = landed(spark, root_smoke, "trade_sheet_rows").count() // 100
+    plan = report(spark, root_smoke)._jdf.queryExecution().executedPlan().toString()
+    gathered = [line for line in plan.splitlines() if "Exchange hashpartitioning(series" in line and "REPARTITION" in line]
+    assert gathered and all(f", {tasks}), REPARTITION_BY_NUM" in line for line in gathered)
+
+
+def test_rows_do_not_depend_on_the_number_of_tasks(spark, root_smoke, monkeypatch):
+    few = rows_of_spark(trade_reports.negative_month_values(spark, root_smoke))
+    monkeypatch.setattr(sheet_steps, "SORTED_ROWS", 100)
+    assert_same_rows(rows_of_spark(trade_reports.negative_month_values(spark, root_smoke)), few)
+
+
 def _shuffles(table) -> int:
     return table._jdf.queryExecution().executedPlan().toString().count("Exchange")
 
